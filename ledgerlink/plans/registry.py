@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlink.plans import reconcile
+from ledgerlink.plans import catalog, reconcile
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -42,4 +42,21 @@ QUERIES: dict[str, Query] = {
     "customer_sync": reconcile.customer_sync,
     "vendor_sync": reconcile.vendor_sync,
     "customer_sync_changes": reconcile.customer_sync_changes,
+    "parse_article": catalog.parse_article,
+    "load_catalog": catalog.load_catalog,
+    "search_catalog": catalog.search_catalog,
+    "validate_quantity": catalog.validate_quantity,
+    "match_requests": catalog.match_requests,
+    "count_matches": catalog.count_matches,
+    "rank_candidates": catalog.rank_candidates,
+    "select_article": catalog.select_article,
+    "build_invoice_lines": catalog.build_invoice_lines,
+    "preview_invoice_lines": catalog.preview_invoice_lines,
+    "request_status_summary": catalog.request_status_summary,
+    "top_search_terms": catalog.top_search_terms,
+    "approx_distinct_search_terms": catalog.approx_distinct_search_terms,
+    "catalog_duplicate_articles": catalog.catalog_duplicate_articles,
+    "malformed_catalog_lines": catalog.malformed_catalog_lines,
+    "default_pick_suggestion": catalog.default_pick_suggestion,
+    "invoice_line_batch": catalog.invoice_line_batch,
 }
