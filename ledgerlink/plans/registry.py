@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlink.plans import catalog, reconcile
+from ledgerlink.plans import catalog, invoices, reconcile
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -59,4 +59,16 @@ QUERIES: dict[str, Query] = {
     "malformed_catalog_lines": catalog.malformed_catalog_lines,
     "default_pick_suggestion": catalog.default_pick_suggestion,
     "invoice_line_batch": catalog.invoice_line_batch,
+    "party_directory": invoices.party_directory,
+    "posting_state": invoices.posting_state,
+    "invoice_posting_summary": invoices.invoice_posting_summary,
+    "invoices_per_owner": invoices.invoices_per_owner,
+    "top_owners_by_invoices": invoices.top_owners_by_invoices,
+    "unresolved_invoice_owners": invoices.unresolved_invoice_owners,
+    "rejected_postings": invoices.rejected_postings,
+    "open_invoice_aging": invoices.open_invoice_aging,
+    "approx_distinct_owners_by_month": invoices.approx_distinct_owners_by_month,
+    "approx_owner_invoice_quantiles": invoices.approx_owner_invoice_quantiles,
+    "post_invoices": invoices.post_invoices,
+    "invoice_overview": invoices.invoice_overview,
 }
