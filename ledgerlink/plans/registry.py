@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlink.plans import catalog, invoices, reconcile
+from ledgerlink.plans import catalog, contacts, invoices, reconcile
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -71,4 +71,12 @@ QUERIES: dict[str, Query] = {
     "approx_owner_invoice_quantiles": invoices.approx_owner_invoice_quantiles,
     "post_invoices": invoices.post_invoices,
     "invoice_overview": invoices.invoice_overview,
+    "lookup_contacts": contacts.lookup_contacts,
+    "contact_links": contacts.contact_links,
+    "ensure_shipping_contact": contacts.ensure_shipping_contact,
+    "allocate_address_ids": contacts.allocate_address_ids,
+    "set_company": contacts.set_company,
+    "upsert_address": contacts.upsert_address,
+    "contact_sync_contacts": contacts.contact_sync_contacts,
+    "contact_shipping_chains": contacts.contact_shipping_chains,
 }
