@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlink.plans import catalog, contacts, invoices, reconcile
+from ledgerlink.plans import catalog, contacts, feeds, invoices, reconcile
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -79,4 +79,13 @@ QUERIES: dict[str, Query] = {
     "upsert_address": contacts.upsert_address,
     "contact_sync_contacts": contacts.contact_sync_contacts,
     "contact_shipping_chains": contacts.contact_shipping_chains,
+    "dedup_account_edits": feeds.dedup_account_edits,
+    "late_account_edits": feeds.late_account_edits,
+    "account_edit_activity": feeds.account_edit_activity,
+    "current_accounts_from_edits": feeds.current_accounts_from_edits,
+    "periodic_customer_audit": feeds.periodic_customer_audit,
+    "periodic_customer_sync": feeds.periodic_customer_sync,
+    "periodic_vendor_sync": feeds.periodic_vendor_sync,
+    "invoice_lines_stream": feeds.invoice_lines_stream,
+    "posting_stream": feeds.posting_stream,
 }
