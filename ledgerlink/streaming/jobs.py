@@ -41,10 +41,11 @@ Output = Callable[[DataFrame], DataFrame]
 def stream_source(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A streaming read of the Parquet files at ``path``.
 
-    ``path`` is a landing folder, or one file (read through a glob that
-    matches only it, since the file source watches folders).
+    ``path`` is a landing folder, a glob over landing folders, or one file
+    (read through a glob that matches only it, since the file source
+    watches folders).
     """
-    if not is_directory(spark, path):
+    if path_exists(spark, path) and not is_directory(spark, path):
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schema)
     if files_per_batch:
