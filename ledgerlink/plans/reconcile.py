@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlink.operators import audit, review
 from ledgerlink.operators.addresses import format_address, has_shipping_address
+from ledgerlink.operators.groups import duplicate_groups
 from ledgerlink.operators.references import (
     extract_reference,
     pick_winner,
@@ -27,6 +28,7 @@ from ledgerlink.operators.sync import (
     sync_changes,
     sync_target,
 )
+from ledgerlink.operators.typing import suggest_types
 from ledgerlink.profiles import CONTACT, CUSTOMER, VENDOR, SyncProfile
 from ledgerlink.sources.store import new_run_dir, write_table
 from ledgerlink.sources.tables import read_named
@@ -271,3 +273,16 @@ def customer_sync_changes(spark: SparkSession, folder: str) -> DataFrame:
         CUSTOMER,
         CUSTOMER_ASSIGNMENTS,
     ).select("guid", "account_id", F.col("changed_fields").cast("int"))
+
+
+# Account quality
+
+
+def duplicate_account_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that are probably one business, grouped through numbers and names."""
+    return duplicate_groups(spark, _accounts(spark, folder))
+
+
+def account_type_suggestion(spark: SparkSession, folder: str) -> DataFrame:
+    """A suggested type for each account whose type is missing."""
+    return suggest_types(_accounts(spark, folder))

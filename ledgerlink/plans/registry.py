@@ -88,4 +88,6 @@ QUERIES: dict[str, Query] = {
     "periodic_vendor_sync": feeds.periodic_vendor_sync,
     "invoice_lines_stream": feeds.invoice_lines_stream,
     "posting_stream": feeds.posting_stream,
+    "duplicate_account_groups": reconcile.duplicate_account_groups,
+    "account_type_suggestion": reconcile.account_type_suggestion,
 }
