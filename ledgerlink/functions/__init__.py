@@ -9,9 +9,10 @@ from ledgerlink.functions.text import (
     term_form,
     term_key,
 )
-from ledgerlink.functions.ranking import ordered_collect, rank_within
+from ledgerlink.functions.ranking import allocate_ids, ordered_collect, rank_within
 
 __all__ = [
+    "allocate_ids",
     "escape_regex_literal",
     "message",
     "norm",

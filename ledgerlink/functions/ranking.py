@@ -58,6 +58,23 @@ def rank_within(
     )
 
 
+def allocate_ids(
+    new_rows: DataFrame, existing: DataFrame, order_by: str, out: str, id_col: str = "id"
+) -> DataFrame:
+    """Add ``out``: fresh ids for ``new_rows`` above every id of ``existing``.
+
+    The new id is the largest existing id (0 for an empty table) plus the
+    row's rank by ``order_by`` (unique, integral), counting from 1, so ids
+    are unique, deterministic and independent of partitioning.  The maximum
+    is one global aggregate; the rank is ``rank_within`` over the whole
+    table.  This assumes one writer at a time.
+    """
+    top = existing.agg(F.max(id_col)).first()[0]
+    base = int(top) if top is not None else 0
+    ranked = rank_within(new_rows, [], order_by, "_rank")
+    return ranked.select(*new_rows.columns, (F.lit(base) + F.col("_rank")).alias(out))
+
+
 def ordered_collect(
     df: DataFrame,
     key_col: str,

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlink.functions.ranking import ordered_collect
 from ledgerlink.functions.text import term_form, term_key
 from ledgerlink.operators.search import hit_counts, ranked_hits, term_hits
+from ledgerlink.sources.catalog_file import CatalogHeaderError
 
 # Values written into every invoice line that is not autocompleted.
 INVOICE_ACTION = "Auftrag"
@@ -31,10 +32,6 @@ PREVIEW_TEXT = "would fill in: "
 STATUSES = ("ok", "no_match", "nothing_selected", "invalid_quantity")
 
 
-class CatalogHeaderError(ValueError):
-    """The article catalog has no header line."""
-
-
 def header_line(catalog: DataFrame) -> tuple[int, str]:
     """(line_no, line) of the header: the line with the smallest number.
 

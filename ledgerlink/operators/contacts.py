@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlink.functions.ranking import rank_within
+from ledgerlink.functions.ranking import allocate_ids
 from ledgerlink.functions.text import norm
 from ledgerlink.operators.addresses import has_shipping_expr
 from ledgerlink.operators.references import extract_reference, pick_winner
@@ -79,21 +79,13 @@ def contact_links(contacts: DataFrame) -> DataFrame:
     )
 
 
-def _max_id(df: DataFrame) -> int:
-    """Largest ``id`` of a table, 0 when it is empty (one global aggregate)."""
-    value = df.agg(F.max("id")).first()[0]
-    return int(value) if value is not None else 0
-
-
 def ensure_shipping_contact(lookup: DataFrame, contacts: DataFrame) -> DataFrame:
     """``new_contact_id, main_contact_id, company`` for debtors needing a shipping contact."""
     need = lookup.where(F.col("fk_alternatecontact").isNull() & F.col("has_shipping")).select(
         F.col("contact_id").alias("main_contact_id"), F.col("account_name").alias("company")
     )
-    ranked = rank_within(need, [], "main_contact_id", "_rank")
-    return ranked.select(
-        (F.lit(_max_id(contacts)) + F.col("_rank")).alias("new_contact_id"), "main_contact_id", "company"
-    )
+    ranked = allocate_ids(need, contacts, "main_contact_id", "new_contact_id")
+    return ranked.select("new_contact_id", "main_contact_id", "company")
 
 
 def _existing_shipping(lookup: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -118,8 +110,7 @@ def allocate_address_ids(
         .unionByName(new_contacts.select(F.col("new_contact_id").alias("owner_contact_id")))
         .distinct()
     )
-    ranked = rank_within(owners, [], "owner_contact_id", "_rank")
-    return ranked.select("owner_contact_id", (F.lit(_max_id(addresses)) + F.col("_rank")).alias("address_id"))
+    return allocate_ids(owners, addresses, "owner_contact_id", "address_id")
 
 
 def _company_writes(lookup: DataFrame, contacts: DataFrame) -> DataFrame:

@@ -31,6 +31,9 @@ def tagged_accounts(accounts: DataFrame, profile: SyncProfile) -> DataFrame:
     return accounts.where(is_tagged(profile))
 
 
+filter_tagged = tagged_accounts
+
+
 def reference_expr(profile: SyncProfile):
     """The number after the first keyword occurrence.
 

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlink.functions.text import term_key
 from ledgerlink.operators import catalog as cat
-from ledgerlink.operators.search import term_hits
+from ledgerlink.operators import search
 from ledgerlink.sources.store import new_run_dir, write_table
 from ledgerlink.sources.tables import read_named
 
@@ -49,8 +48,7 @@ def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def search_catalog(spark: SparkSession, folder: str, term: str = DEFAULT_TERM) -> DataFrame:
     """Catalog lines matching one typed term, as ``line_no, line``."""
     lines, _, _ = catalog_lines(spark, folder)
-    keys = spark.range(1).select(term_key(F.lit(term)).alias("term_key"))
-    return term_hits(keys, lines).select("line_no", "line")
+    return search.search_catalog(lines, term)
 
 
 def validate_quantity(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+class CatalogHeaderError(ValueError):
+    """The article catalog has no header line."""
+
+
 def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, line)`` of the text file(s) at ``path``, numbered from 1.
 
@@ -41,3 +45,14 @@ def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
         (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_no"),
         "line",
     )
+
+
+def scan_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The article file as ``(line_no, line)``; fails on a missing file or header.
+
+    The header is line 1; the check reads a single row.
+    """
+    lines = read_catalog_file(spark, path)
+    if lines.where(F.col("line_no") == 1).isEmpty():
+        raise CatalogHeaderError(f"the article catalog {path} has no header line")
+    return lines

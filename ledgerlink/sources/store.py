@@ -67,6 +67,11 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_snapshot(df: DataFrame, target: str) -> str:
+    """Persist a new snapshot of a table at ``target``, a location not used before."""
+    return write_table(df, target)
+
+
 def publish_version(
     spark: SparkSession, root: str, label: int, tables: dict[str, DataFrame]
 ) -> str:

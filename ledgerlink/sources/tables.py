@@ -8,7 +8,7 @@ columns a job does not use and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,3 +75,28 @@ def table_path(folder: str, name: str) -> str:
 def read_named(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` with the columns its jobs require."""
     return read_table(spark, table_path(folder, name), REQUIRED_COLUMNS.get(name, ()), name)
+
+
+def scan_table(
+    spark: SparkSession, source: str | Mapping[str, str], columns: Iterable[str] = ()
+) -> DataFrame:
+    """Read a source table and keep ``columns`` (all when empty), checked up front.
+
+    ``source`` is a Parquet path, ``"table:<name>"`` for a table of the
+    session catalog, or a mapping with ``format`` and reader options, e.g.
+    ``{"format": "jdbc", "url": ..., "dbtable": ..., "partitionColumn": ...}``
+    for a database table read in parallel ranges.
+    """
+    if isinstance(source, Mapping):
+        options = dict(source)
+        df = spark.read.format(options.pop("format")).options(**options).load()
+        what = options.get("dbtable", "source")
+    elif source.startswith("table:"):
+        df = spark.read.table(source[len("table:"):])
+        what = source
+    else:
+        df = spark.read.parquet(source)
+        what = source
+    columns = list(columns)
+    check_columns(df, columns, what)
+    return df.select(*columns) if columns else df

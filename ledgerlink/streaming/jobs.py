@@ -30,9 +30,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlink.operators import audit
 from ledgerlink.operators import catalog as cat
 from ledgerlink.operators import edits as ed
 from ledgerlink.operators import invoices as inv
+from ledgerlink.operators.references import extract_reference
+from ledgerlink.operators.sync import CUSTOMER_ASSIGNMENTS, VENDOR_ASSIGNMENTS, sync_target
+from ledgerlink.profiles import VENDOR, SyncProfile
 from ledgerlink.sources.store import is_directory, latest_version, path_exists, publish_version, write_table
 
 Output = Callable[[DataFrame], DataFrame]
@@ -197,3 +201,27 @@ def run_posting_stream(spark: SparkSession, postings: DataFrame, invoices: DataF
         .start()
     )
     _run_available(query)
+
+
+def periodic_sync(
+    spark: SparkSession,
+    feed: DataFrame,
+    snapshot: DataFrame,
+    target: DataFrame,
+    profile: SyncProfile,
+    root: str,
+) -> None:
+    """Rerun the link audit and the address sync of ``profile`` as CRM edits arrive.
+
+    Publishes ``<root>/audit`` and ``<root>/target`` per batch, each from the
+    original ``target`` table and the current accounts, so reruns are
+    harmless.
+    """
+    assignments = VENDOR_ASSIGNMENTS if profile is VENDOR else CUSTOMER_ASSIGNMENTS
+
+    def report(current: DataFrame) -> DataFrame:
+        refs = extract_reference(current, profile)
+        return audit.audit_report(current, refs, audit.ledger_keys(target), profile)
+
+    outputs = {"audit": report, "target": lambda current: sync_target(target, current, profile, assignments)}
+    run_account_feed(spark, feed, snapshot, root, outputs)
