@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlink.functions.ranking import ordered_collect
 from ledgerlink.functions.text import message, norm
-from ledgerlink.operators.references import is_tagged, tagged_accounts
+from ledgerlink.operators.references import refs_of
 from ledgerlink.profiles import SyncProfile
 
 # Message texts of the four findings; <label> names the target system.
@@ -26,19 +26,22 @@ MISSING_TEXT = "CRM account has no reference to a "
 DANGLING_TEXT = "CRM account has invalid reference to "
 
 
-def type_mismatch(accounts: DataFrame, profile: SyncProfile) -> DataFrame:
-    """Tagged accounts of another type; a NULL type is not reported."""
-    wrong = norm(F.col("type")) != norm(F.lit(profile.account_type))
-    return tagged_accounts(accounts, profile).where(wrong).select(
+def type_mismatch(facts: DataFrame, profile: SyncProfile) -> DataFrame:
+    """Tagged accounts of another type; a NULL type is not reported.
+
+    ``facts`` comes from ``references.link_facts`` for ``profile``.
+    """
+    wrong = F.col("tagged") & (norm(F.col("type")) != norm(F.lit(profile.account_type)))
+    return facts.where(wrong).select(
         F.col("id").alias("account_id"),
         F.lit("warning").alias("message_type"),
         message(TYPE_MISMATCH_TEXT, F.col("name"), " (", F.col("id"), ")").alias("message"),
     )
 
 
-def missing_reference(accounts: DataFrame, profile: SyncProfile) -> DataFrame:
+def missing_reference(facts: DataFrame, profile: SyncProfile) -> DataFrame:
     """Accounts of any type whose non-NULL description lacks the keyword."""
-    return accounts.where(F.col("description").isNotNull() & ~is_tagged(profile)).select(
+    return facts.where(F.col("has_description") & ~F.col("tagged")).select(
         F.col("id").alias("account_id"),
         F.lit("info").alias("message_type"),
         message(MISSING_TEXT, profile.label, ": ", F.col("name"), " (", F.col("id"), ")").alias(
@@ -121,14 +124,18 @@ def debtor_keys(contacts: DataFrame) -> DataFrame:
     return debtors.select(norm(F.col("customernumber")).alias("key"))
 
 
-def audit_report(
-    accounts: DataFrame, refs: DataFrame, target_keys: DataFrame, profile: SyncProfile
-) -> DataFrame:
-    """All four findings as one ``(message_type, message)`` table, repeats kept."""
+def audit_report(facts: DataFrame, target_keys: DataFrame, profile: SyncProfile) -> DataFrame:
+    """All four findings as one ``(message_type, message)`` table, repeats kept.
+
+    ``facts`` (from ``references.link_facts``) feeds all four parts; callers
+    that run them together materialise it first so descriptions are read
+    once.
+    """
+    refs = refs_of(facts)
     parts = [
-        type_mismatch(accounts, profile),
+        type_mismatch(facts, profile),
         duplicates(refs, profile),
-        missing_reference(accounts, profile),
+        missing_reference(facts, profile),
         dangling(refs, target_keys, profile),
     ]
     out = parts[0].select("message_type", "message")

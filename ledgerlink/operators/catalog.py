@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from ledgerlink.functions.ranking import ordered_collect
 from ledgerlink.functions.text import term_form, term_key
-from ledgerlink.operators.search import hit_counts, ranked_hits, term_hits
+from ledgerlink.operators.search import CatalogIndex, hit_counts, ranked_hits
 from ledgerlink.sources.catalog_file import CatalogHeaderError
+from ledgerlink.sources.store import materialize
 
 # Values written into every invoice line that is not autocompleted.
 INVOICE_ACTION = "Auftrag"
@@ -92,11 +93,17 @@ def keyed_requests(requests: DataFrame) -> DataFrame:
 
 
 class SearchResult:
-    """The catalog hits of a table of requests, computed once per distinct term."""
+    """The catalog hits of a table of requests, computed once per distinct term.
 
-    def __init__(self, requests: DataFrame, lines: DataFrame):
+    ``catalog`` is the article lines ``(line_no, line)`` or an already built
+    ``CatalogIndex`` of them.  The hit list feeds the counts, the places and
+    the matches, so it is materialised once.
+    """
+
+    def __init__(self, requests: DataFrame, catalog: DataFrame | CatalogIndex):
+        index = catalog if isinstance(catalog, CatalogIndex) else CatalogIndex(catalog)
         self.requests = keyed_requests(requests)
-        self.hits = term_hits(self.requests.select("term_key"), lines)
+        self.hits = materialize(index.hits(self.requests.select("term_key")))
 
     def ranked(self) -> DataFrame:
         return ranked_hits(self.hits)

@@ -65,6 +65,34 @@ def extract_reference(
     )
 
 
+def link_facts(accounts: DataFrame, profile: SyncProfile, carry: Sequence[str] = ()) -> DataFrame:
+    """One narrow row per account with everything the audit and the sync need.
+
+    ``id, name, type, has_description, tagged, ref, ref_key`` plus
+    ``carry``.  The descriptions, usually the widest column, are read once
+    here; every finding then works on this projection.
+    """
+    tagged = F.coalesce(is_tagged(profile), F.lit(False))
+    ref = F.when(tagged, reference_expr(profile))
+    return accounts.select(
+        "id",
+        "name",
+        "type",
+        F.col("description").isNotNull().alias("has_description"),
+        tagged.alias("tagged"),
+        ref.alias("ref"),
+        norm(ref).alias("ref_key"),
+        *carry,
+    )
+
+
+def refs_of(facts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The references of the tagged accounts in ``facts``, shaped like ``extract_reference``."""
+    return facts.where(F.col("tagged")).select(
+        F.col("id").alias("account_id"), F.col("name").alias("account_name"), "ref", "ref_key", *carry
+    )
+
+
 def pick_winner(refs: DataFrame) -> DataFrame:
     """One row per reference key: the account with the smallest id, as a whole.
 

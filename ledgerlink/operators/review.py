@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerlink.functions.ranking import ordered_collect
 from ledgerlink.functions.text import norm
-from ledgerlink.operators.references import extract_reference, is_tagged
+from ledgerlink.operators.references import extract_reference, is_tagged, link_facts, refs_of
 from ledgerlink.profiles import CONTACT, CUSTOMER, VENDOR, SyncProfile
+from ledgerlink.sources.store import materialize
 
 FINDINGS = ("type_mismatch", "duplicate", "missing_reference", "dangling")
 
@@ -59,7 +60,7 @@ def link_status(accounts: DataFrame, target_keys: DataFrame, profile: SyncProfil
 
 
 def _profile_counts(
-    accounts: DataFrame, target_keys: DataFrame, profile: SyncProfile, profile_name: str
+    facts: DataFrame, target_keys: DataFrame, profile: SyncProfile, profile_name: str
 ) -> DataFrame:
     """Four (profile, finding, findings, accounts_involved) rows for one profile.
 
@@ -68,14 +69,11 @@ def _profile_counts(
     distinct accounts equal its rows; a duplicate group involves all of its
     accounts.
     """
-    flags = accounts.select(
-        (is_tagged(profile) & (norm(F.col("type")) != norm(F.lit(profile.account_type)))).alias("_mis"),
-        (F.col("description").isNotNull() & ~is_tagged(profile)).alias("_missing"),
-    ).agg(
-        F.count(F.when(F.col("_mis"), 1)).alias("mis"),
-        F.count(F.when(F.col("_missing"), 1)).alias("missing"),
+    flags = facts.agg(
+        F.count(F.when(F.col("tagged") & (norm(F.col("type")) != norm(F.lit(profile.account_type))), 1)).alias("mis"),
+        F.count(F.when(F.col("has_description") & ~F.col("tagged"), 1)).alias("missing"),
     )
-    refs = extract_reference(accounts, profile).select("account_id", "ref_key")
+    refs = refs_of(facts).select("account_id", "ref_key")
     groups = refs.groupBy("ref_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
     dup = groups.agg(F.count(F.lit(1)).alias("groups"), F.coalesce(F.sum("n"), F.lit(0)).alias("members"))
     dang = refs.join(target_keys, refs["ref_key"] == target_keys["key"], "left_anti").agg(
@@ -108,11 +106,18 @@ def audit_summary(
     vendor_keys: DataFrame,
     contact_keys: DataFrame,
 ) -> DataFrame:
-    """Finding counts for all three profiles: always twelve rows."""
+    """Finding counts for all three profiles: always twelve rows.
+
+    The customer and contact profiles share their keyword, so two
+    materialised fact tables (one scan of the descriptions each) serve all
+    twelve counts.
+    """
+    customer_facts = materialize(link_facts(accounts, CUSTOMER))
+    vendor_facts = materialize(link_facts(accounts, VENDOR))
     return (
-        _profile_counts(accounts, customer_keys, CUSTOMER, "customer")
-        .unionByName(_profile_counts(accounts, vendor_keys, VENDOR, "vendor"))
-        .unionByName(_profile_counts(accounts, contact_keys, CONTACT, "contact"))
+        _profile_counts(customer_facts, customer_keys, CUSTOMER, "customer")
+        .unionByName(_profile_counts(vendor_facts, vendor_keys, VENDOR, "vendor"))
+        .unionByName(_profile_counts(customer_facts, contact_keys, CONTACT, "contact"))
     )
 
 

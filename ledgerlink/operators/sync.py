@@ -47,13 +47,19 @@ WRITTEN_VENDOR_COLUMNS = list(VENDOR_ASSIGNMENTS)
 
 
 def winning_values(
-    accounts: DataFrame, profile: SyncProfile, assignments: dict[str, Callable[[], Column]]
+    accounts: DataFrame | None,
+    profile: SyncProfile,
+    assignments: dict[str, Callable[[], Column]],
+    refs: DataFrame | None = None,
 ) -> DataFrame:
     """Per reference key, the winner's id and the values it writes.
 
-    Columns: ``_key, _account_id, _new_<ledger column>...``.
+    Columns: ``_key, _account_id, _new_<ledger column>...``.  ``refs`` are
+    references carrying the address fields; they are extracted from
+    ``accounts`` when not given.
     """
-    refs = extract_reference(accounts, profile, carry=ADDRESS_FIELDS)
+    if refs is None:
+        refs = extract_reference(accounts, profile, carry=ADDRESS_FIELDS)
     winners = pick_winner(refs).withColumnRenamed("account_name", "name")
     return winners.select(
         F.col("ref_key").alias("_key"),
@@ -73,13 +79,14 @@ def sync_target(
     profile: SyncProfile,
     assignments: dict[str, Callable[[], Column]],
     key: str = "id",
+    refs: DataFrame | None = None,
 ) -> DataFrame:
     """The whole new target table with linked rows overwritten.
 
     A left join keeps every target row; the match flag, not ``coalesce``,
     decides, so a NULL in the CRM overwrites a ledger value.
     """
-    joined = _linked(target, winning_values(accounts, profile, assignments), key)
+    joined = _linked(target, winning_values(accounts, profile, assignments, refs), key)
     matched = F.col("_account_id").isNotNull()
     types = dict(target.dtypes)
     out = []

@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 
 from ledgerlink.operators import audit
 from ledgerlink.operators import contacts as con
-from ledgerlink.operators.references import extract_reference
+from ledgerlink.operators.references import link_facts
 from ledgerlink.profiles import CONTACT
-from ledgerlink.sources.store import new_run_dir, publish_version, read_latest, write_table
+from ledgerlink.sources.store import materialize, new_run_dir, publish_version, read_latest, write_table
 from ledgerlink.sources.tables import read_named
 
 
@@ -94,8 +94,8 @@ def run_contact_sync(
     Returns the version directory.  The audit is written to
     ``<root>/audit/<run>`` before anything else.
     """
-    refs = extract_reference(accounts, CONTACT)
-    report = audit.audit_report(accounts, refs, audit.debtor_keys(contacts), CONTACT)
+    facts = materialize(link_facts(accounts, CONTACT))
+    report = audit.audit_report(facts, audit.debtor_keys(contacts), CONTACT)
     write_table(report, f"{root}/audit/{time.time_ns()}")
     sync = con.ContactSync(accounts, contacts, addresses)
     tables = {"contacts": sync.new_contacts_table(), "addresses": sync.new_addresses_table()}

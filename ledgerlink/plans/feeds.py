@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlink.operators import audit
 from ledgerlink.operators import edits as ed
-from ledgerlink.operators.references import extract_reference
+from ledgerlink.operators.references import link_facts
 from ledgerlink.operators.sync import CUSTOMER_ASSIGNMENTS, VENDOR_ASSIGNMENTS, sync_target
 from ledgerlink.plans.catalog import catalog_lines
 from ledgerlink.profiles import CUSTOMER, VENDOR
-from ledgerlink.sources.store import new_run_dir, read_latest
+from ledgerlink.sources.store import materialize, new_run_dir, read_latest
 from ledgerlink.sources.tables import read_named, table_path
 from ledgerlink.streaming import jobs
 
@@ -62,8 +62,8 @@ def periodic_customer_audit(spark: SparkSession, folder: str) -> DataFrame:
     customers = read_named(spark, folder, "ledger_customers")
 
     def report(current: DataFrame) -> DataFrame:
-        refs = extract_reference(current, CUSTOMER)
-        return audit.audit_report(current, refs, audit.ledger_keys(customers), CUSTOMER)
+        facts = materialize(link_facts(current, CUSTOMER))
+        return audit.audit_report(facts, audit.ledger_keys(customers), CUSTOMER)
 
     root = _account_feed(spark, folder, "periodic_customer_audit", {"audit": report})
     return read_latest(spark, f"{root}/audit", "result")

@@ -17,7 +17,9 @@ from ledgerlink.operators.addresses import format_address, has_shipping_address
 from ledgerlink.operators.groups import duplicate_groups
 from ledgerlink.operators.references import (
     extract_reference,
+    link_facts,
     pick_winner,
+    refs_of,
     resolve_references,
     tagged_accounts,
     unlinked_targets,
@@ -30,7 +32,8 @@ from ledgerlink.operators.sync import (
 )
 from ledgerlink.operators.typing import suggest_types
 from ledgerlink.profiles import CONTACT, CUSTOMER, VENDOR, SyncProfile
-from ledgerlink.sources.store import new_run_dir, write_table
+from ledgerlink.operators.sync import ADDRESS_FIELDS
+from ledgerlink.sources.store import materialize, new_run_dir, write_table
 from ledgerlink.sources.tables import read_named
 
 REF_COLUMNS = ["account_id", "account_name", "ref"]
@@ -79,22 +82,22 @@ def tagged_accounts_vendor(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_type_mismatch_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Warnings for customer-tagged accounts not of type Customer."""
-    return audit.type_mismatch(_accounts(spark, folder), CUSTOMER)
+    return audit.type_mismatch(link_facts(_accounts(spark, folder), CUSTOMER), CUSTOMER)
 
 
 def audit_type_mismatch_vendor(spark: SparkSession, folder: str) -> DataFrame:
     """Warnings for vendor-tagged accounts not of type Partner."""
-    return audit.type_mismatch(_accounts(spark, folder), VENDOR)
+    return audit.type_mismatch(link_facts(_accounts(spark, folder), VENDOR), VENDOR)
 
 
 def audit_missing_reference_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Infos for accounts whose description names no customer number."""
-    return audit.missing_reference(_accounts(spark, folder), CUSTOMER)
+    return audit.missing_reference(link_facts(_accounts(spark, folder), CUSTOMER), CUSTOMER)
 
 
 def audit_missing_reference_vendor(spark: SparkSession, folder: str) -> DataFrame:
     """Infos for accounts whose description names no vendor number."""
-    return audit.missing_reference(_accounts(spark, folder), VENDOR)
+    return audit.missing_reference(link_facts(_accounts(spark, folder), VENDOR), VENDOR)
 
 
 def audit_duplicates_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,9 +126,8 @@ def audit_dangling_contact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, folder: str, profile: SyncProfile) -> DataFrame:
-    accounts = _accounts(spark, folder)
-    refs = extract_reference(accounts, profile)
-    return audit.audit_report(accounts, refs, _target_keys(spark, folder, profile), profile)
+    facts = materialize(link_facts(_accounts(spark, folder), profile))
+    return audit.audit_report(facts, _target_keys(spark, folder, profile), profile)
 
 
 def audit_report_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,10 +243,11 @@ def run_sync_job(
     ``out_dir``, which must be new: the inputs are never overwritten.
     """
     assignments = CUSTOMER_ASSIGNMENTS if profile is CUSTOMER else VENDOR_ASSIGNMENTS
-    refs = extract_reference(accounts, profile)
-    report = audit.audit_report(accounts, refs, audit.ledger_keys(target), profile)
+    facts = materialize(link_facts(accounts, profile, carry=ADDRESS_FIELDS))
+    report = audit.audit_report(facts, audit.ledger_keys(target), profile)
     report_path = write_table(report, f"{out_dir}/audit_report")
-    table_path = write_table(sync_target(target, accounts, profile, assignments), f"{out_dir}/{table_name}")
+    new_table = sync_target(target, None, profile, assignments, refs=refs_of(facts, carry=ADDRESS_FIELDS))
+    table_path = write_table(new_table, f"{out_dir}/{table_name}")
     return {"audit_report": report_path, table_name: table_path}
 
 

@@ -40,6 +40,17 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from there.
+
+    Used where one intermediate result feeds several parts of a job: it is
+    computed once instead of once per consumer, and its lineage is cut, so a
+    lost executor recomputes from the checkpoint rather than from the start.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A directory no other run uses, for the outputs of one run of ``job``."""
     return f"{work_root(spark)}/ledgerlink/{job}/{uuid.uuid4().hex}"

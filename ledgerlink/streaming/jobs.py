@@ -34,10 +34,18 @@ from ledgerlink.operators import audit
 from ledgerlink.operators import catalog as cat
 from ledgerlink.operators import edits as ed
 from ledgerlink.operators import invoices as inv
-from ledgerlink.operators.references import extract_reference
+from ledgerlink.operators.references import link_facts
+from ledgerlink.operators.search import CatalogIndex
 from ledgerlink.operators.sync import CUSTOMER_ASSIGNMENTS, VENDOR_ASSIGNMENTS, sync_target
 from ledgerlink.profiles import VENDOR, SyncProfile
-from ledgerlink.sources.store import is_directory, latest_version, path_exists, publish_version, write_table
+from ledgerlink.sources.store import (
+    is_directory,
+    latest_version,
+    materialize,
+    path_exists,
+    publish_version,
+    write_table,
+)
 
 Output = Callable[[DataFrame], DataFrame]
 
@@ -150,12 +158,16 @@ def read_committed(spark: SparkSession, root: str, schema: str | StructType) ->
 
 
 def run_invoice_line_stream(spark: SparkSession, requests: DataFrame, lines: DataFrame, root: str) -> None:
-    """Resolve each batch of article requests against the static catalog lines."""
+    """Resolve each batch of article requests against the static catalog lines.
+
+    The catalog's n-gram index is built once, before the first batch.
+    """
+    index = CatalogIndex(lines)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        selected = cat.select_article(cat.SearchResult(batch, lines), keep=("invoice_guid", "dry_run"))
+        selected = cat.select_article(cat.SearchResult(batch, index), keep=("invoice_guid", "dry_run"))
         _commit_batch(spark, root, batch_id, cat.invoice_line_batch(selected))
 
     query = (
@@ -220,8 +232,8 @@ def periodic_sync(
     assignments = VENDOR_ASSIGNMENTS if profile is VENDOR else CUSTOMER_ASSIGNMENTS
 
     def report(current: DataFrame) -> DataFrame:
-        refs = extract_reference(current, profile)
-        return audit.audit_report(current, refs, audit.ledger_keys(target), profile)
+        facts = materialize(link_facts(current, profile))
+        return audit.audit_report(facts, audit.ledger_keys(target), profile)
 
     outputs = {"audit": report, "target": lambda current: sync_target(target, current, profile, assignments)}
     run_account_feed(spark, feed, snapshot, root, outputs)
