@@ -68,15 +68,13 @@ def merge_latest(state: DataFrame, update: DataFrame) -> DataFrame:
     )
 
 
-def current_accounts(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
-    """The account table after applying each account's latest edit.
+def edited_rows(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
+    """Account rows of the edited accounts, as their latest edit leaves them.
 
-    Deleted accounts are dropped; edited ones take the edit's fields and
-    commit time, keep the snapshot's ``deleted`` flag and ``created_at``
+    Deleted accounts give no row; the others take the edit's fields and
+    commit time and keep the snapshot's ``deleted`` flag and ``created_at``
     (false and the first edit's time for accounts the snapshot lacks).
-    Accounts without edits are copied unchanged.
     """
-    untouched = snapshot.join(latest, snapshot["id"] == latest["account_id"], "left_anti")
     prev = snapshot.select(
         F.col("id").alias("_sid"), F.col("deleted").alias("_deleted"), F.col("created_at").alias("_created")
     )
@@ -90,10 +88,29 @@ def current_accounts(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
         "created_at": F.when(F.col("_sid").isNotNull(), F.col("_created")).otherwise(F.col("first.modified_at")),
         "modified_at": F.col("last.modified_at"),
     }
-    rows = edited.select(
+    return edited.select(
         *[values.get(c, F.col(f"last.{c}")).cast(types[c]).alias(c) for c in SNAPSHOT_COLUMNS]
     )
-    return untouched.select(*SNAPSHOT_COLUMNS).unionByName(rows)
+
+
+def current_accounts(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
+    """The account table after applying each account's latest edit.
+
+    Accounts without edits are copied unchanged.
+    """
+    untouched = snapshot.join(latest, snapshot["id"] == latest["account_id"], "left_anti")
+    return untouched.select(*SNAPSHOT_COLUMNS).unionByName(edited_rows(snapshot, latest))
+
+
+def merge_current(current: DataFrame, snapshot: DataFrame, updated: DataFrame) -> DataFrame:
+    """Merge the latest edits of some accounts into the current account table.
+
+    ``updated`` holds, for each account it names, the latest edit over all
+    edits so far; those accounts are replaced (or dropped when deleted),
+    every other row is kept.  Applying the same update twice changes nothing.
+    """
+    kept = current.join(updated, current["id"] == updated["account_id"], "left_anti")
+    return kept.select(*SNAPSHOT_COLUMNS).unionByName(edited_rows(snapshot, updated))
 
 
 def _count_newer_arrived(pdf: pd.DataFrame) -> pd.DataFrame:

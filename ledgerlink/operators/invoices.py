@@ -154,13 +154,17 @@ def distinct_postings(postings: DataFrame) -> DataFrame:
     return postings.dropDuplicates()
 
 
-def post_invoices(invoices: DataFrame, postings: DataFrame) -> DataFrame:
+def post_invoices(invoices: DataFrame, postings: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """The whole new invoices table with accepted postings applied.
 
     Keys are compared exactly.  An accepted key overwrites the three posting
-    fields of its invoices; every other column and invoice stays.
+    fields of its invoices; every other column and invoice stays.  ``keys``
+    may pass in ``posting_keys`` of the distinct postings when already
+    computed.
     """
-    accepted = posting_keys(distinct_postings(postings)).where(~F.col("conflicting"))
+    if keys is None:
+        keys = posting_keys(distinct_postings(postings))
+    accepted = keys.where(~F.col("conflicting"))
     accepted = accepted.select(
         *[F.col(k).alias(f"_k_{k}") for k in KEY], *[f"_new_{c}" for c in POSTING_FIELDS]
     )
@@ -175,14 +179,16 @@ def post_invoices(invoices: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
-def rejected_postings(invoices: DataFrame, postings: DataFrame) -> DataFrame:
+def rejected_postings(invoices: DataFrame, postings: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Distinct postings that are not applied, with ``reason``.
 
     'conflicting_key' if the key has several value triples, else
     'no_invoice' if no invoice has exactly that key.
     """
     distinct = distinct_postings(postings)
-    keys = posting_keys(distinct).select(*[F.col(k).alias(f"_c_{k}") for k in KEY], "conflicting")
+    if keys is None:
+        keys = posting_keys(distinct)
+    keys = keys.select(*[F.col(k).alias(f"_c_{k}") for k in KEY], "conflicting")
     known = invoices.select(*[F.col(k).alias(f"_i_{k}") for k in KEY]).distinct()
     with_flag = distinct.join(
         keys, (F.col("id") == F.col("_c_id")) & (F.col("owner_type") == F.col("_c_owner_type")), "left"

@@ -86,6 +86,29 @@ def link_facts(accounts: DataFrame, profile: SyncProfile, carry: Sequence[str] =
     )
 
 
+def multi_link_facts(accounts: DataFrame, profiles: Sequence[SyncProfile]) -> DataFrame:
+    """``link_facts`` for several profiles in one projection (one read of the descriptions).
+
+    Per profile ``p`` the columns are ``tagged_<p>``, ``ref_<p>`` and
+    ``ref_key_<p>``; ``facts_for`` selects one profile's view.
+    """
+    cols = []
+    for p in profiles:
+        tagged = F.coalesce(is_tagged(p), F.lit(False))
+        ref = F.when(tagged, reference_expr(p))
+        cols += [tagged.alias(f"tagged_{p.name}"), ref.alias(f"ref_{p.name}"), norm(ref).alias(f"ref_key_{p.name}")]
+    return accounts.select("id", "name", "type", F.col("description").isNotNull().alias("has_description"), *cols)
+
+
+def facts_for(multi: DataFrame, profile: SyncProfile) -> DataFrame:
+    """One profile's ``link_facts`` view of a ``multi_link_facts`` table."""
+    p = profile.name
+    return multi.select(
+        "id", "name", "type", "has_description",
+        F.col(f"tagged_{p}").alias("tagged"), F.col(f"ref_{p}").alias("ref"), F.col(f"ref_key_{p}").alias("ref_key"),
+    )
+
+
 def refs_of(facts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The references of the tagged accounts in ``facts``, shaped like ``extract_reference``."""
     return facts.where(F.col("tagged")).select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlink.functions.ranking import ordered_collect
 from ledgerlink.functions.text import norm
-from ledgerlink.operators.references import extract_reference, is_tagged, link_facts, refs_of
+from ledgerlink.operators.references import extract_reference, facts_for, is_tagged, multi_link_facts, refs_of
 from ledgerlink.profiles import CONTACT, CUSTOMER, VENDOR, SyncProfile
 from ledgerlink.sources.store import materialize
 
@@ -108,12 +108,11 @@ def audit_summary(
 ) -> DataFrame:
     """Finding counts for all three profiles: always twelve rows.
 
-    The customer and contact profiles share their keyword, so two
-    materialised fact tables (one scan of the descriptions each) serve all
-    twelve counts.
+    One materialised fact table (a single read of the descriptions) serves
+    all twelve counts; the contact profile shares the customer keyword.
     """
-    customer_facts = materialize(link_facts(accounts, CUSTOMER))
-    vendor_facts = materialize(link_facts(accounts, VENDOR))
+    multi = materialize(multi_link_facts(accounts, [CUSTOMER, VENDOR]))
+    customer_facts, vendor_facts = facts_for(multi, CUSTOMER), facts_for(multi, VENDOR)
     return (
         _profile_counts(customer_facts, customer_keys, CUSTOMER, "customer")
         .unionByName(_profile_counts(vendor_facts, vendor_keys, VENDOR, "vendor"))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlink.operators import invoices as inv
-from ledgerlink.sources.store import new_run_dir, write_table
+from ledgerlink.sources.store import materialize, new_run_dir, write_table
 from ledgerlink.sources.tables import read_named
 
 
@@ -79,9 +79,13 @@ def invoice_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_posting_job(invoices: DataFrame, postings: DataFrame, out_dir: str) -> dict[str, str]:
-    """Quarantine rejected postings, then write the new invoices table below ``out_dir``."""
-    rejected = write_table(inv.rejected_postings(invoices, postings), f"{out_dir}/rejected_postings")
-    table = write_table(inv.post_invoices(invoices, postings), f"{out_dir}/invoices")
+    """Quarantine rejected postings, then write the new invoices table below ``out_dir``.
+
+    The per-key decision is computed once and used by both outputs.
+    """
+    keys = materialize(inv.posting_keys(inv.distinct_postings(postings)))
+    rejected = write_table(inv.rejected_postings(invoices, postings, keys), f"{out_dir}/rejected_postings")
+    table = write_table(inv.post_invoices(invoices, postings, keys), f"{out_dir}/invoices")
     return {"rejected_postings": rejected, "invoices": table}
 
 

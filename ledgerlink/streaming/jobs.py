@@ -71,15 +71,6 @@ def _run_available(query) -> None:
         raise query.exception()
 
 
-def _publish_if_newer(spark: SparkSession, root: str, label: int, tables: dict[str, DataFrame]) -> bool:
-    """Publish unless a version with a greater label is already published."""
-    found = latest_version(spark, root)
-    if found is not None and found[0] > label:
-        return False
-    publish_version(spark, root, label, tables)
-    return True
-
-
 def run_account_feed(
     spark: SparkSession,
     feed: DataFrame,
@@ -89,36 +80,35 @@ def run_account_feed(
 ) -> None:
     """Apply a stream of account edits to ``snapshot``, publishing per batch.
 
-    Publishes below ``root``: ``state`` (latest edit per account),
-    ``current`` (table ``accounts``) and, for each ``outputs`` entry, a
-    folder of that name with table ``result`` computed from the current
-    accounts.  Versions are labelled with the greatest ``edit_id`` applied.
+    Spark's state store keeps each account's latest and first edit
+    (``update`` mode hands each batch the accounts it changed, with their
+    aggregate over all edits so far).  Each batch replaces those accounts in
+    the current table and publishes it below ``<root>/current`` (table
+    ``accounts``), then, for each ``outputs`` entry, a folder of that name
+    with table ``result`` computed from the current accounts.  Versions are
+    labelled with the greatest ``edit_id`` applied so far; nothing older than
+    the last published version is published.
     """
     outputs = outputs or {}
-    latest = ed.latest_edits(feed)
+    found = latest_version(spark, f"{root}/current")
+    last = {"label": found[0] if found else None, "dir": found[1] if found else None}
 
     def apply(updated: DataFrame, batch_id: int) -> None:
         if updated.isEmpty():
             return
-        found = latest_version(spark, f"{root}/state")
-        if found is None:
-            state = updated
-        else:
-            prev = spark.read.parquet(f"{found[1]}/latest")
-            state = prev.join(updated.select("account_id"), "account_id", "left_anti").unionByName(updated)
-        label = int(state.agg(F.max("last.edit_id")).first()[0])
-        state_dir = publish_version(spark, f"{root}/state", label, {"latest": state})
-        state = spark.read.parquet(f"{state_dir}/latest")
-        current = ed.current_accounts(snapshot, state)
-        if not _publish_if_newer(spark, f"{root}/current", label, {"accounts": current}):
-            return
-        found = latest_version(spark, f"{root}/current")
-        current = spark.read.parquet(f"{found[1]}/accounts")
+        batch_max = int(updated.agg(F.max("last.edit_id")).first()[0])
+        label = batch_max if last["label"] is None else max(last["label"], batch_max)
+        previous = snapshot if last["dir"] is None else spark.read.parquet(f"{last['dir']}/accounts")
+        current = ed.merge_current(previous, snapshot, updated)
+        version = publish_version(spark, f"{root}/current", label, {"accounts": current})
+        last.update(label=label, dir=version)
+        current = spark.read.parquet(f"{version}/accounts")
         for name, build in outputs.items():
-            _publish_if_newer(spark, f"{root}/{name}", label, {"result": build(current)})
+            publish_version(spark, f"{root}/{name}", label, {"result": build(current)})
 
     query = (
-        latest.writeStream.outputMode("update")
+        ed.latest_edits(feed)
+        .writeStream.outputMode("update")
         .foreachBatch(apply)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
@@ -193,16 +183,16 @@ def run_posting_stream(spark: SparkSession, postings: DataFrame, invoices: DataF
         found = latest_version(spark, root)
         seen = batch if found is None else spark.read.parquet(f"{found[1]}/postings").unionByName(batch)
         seen = inv.distinct_postings(seen)
-        version = publish_version(spark, f"{root}/seen", batch_id, {"postings": seen})
-        seen = spark.read.parquet(f"{version}/postings")
+        seen = materialize(seen)
+        keys = materialize(inv.posting_keys(seen))
         publish_version(
             spark,
             root,
             batch_id,
             {
                 "postings": seen,
-                "invoices": inv.post_invoices(invoices, seen),
-                "rejected_postings": inv.rejected_postings(invoices, seen),
+                "invoices": inv.post_invoices(invoices, seen, keys),
+                "rejected_postings": inv.rejected_postings(invoices, seen, keys),
             },
         )
 
