@@ -10,20 +10,12 @@ changes nothing, which is what makes the streaming version safe to resume.
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlink.functions.ranking import count_smaller, rank_within
 from ledgerlink.sources.tables import ACCOUNT_FIELDS
 
-# The per-account pandas step is shipped to executors by value, so they need
-# no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SNAPSHOT_COLUMNS = [
     "id", "name", "deleted", "type", "description",
     *[f for f in ACCOUNT_FIELDS if "_address_" in f],
@@ -113,64 +105,52 @@ def merge_current(current: DataFrame, snapshot: DataFrame, updated: DataFrame) -
     return kept.select(*SNAPSHOT_COLUMNS).unionByName(edited_rows(snapshot, updated))
 
 
-def _count_newer_arrived(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one account's edits: how many newer edits arrived strictly earlier.
-
-    Edits are taken in arrival order (ties together) and counted against a
-    Fenwick tree over edit-id ranks, O(n log n).
-    """
-    ids = pdf["edit_id"].to_numpy()
-    recv = pdf["received_at"].to_numpy()
-    n = len(ids)
-    rank = np.empty(n, dtype=np.int64)
-    rank[np.argsort(ids, kind="stable")] = np.arange(1, n + 1)
-    tree = np.zeros(n + 1, dtype=np.int64)
-    counts = np.zeros(n, dtype=np.int64)
-    order = np.argsort(recv, kind="stable")
-    seen = 0
-    i = 0
-    while i < n:
-        j = i
-        while j < n and recv[order[j]] == recv[order[i]]:
-            j += 1
-        for k in order[i:j]:
-            r, below = rank[k], 0
-            while r > 0:
-                below += tree[r]
-                r -= r & -r
-            counts[k] = seen - below
-        for k in order[i:j]:
-            r = rank[k]
-            while r <= n:
-                tree[r] += 1
-                r += r & -r
-        seen += j - i
-        i = j
-    out = pdf.assign(newer_arrived=counts)
-    return out[out["newer_arrived"] > 0]
-
-
-def late_edits(edits: DataFrame) -> DataFrame:
+def late_edits(edits: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Edits that arrived after a newer edit of the same account.
 
     ``delay_seconds`` is the whole seconds from commit to arrival;
-    ``newer_arrived`` counts the newer edits that arrived earlier.  A running
-    minimum of arrival times over newer edits finds the accounts that have
-    late edits at all; only those accounts' edits are counted, per account,
-    in vectorised pandas.
+    ``newer_arrived`` counts the newer edits that arrived earlier.
+
+    Counting "newer and arrived earlier" is a two-dimensional dominance
+    count, and an account may hold a large share of all edits, so no step
+    may hold one account's edits in one task.  Each account's edits are
+    numbered 0..n-1 by ``edit_id`` with ``rank_within``.  The positions above
+    p split into dyadic blocks: for every level L where bit L of p is 0, the
+    block of positions q with ``q >> L == (p >> L) + 1``.  Each edit is a
+    point in the one block per level that contains it, and a query against
+    its up to log2(n) blocks above it; ``count_smaller`` then counts, per
+    block, the points that arrived strictly earlier, spreading large blocks
+    over many partitions.  The sum over an edit's blocks is its count.
     """
-    distinct = distinct_edits(edits).select("edit_id", "account_id", "modified_at", "received_at")
-    newer = Window.partitionBy("account_id").orderBy(F.col("edit_id").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
+    distinct = (
+        distinct_edits(edits)
+        .where(F.col("account_id").isNotNull())
+        .select("edit_id", "account_id", "modified_at", "received_at")
+    )
+    ranked = rank_within(distinct, ["account_id"], "edit_id", "_pos", size_out="_n")
+    pos = F.col("_pos") - F.lit(1)
+    # Levels 0 .. bit length of (n - 1); one extra level guards log2 rounding.
+    top = F.floor(F.log2(F.greatest(F.col("_n") - 1, F.lit(1)))).cast("int") + 1
+    levels = ranked.where(F.col("_n") > 1).select(
+        "edit_id", "account_id", pos.alias("_p"), "_n",
+        F.unix_micros("received_at").alias("_recv"),
+        F.explode(F.sequence(F.lit(0), top)).alias("_level"),
+    )
+    block = F.expr("shiftright(_p, _level)")
+    points = levels.where((block % 2) == 1).select(
+        "account_id", "_level", block.alias("_block"), "_recv"
+    )
+    queries = levels.where(
+        ((block % 2) == 0) & (F.expr("shiftleft(shiftright(_p, _level) + 1, _level)") < F.col("_n"))
+    ).select("account_id", "_level", (block + 1).alias("_block"), "_recv", "edit_id")
+    per_block = count_smaller(
+        points, queries, ["account_id", "_level", "_block"], "_recv", "edit_id", "_newer", num_partitions
     )
-    flagged = distinct.withColumn("_first_newer", F.min("received_at").over(newer))
-    late_accounts = flagged.where(F.col("_first_newer") < F.col("received_at")).select("account_id").distinct()
-    candidates = distinct.join(late_accounts, "account_id", "left_semi")
-    counted = candidates.groupBy("account_id").applyInPandas(
-        _count_newer_arrived,
-        "edit_id bigint, account_id string, modified_at timestamp, received_at timestamp, newer_arrived bigint",
+    counted = per_block.groupBy("edit_id").agg(F.sum("_newer").alias("newer_arrived")).where(
+        F.col("newer_arrived") > 0
     )
     delay = F.floor((F.unix_micros("received_at") - F.unix_micros("modified_at")) / F.lit(1_000_000))
-    return counted.select(
-        "edit_id", "account_id", "received_at", delay.cast("bigint").alias("delay_seconds"), "newer_arrived"
+    return distinct.join(counted, "edit_id").select(
+        "edit_id", "account_id", "received_at", delay.cast("bigint").alias("delay_seconds"),
+        F.col("newer_arrived").cast("bigint").alias("newer_arrived"),
     )
