@@ -203,6 +203,37 @@ def rejected_postings(invoices: DataFrame, postings: DataFrame, keys: DataFrame
     ).where(F.col("reason").isNotNull())
 
 
+def posting_conflicts(postings: DataFrame) -> DataFrame:
+    """Every value triple requested for a conflicting posting key.
+
+    One row per key and distinct (post_txn, post_lot, post_acc) among the
+    distinct postings, for keys given with two or more triples: the number
+    of requests behind the triple, its first posting id, first and last
+    request time, and ``value_triples``, the key's number of triples.  Both
+    levels are map-side combined aggregations joined by key, so a key
+    requested very often is not gathered in one task.
+    """
+    per_triple = distinct_postings(postings).groupBy(*KEY, *POSTING_FIELDS).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.min("posting_id").alias("first_posting_id"),
+        F.min("requested_at").alias("first_requested_at"),
+        F.max("requested_at").alias("last_requested_at"),
+    )
+    triples = (
+        per_triple.groupBy(*KEY)
+        .agg(F.count(F.lit(1)).alias("value_triples"))
+        .where(F.col("value_triples") > 1)
+        .select(*[F.col(k).alias(f"_t_{k}") for k in KEY], "value_triples")
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in KEY]
+    return per_triple.join(triples, cond).select(
+        *KEY, *POSTING_FIELDS,
+        F.col("requests").cast("bigint").alias("requests"),
+        "first_posting_id", "first_requested_at", "last_requested_at",
+        F.col("value_triples").cast("bigint").alias("value_triples"),
+    )
+
+
 def invoice_overview(invoices: DataFrame, directory: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every invoice with its owner's name and the names of its posting accounts.
 

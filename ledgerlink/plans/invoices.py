@@ -71,6 +71,11 @@ def rejected_postings(spark: SparkSession, folder: str) -> DataFrame:
     return inv.rejected_postings(_invoices(spark, folder), read_named(spark, folder, "postings"))
 
 
+def posting_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The value triples behind each posting key that is rejected as conflicting."""
+    return inv.posting_conflicts(read_named(spark, folder, "postings"))
+
+
 def invoice_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Every invoice with owner name and posting account names."""
     return inv.invoice_overview(

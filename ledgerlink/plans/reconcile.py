@@ -160,6 +160,11 @@ def customer_link_status(spark: SparkSession, folder: str) -> DataFrame:
     return review.link_status(_accounts(spark, folder), _target_keys(spark, folder, CUSTOMER), CUSTOMER)
 
 
+def vendor_link_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CRM account's vendor link classified for review."""
+    return review.link_status(_accounts(spark, folder), _target_keys(spark, folder, VENDOR), VENDOR)
+
+
 # Winners and resolution
 
 

@@ -29,6 +29,7 @@ QUERIES: dict[str, Query] = {
     "audit_report_contact": reconcile.audit_report_contact,
     "audit_summary": reconcile.audit_summary,
     "customer_link_status": reconcile.customer_link_status,
+    "vendor_link_status": reconcile.vendor_link_status,
     "pick_winner_customer": reconcile.pick_winner_customer,
     "pick_winner_vendor": reconcile.pick_winner_vendor,
     "resolve_references_customer": reconcile.resolve_references_customer,
@@ -66,6 +67,7 @@ QUERIES: dict[str, Query] = {
     "top_owners_by_invoices": invoices.top_owners_by_invoices,
     "unresolved_invoice_owners": invoices.unresolved_invoice_owners,
     "rejected_postings": invoices.rejected_postings,
+    "posting_conflicts": invoices.posting_conflicts,
     "open_invoice_aging": invoices.open_invoice_aging,
     "approx_distinct_owners_by_month": invoices.approx_distinct_owners_by_month,
     "approx_owner_invoice_quantiles": invoices.approx_owner_invoice_quantiles,
