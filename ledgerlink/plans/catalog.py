@@ -92,6 +92,11 @@ def request_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     return cat.request_status_summary(selected)
 
 
+def catalog_search_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct search key: requests, index n-gram, candidate and matching lines."""
+    return cat.search_candidates(_search(spark, folder))
+
+
 def top_search_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty most frequent term forms."""
     return cat.top_search_terms(read_named(spark, folder, "article_requests"))

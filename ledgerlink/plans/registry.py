@@ -55,6 +55,7 @@ QUERIES: dict[str, Query] = {
     "preview_invoice_lines": catalog.preview_invoice_lines,
     "request_status_summary": catalog.request_status_summary,
     "top_search_terms": catalog.top_search_terms,
+    "catalog_search_candidates": catalog.catalog_search_candidates,
     "approx_distinct_search_terms": catalog.approx_distinct_search_terms,
     "catalog_duplicate_articles": catalog.catalog_duplicate_articles,
     "malformed_catalog_lines": catalog.malformed_catalog_lines,
