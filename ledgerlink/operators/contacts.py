@@ -253,6 +253,99 @@ def sync_contacts(
     return existing.unionByName(new_rows)
 
 
+def _address_change(fk: Column, found: Column, new: list[Column], old: list[Column]) -> tuple[Column, Column]:
+    """What a write does to one address: 'create', 'update', 'same' or 'lost',
+    and how many of its five fields change (against NULLs when created)."""
+    diffs = [(~n.eqNullSafe(o)).cast("int") for n, o in zip(new, old)]
+    created = [n.isNotNull().cast("int") for n in new]
+    changed = F.when(fk.isNull(), sum(created[1:], created[0])).when(found, sum(diffs[1:], diffs[0]))
+    kind = (
+        F.when(fk.isNull(), "create").when(~found, "lost")
+        .when(changed > 0, "update").otherwise("same")
+    )
+    return kind, F.coalesce(changed, F.lit(0))
+
+
+def sync_changes(accounts: DataFrame, contacts: DataFrame, addresses: DataFrame) -> DataFrame:
+    """What the contact sync would change, per winning customer number.
+
+    One row per winning number: ``ref, account_id, debtors`` (debtor
+    contacts with the number), ``contact_id`` and ``status``: 'ready' for
+    exactly one debtor, 'no_contact' for none and 'ambiguous' for several.
+    Where the sync stops on an ambiguous number, this report lists it with
+    the others, so the numbers to fix can be seen before a run.  For ready
+    links: ``company_changes`` counts the existing contacts (debtor and its
+    shipping contact) whose company changes; ``billing_address`` and
+    ``shipping_address`` are 'create', 'update', 'same' or 'lost' (a link
+    to a missing address row, whose write is dropped), with the number of
+    fields that change; ``shipping_contact`` is 'existing', 'create',
+    'dangling' (a link to a missing contact, left alone) or 'none'.  Each
+    link reports its own writes; where two links write one row the sync
+    keeps the smallest debtor's.
+    """
+    win = winners(accounts)
+    deb = debtors(contacts).select(
+        F.col("id").alias("contact_id"), F.col("key").alias("_key"), F.col("company").alias("_company"),
+        "fk_address", "fk_alternatecontact",
+    )
+    counts = deb.groupBy(F.col("_key").alias("_ck")).agg(F.count(F.lit(1)).alias("_debtors"))
+    linked = win.join(counts, win["ref_key"] == counts["_ck"], "left").withColumn(
+        "debtors", F.coalesce(F.col("_debtors"), F.lit(0)).cast("bigint")
+    )
+    single = linked.where(F.col("debtors") == 1).join(deb, F.col("ref_key") == F.col("_key"))
+    others = linked.where(F.col("debtors") != 1)
+
+    addr = addresses.select(F.col("id").alias("_aid"), *[F.col(c).alias(f"_old_{c}") for c in ADDRESS_VALUE_COLUMNS])
+    ship_addr = addresses.select(F.col("id").alias("_said"), *[F.col(c).alias(f"_sold_{c}") for c in ADDRESS_VALUE_COLUMNS])
+    ship = contacts.select(
+        F.col("id").alias("_sid"), F.col("company").alias("_scompany"), F.col("fk_address").alias("_sfk")
+    )
+    ready = (
+        single.join(addr, F.col("fk_address") == F.col("_aid"), "left")
+        .join(ship, F.col("fk_alternatecontact") == F.col("_sid"), "left")
+        .join(ship_addr, F.col("_sfk") == F.col("_said"), "left")
+    )
+    billing_new = [c for c in _address_values("billing")]
+    shipping_new = [c for c in _address_values("shipping")]
+    billing_kind, billing_fields = _address_change(
+        F.col("fk_address"), F.col("_aid").isNotNull(), billing_new,
+        [F.col(f"_old_{c}") for c in ADDRESS_VALUE_COLUMNS],
+    )
+    existing_ship = F.col("_sid").isNotNull()
+    ship_kind = (
+        F.when(existing_ship, "existing")
+        .when(F.col("fk_alternatecontact").isNotNull(), "dangling")
+        .when(F.col("has_shipping"), "create")
+        .otherwise("none")
+    )
+    ship_fk = F.when(existing_ship, F.col("_sfk"))
+    ship_found = F.col("_said").isNotNull()
+    ship_addr_kind, ship_fields = _address_change(
+        ship_fk, ship_found, shipping_new, [F.col(f"_sold_{c}") for c in ADDRESS_VALUE_COLUMNS]
+    )
+    writes_shipping = existing_ship | (ship_kind == "create")
+    company_changes = (~F.col("_company").eqNullSafe(F.col("account_name"))).cast("int") + F.when(
+        existing_ship, (~F.col("_scompany").eqNullSafe(F.col("account_name"))).cast("int")
+    ).otherwise(0)
+    ready_rows = ready.select(
+        "ref", "account_id", "debtors", "contact_id", F.lit("ready").alias("status"),
+        company_changes.cast("int").alias("company_changes"),
+        billing_kind.alias("billing_address"), billing_fields.cast("int").alias("billing_fields"),
+        ship_kind.alias("shipping_contact"),
+        F.when(writes_shipping, ship_addr_kind).alias("shipping_address"),
+        F.when(writes_shipping, ship_fields).otherwise(0).cast("int").alias("shipping_fields"),
+    )
+    other_rows = others.select(
+        "ref", "account_id", "debtors", F.lit(None).cast("bigint").alias("contact_id"),
+        F.when(F.col("debtors") == 0, "no_contact").otherwise("ambiguous").alias("status"),
+        F.lit(None).cast("int").alias("company_changes"),
+        F.lit(None).cast("string").alias("billing_address"), F.lit(None).cast("int").alias("billing_fields"),
+        F.lit(None).cast("string").alias("shipping_contact"),
+        F.lit(None).cast("string").alias("shipping_address"), F.lit(None).cast("int").alias("shipping_fields"),
+    )
+    return ready_rows.unionByName(other_rows)
+
+
 class ContactSync:
     """All parts of one contact sync, computed from one input snapshot."""
 

@@ -114,6 +114,15 @@ def _run(spark: SparkSession, folder: str) -> str:
     return root
 
 
+def contact_sync_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the contact sync would change per winning number, ambiguous ones listed."""
+    return con.sync_changes(
+        read_named(spark, folder, "crm_accounts"),
+        read_named(spark, folder, "contacts"),
+        read_named(spark, folder, "addresses"),
+    )
+
+
 def contact_sync_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the contact sync; return the published contacts table."""
     schema = read_named(spark, folder, "contacts").schema

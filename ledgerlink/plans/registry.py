@@ -81,6 +81,7 @@ QUERIES: dict[str, Query] = {
     "set_company": contacts.set_company,
     "upsert_address": contacts.upsert_address,
     "contact_sync_contacts": contacts.contact_sync_contacts,
+    "contact_sync_changes": contacts.contact_sync_changes,
     "contact_shipping_chains": contacts.contact_shipping_chains,
     "dedup_account_edits": feeds.dedup_account_edits,
     "late_account_edits": feeds.late_account_edits,

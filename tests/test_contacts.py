@@ -108,6 +108,35 @@ def test_rerun_on_output_changes_nothing(spark, tables, scratch):
     assert sorted(map(tuple, again.new_addresses_table().collect())) == sorted(map(tuple, a1.collect()))
 
 
+def test_change_preview_matches_what_the_sync_writes(spark, tables):
+    accounts, contacts, addresses = tables
+    got = {r["ref"]: r.asDict() for r in con.sync_changes(accounts, contacts, addresses).collect()}
+    view = lambda r: (r["status"], r["debtors"], r["contact_id"], r["company_changes"], r["billing_address"],
+                      r["billing_fields"], r["shipping_contact"], r["shipping_address"], r["shipping_fields"])
+    assert {k: view(r) for k, r in got.items()} == {
+        "000001": ("ready", 1, 1, 1, "update", 5, "create", "create", 5),
+        "000003": ("ready", 1, 3, 2, "create", 5, "existing", "create", 1),
+        "000004": ("ready", 1, 4, 1, "create", 4, "none", None, 0),
+        "000005": ("no_contact", 0, None, None, None, None, None, None, None),
+    }
+    sync = con.ContactSync(accounts, contacts, addresses)
+    rows = got.values()
+    assert sync.new_contacts.count() == sum(r["shipping_contact"] == "create" for r in rows)
+    creates = sum(r["billing_address"] == "create" for r in rows) + sum(r["shipping_address"] == "create" for r in rows)
+    assert sync.allocated.count() == creates
+    old = {r["id"]: r["company"] for r in contacts.collect()}
+    new = {r["id"]: r["company"] for r in sync.companies().collect()}
+    assert sum(old[i] != new[i] for i in old) == sum(r["company_changes"] or 0 for r in rows)
+
+
+def test_change_preview_lists_ambiguous_numbers(spark, tables):
+    accounts, contacts, addresses = tables
+    twin = spark.createDataFrame([contact(7, "Debitor", "000003")], CONTACT_COLS)
+    got = {r["ref"]: r for r in con.sync_changes(accounts, contacts.unionByName(twin), addresses).collect()}
+    assert (got["000003"]["status"], got["000003"]["debtors"], got["000003"]["contact_id"]) == ("ambiguous", 2, None)
+    assert got["000001"]["status"] == "ready"
+
+
 def test_ambiguous_number_stops_the_sync(spark, tables):
     accounts, contacts, addresses = tables
     twin = spark.createDataFrame([contact(2, "Debitor", "000001 ")], CONTACT_COLS)
