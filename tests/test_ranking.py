@@ -84,6 +84,14 @@ def test_late_edits_hot_account_against_brute_force(spark):
         assert got == expected
 
 
+def test_late_edits_and_count_smaller_on_empty_input(spark):
+    schema = "edit_id bigint, account_id string, action string, modified_at timestamp, received_at timestamp"
+    assert ed.late_edits(spark.createDataFrame([], schema)).collect() == []
+    q = spark.createDataFrame([(1, "g", 5)], "qid bigint, g string, v bigint")
+    none = spark.createDataFrame([], "g string, v bigint")
+    assert [tuple(r) for r in count_smaller(none, q, ["g"], "v", "qid", "below").collect()] == [(1, 0)]
+
+
 def test_allocate_ids_above_existing(spark):
     new = spark.createDataFrame([(k,) for k in (50, 3, 99, 7)], "owner bigint")
     existing = spark.createDataFrame([(10,), (42,)], "id bigint")
