@@ -213,8 +213,7 @@ def _partition_scan(groups: list[str], id_col: str):
                 new |= differs.to_numpy(dtype=bool)
             first = tuple(pdf[g].iloc[0] for g in groups)
             continued = prev is not None and all(
-                (a is None and b is None) or (pd.isna(a) and pd.isna(b)) or a == b
-                for a, b in zip(prev, first)
+                (pd.isna(a) and pd.isna(b)) or a == b for a, b in zip(prev, first)
             )
             new[0] = not continued
             excl = np.cumsum(kind) - kind
