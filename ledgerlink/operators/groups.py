@@ -3,22 +3,18 @@
 Two accounts are linked when they carry the same customer number or the
 same name (lower case, white space collapsed, ends trimmed).  Groups are the
 connected components of those links.  Rather than pairing the accounts of a
-key with each other (quadratic in a large group), every account is linked
-to the key itself, and components are found on that account-key graph by
-min-label propagation with pointer jumping: each round gives every key the
-smallest label of its accounts and every account the smallest label of its
-keys, then replaces each label by the label of the account it names.  Each
-round is a few aggregations and joins, and the lineage is cut per round.
+key with each other (quadratic in a large group), every account is linked to
+the smallest account id with the same key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlink.functions.graph import connected_components
 from ledgerlink.operators.references import extract_reference
 from ledgerlink.profiles import CUSTOMER
-from ledgerlink.sources.store import work_root
 
 
 def name_key(c):
@@ -37,38 +33,20 @@ def account_keys(accounts: DataFrame) -> DataFrame:
     return refs.unionByName(names)
 
 
-def _cut(spark: SparkSession, df: DataFrame) -> DataFrame:
-    work_root(spark)
-    return df.checkpoint(eager=True)
+def components(accounts: DataFrame) -> DataFrame:
+    """``(account_id, label)``: the smallest account id of each account's component.
 
+    Accounts alone with their keys are left out.
+    """
+    keys = account_keys(accounts)
+    shared = keys.groupBy("key").agg(F.min("account_id").alias("first"), F.max("account_id").alias("last"))
+    links = keys.join(shared.where(F.col("first") != F.col("last")), "key").select("account_id", "first")
+    return connected_components(links).toDF("account_id", "label")
 
-def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
-    """``(account_id, label)``: the smallest account id of each account's component."""
-    edges = _cut(spark, edges.distinct())
-    labels = _cut(spark, edges.select("account_id").distinct().withColumn("label", F.col("account_id")))
-    while True:
-        key_min = edges.join(labels, "account_id").groupBy("key").agg(F.min("label").alias("_kl"))
-        via_keys = edges.join(key_min, "key").groupBy("account_id").agg(F.min("_kl").alias("_al"))
-        step = labels.join(via_keys, "account_id", "left").select(
-            "account_id", F.least("label", F.coalesce("_al", "label")).alias("label")
-        )
-        hop = step.select(F.col("account_id").alias("_a"), F.col("label").alias("_jump"))
-        jumped = step.join(hop, F.col("label") == F.col("_a"), "left").select(
-            "account_id", F.least("label", F.coalesce("_jump", "label")).alias("label")
-        )
-        jumped = _cut(spark, jumped)
-        changed = jumped.join(
-            labels.select(F.col("account_id").alias("_b"), F.col("label").alias("_old")),
-            F.col("account_id") == F.col("_b"),
-        ).where(F.col("label") != F.col("_old"))
-        labels = jumped
-        if changed.isEmpty():
-            return labels
 
-
-def duplicate_groups(spark: SparkSession, accounts: DataFrame) -> DataFrame:
+def duplicate_groups(accounts: DataFrame) -> DataFrame:
     """``account_id, group_id, group_size`` for accounts in groups of two or more."""
-    labels = components(spark, account_keys(accounts))
+    labels = components(accounts)
     sizes = labels.groupBy(F.col("label").alias("group_id")).agg(F.count(F.lit(1)).alias("group_size"))
     return (
         labels.join(sizes, F.col("label") == F.col("group_id"))

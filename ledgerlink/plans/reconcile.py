@@ -288,7 +288,7 @@ def customer_sync_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_account_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts that are probably one business, grouped through numbers and names."""
-    return duplicate_groups(spark, _accounts(spark, folder))
+    return duplicate_groups(_accounts(spark, folder))
 
 
 def account_type_suggestion(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,6 @@ they never see half a version.  Nothing is deleted or overwritten.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -18,37 +17,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-class NoWorkFolderError(RuntimeError):
-    """The session names no shared folder for job outputs."""
-
-
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for outputs and stream checkpoints.
+    """The shared folder for outputs, intermediate tables and stream checkpoints.
 
-    It is the session's ``spark.checkpoint.dir``.  Only a local session
-    without one (a developer machine or a test) gets a fresh private folder.
+    It is the session's ``spark.checkpoint.dir``, or the folder given to
+    ``setCheckpointDir``; where neither is set, a folder in the session's
+    warehouse, which a cluster shares as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise NoWorkFolderError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="ledgerlink-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
     return root.rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and continue from there.
+    """Compute ``df`` once into a Parquet table in the shared folder and continue from there.
 
     Used where one intermediate result feeds several parts of a job: it is
-    computed once instead of once per consumer, and its lineage is cut, so a
-    lost executor recomputes from the checkpoint rather than from the start.
+    computed once instead of once per consumer, each consumer reads only the
+    columns it needs, the table's size is known to the planner, and a lost
+    executor costs a re-read rather than a recomputation from the start.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = write_table(df, new_run_dir(spark, "steps"))
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -78,11 +70,6 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_snapshot(df: DataFrame, target: str) -> str:
-    """Persist a new snapshot of a table at ``target``, a location not used before."""
-    return write_table(df, target)
-
-
 def publish_version(
     spark: SparkSession, root: str, label: int, tables: dict[str, DataFrame]
 ) -> str:
