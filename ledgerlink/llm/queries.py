@@ -11,8 +11,11 @@ from ledgerlink.llm.exact import exact_copies
 from ledgerlink.llm.mixing import mix_sources
 from ledgerlink.llm.near import near_duplicates
 from ledgerlink.llm.packing import pack_documents
+from ledgerlink.llm.ppm import score_texts
+from ledgerlink.llm.quality import judge_quality
 from ledgerlink.llm.text import ascii_lower
 from ledgerlink.llm.toxicity import category_probabilities, fit_chain
+from ledgerlink.llm.urls import url_verdicts
 from ledgerlink.sources.tables import table_path
 
 CATEGORIES = ("low_quality", "toxic")
@@ -59,3 +62,28 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group of equal texts, with every text's digest."""
     digest = F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256)
     return exact_copies(_read(spark, folder, "documents"), columns={"text_sha256": digest})
+
+
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by its spelling."""
+    return url_verdicts(
+        _read(spark, folder, "pages"),
+        allow=["com/", "www.example.com/en/"],
+        block=["example.com/en/", "net/es/", "net/fr/"],
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's measures, whether it fails outright, and whether it is kept."""
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    judged = judge_quality(_read(spark, folder, "documents")).withColumn("base_failed", failed)
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & F.col("good")).alias("kept"), "quality",
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability, learnt from four fifths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return score_texts(_read(spark, folder, "documents"), held_out)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from ledgerlink.llm.toxicity import category_probabilities, fit_chain
 from ledgerlink.sources.tables import table_path
 
 
-def test_held_out_documents(spark, sf001):
-    docs = spark.read.parquet(table_path(sf001, "documents"))
-    labels = spark.read.parquet(table_path(sf001, "labels")).withColumn("low_quality", 1 - F.col("quality"))
+def test_held_out_documents(spark):
+    sf01 = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs = spark.read.parquet(table_path(sf01, "documents"))
+    labels = spark.read.parquet(table_path(sf01, "labels")).withColumn("low_quality", 1 - F.col("quality"))
     held_out = F.col("doc_id") % 4 == 0
     chain = fit_chain(docs, labels.where(~held_out), ["low_quality", "toxic"])
     rows = (
