@@ -118,9 +118,11 @@ def url_verdicts(
     )
     below = Window.orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
-    gain = F.coalesce(F.sum("_no").over(below), F.lit(0)) / F.sum("_no").over(everything) - F.coalesce(
-        F.sum("_yes").over(below), F.lit(0)
-    ) / F.sum("_yes").over(everything)
+
+    def share_below(n: str) -> Column:
+        return F.coalesce(F.try_divide(F.sum(n).over(below), F.sum(n).over(everything)), F.lit(0.0))
+
+    gain = share_below("_no") - share_below("_yes")
     between = (F.col("_step") + F.coalesce(F.lag("_step").over(Window.orderBy("_step")), F.col("_step") - 1)) / 2
     placed = steps.select("_step", between.alias("_between"), gain.alias("_gain"))
     best = placed.agg(F.max_by("_between", F.struct("_gain", -F.col("_step")))).first()[0]
