@@ -9,10 +9,12 @@ and cut at each full window.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -24,15 +26,20 @@ from ledgerlink.sources.store import materialize
 
 OPEN_WINDOWS = 256
 # Tokens of open windows that one merging task lays end to end.
-MERGE_TOKENS = 20_000_000
-CACHED_WORDS = 300_000
+MERGE_TOKENS = 2_000_000
+CACHED_WORDS = 1_000_000
+
+
+# A full stop or comma that ends a word after a letter: it is a token of its own, and
+# without it there are fewer different words.
+_LAST_MARK = re.compile(rb"(?<=[a-z])([.,])(?=[ \t\n\v\f\r]|\Z)")
 
 
 class WordTokenizer:
     """Token ids of whole texts, for tokenizers that drop white space between words.
 
-    Such a tokenizer treats every word alone, so each word is tokenised once
-    and remembered as the bytes of its little-endian 32-bit ids.
+    Such a tokenizer also ignores case and treats every word alone, so each word is
+    tokenised once and remembered as the bytes of its little-endian 32-bit ids.
     """
 
     def __init__(self, path: str):
@@ -40,22 +47,23 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.ids: dict[bytes, bytes] = {}
 
+    def _tokenize(self, words: list[bytes]) -> None:
+        for i in range(0, len(words), 5_000):
+            part = words[i : i + 5_000]
+            found = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part)), side="right") * 4
+            self.ids.update((w, ids[a:b]) for w, a, b in zip(part, [0, *ends.tolist()], ends.tolist()))
+
     def learn(self, words: set[bytes]) -> None:
         """Tokenise ``words`` and remember them."""
         if len(self.ids) > CACHED_WORDS:
             self.ids.clear()
-        new = [w for w in words if w not in self.ids]
-        for i in range(0, len(new), 2_000):
-            part = new[i : i + 2_000]
-            found = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
-            ids = [b""] * len(part)
-            for word, token in zip(found.word_ids, found.ids):
-                ids[word] += token.to_bytes(4, "little")
-            self.ids.update(zip(part, ids))
+        self._tokenize([w for w in words if w not in self.ids])
 
     def encode(self, text: bytes) -> bytes:
         """The ids of ``text``, four bytes each."""
-        words = text.split()
+        words = _LAST_MARK.sub(rb" \1", text.lower()).split()
         try:
             return b"".join(map(self.ids.__getitem__, words))
         except KeyError:
