@@ -61,14 +61,13 @@ class WordTokenizer:
             self.ids.clear()
         self._tokenize([w for w in words if w not in self.ids])
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of ``text``, four bytes each."""
-        words = _LAST_MARK.sub(rb" \1", text.lower()).split()
-        try:
-            return b"".join(map(self.ids.__getitem__, words))
-        except KeyError:
-            self.learn(set(words))
-            return b"".join(map(self.ids.__getitem__, words))
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each text, four bytes each."""
+        split = [_LAST_MARK.sub(rb" \1", t.lower()).split() for t in texts]
+        new = {w for words in split for w in words if w not in self.ids}
+        if new:
+            self.learn(new if len(self.ids) <= CACHED_WORDS else {w for words in split for w in words})
+        return (b"".join(map(self.ids.__getitem__, words)) for words in split)
 
 
 @lru_cache(maxsize=1)
@@ -155,8 +154,9 @@ def _pack_partition(path: str, capacity: int, open_windows: int, end_id: int):
         windows, numbers, out = OpenWindows(capacity, open_windows), _sequence_numbers(0), None
         for batch in batches:
             out = out or _Rows(_schema(batch.column(0).type))
-            for doc, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
-                ids = tokenizer.encode(text) + end
+            slices = (batch.slice(i, 500) for i in range(0, batch.num_rows, 500))
+            for doc, ids in (x for s in slices for x in zip(s.column(0).to_pylist(), tokenizer.encode(utf8(s.column(1))))):
+                ids += end
                 tokens, whole = len(ids) // 4, len(ids) // width * width
                 for at in range(0, whole, width):
                     out.add([(doc, at // 4, tokens, ids[at : at + width])], next(numbers), False)

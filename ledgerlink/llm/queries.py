@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlink.llm.exact import exact_copies
+from ledgerlink.llm.lines import remove_repeated_lines
 from ledgerlink.llm.mixing import mix_sources
 from ledgerlink.llm.near import near_duplicates
 from ledgerlink.llm.packing import pack_documents
@@ -87,3 +88,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability, learnt from four fifths of the documents."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return score_texts(_read(spark, folder, "documents"), held_out)
+
+
+def line_repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's lines, those removed as repeats of earlier ones, and what is left."""
+    cleaned = remove_repeated_lines(_read(spark, folder, "documents"))
+    return cleaned.select(
+        "doc_id", "n_lines", "n_removed", F.octet_length("text").cast("long").alias("kept_bytes"), F.sha2("text", 256).alias("kept_sha256")
+    )

@@ -9,7 +9,7 @@ linked sets together, never the pairs themselves.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +65,26 @@ def lowest_linked(links: np.ndarray) -> np.ndarray:
         label = new
 
 
+def deal_pairs(rows: DataFrame, key: str, bundle_rows: int) -> DataFrame:
+    """Deal ``rows`` so that each two with the same ``key`` meet in one ``_bundle``.
+
+    The rows of a frequent key are cut into chunks, and each pair of chunks ``_a, _b``
+    meets apart; ``_chunk`` is a row's own.  Small keys share a bundle of about
+    ``bundle_rows`` rows.  Rows that are alone with their key are left out.
+    """
+    sizes = materialize(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_sets")).where("_sets > 1"))
+    bundles = 1 + (sizes.agg(F.sum("_sets")).first()[0] or 0) // bundle_rows
+    own, other, chunks = F.col("_chunk"), F.col("_other"), F.ceil(F.col("_sets") / CHUNK_SETS)
+    return (
+        join_small(rows, sizes, key)
+        .withColumn("_chunk", F.pmod(F.xxhash64("set_id"), chunks))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
+        .withColumns({"_a": F.least(own, other), "_b": F.greatest(own, other), "_cluster": F.col(key)})
+        .withColumn("_bundle", F.pmod(F.xxhash64("_cluster", "_a", "_b"), F.lit(bundles)))
+        .drop("_sets", "_other")
+    )
+
+
 def _compare(threshold: float, prune: Pruner | None):
     schema = pa.schema([("set_id", pa.int64()), ("joined", pa.int64()), ("links", pa.int64()), ("first", pa.int64())])
 
@@ -107,18 +127,7 @@ def linked_sets(sets: DataFrame, threshold: float, prune: Pruner | None = None)
     the copies of its partners, take the least ``first``, their places, and follow
     all rows' ``joined``, which connects exactly the sets that links connect.
     """
-    chunks = F.ceil(F.col("_sets") / CHUNK_SETS)
-    sizes = materialize(sets.groupBy("cluster").agg(F.count(F.lit(1)).alias("_sets")))
-    bundles = 1 + (sizes.agg(F.sum("_sets")).first()[0] or 0) // BUNDLE_SETS
-    own, other = F.col("_chunk"), F.col("_other")
-    dealt = (
-        join_small(sets, sizes, "cluster")
-        .withColumn("_chunk", F.pmod(F.xxhash64("set_id"), chunks))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
-        .withColumns({"_a": F.least(own, other), "_b": F.greatest(own, other), "_cluster": F.col("cluster")})
-        .withColumn("_bundle", F.pmod(F.xxhash64("_cluster", "_a", "_b"), F.lit(bundles)))
-        .select("_bundle", "_cluster", "_a", "_b", "_chunk", "set_id", "copies", "place", "elements")
-    )
+    dealt = deal_pairs(sets, "cluster", BUNDLE_SETS)
     return dealt.groupBy("_bundle").applyInArrow(
         _compare(threshold, prune), "set_id long, joined long, links long, first long"
     )
@@ -127,9 +136,3 @@ def linked_sets(sets: DataFrame, threshold: float, prune: Pruner | None = None)
 def sorted_elements(values: np.ndarray) -> bytes:
     """Distinct 64-bit values in the form that ``linked_sets`` reads."""
     return np.unique(values).tobytes()
-
-
-def batches_of(columns: Iterator[list], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Arrow batches from lists of column values."""
-    for column in columns:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(column, schema)], schema=schema)
