@@ -23,7 +23,7 @@ from ledgerlink.sources.store import materialize
 
 # Words are counted by hash in so many slots.  Any order of words gives the same result, so
 # words that share a slot only make prefixes a little less selective.
-SLOTS = 1 << 22
+SLOTS = 1 << 24
 ENTRIES_AT_ONCE = 50_000
 
 
@@ -43,18 +43,20 @@ def _slices(batch: pa.RecordBatch, rows: int = 1_000) -> Iterator[tuple[np.ndarr
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(SLOTS, np.int64)
+    total = np.zeros(SLOTS, np.int32)
     for batch in batches:
         for _, texts in _slices(batch):
             np.add.at(total, (line_words([t.lower() for t in texts])[0] % np.uint64(SLOTS)).astype(np.int64), 1)
     seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["slot", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen].astype(np.int64))], ["slot", "n"])
 
 
 def distinct_ranked(words: np.ndarray, counts: np.ndarray, commonness: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each line's distinct words, rarest first: the line, the word and its position."""
     line = np.repeat(np.arange(len(counts)), counts)
-    order = np.lexsort((words, commonness[(words % np.uint64(SLOTS)).astype(np.int64)], line))
+    common = commonness[(words % np.uint64(SLOTS)).astype(np.int64)].astype(np.uint64)
+    # One number sorts by line, commonness and word, as far as 34 bits tell words apart.
+    order = np.argsort(line.astype(np.uint64) << np.uint64(42) | common << np.uint64(34) | words >> np.uint64(30))
     line, words = line[order], words[order]
     new = np.ones(len(line), bool)
     new[1:] = (line[1:] != line[:-1]) | (words[1:] != words[:-1])
@@ -162,11 +164,12 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str =
     """
     spark = docs.sparkSession
     named = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    counts = named.mapInArrow(_count_words, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(SLOTS, np.int64)
+    counts = named.mapInArrow(_count_words, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1")
+    counts = counts.select(F.col("slot").cast("int"), F.least("n", F.lit(2**31 - 1)).cast("int").alias("n")).toArrow()
+    total = np.ones(SLOTS, np.float32)
     total[counts["slot"].to_numpy()] = counts["n"].to_numpy()
-    # One byte per slot: 0 and 1 as they are, above that by the logarithm.
-    commonness = spark.sparkContext.broadcast(np.where(total < 2, total, 1 + 4 * np.log2(total + 1)).astype(np.uint8))
+    # One byte per slot: 1 for words that no other line can share, above that by the logarithm.
+    commonness = spark.sparkContext.broadcast((1 + 4 * np.log2(total)).astype(np.uint8))
 
     id_type = named.schema["id"].dataType.simpleString()
     lines = materialize(named.mapInArrow(

@@ -27,7 +27,7 @@ from ledgerlink.sources.store import materialize
 OPEN_WINDOWS = 256
 # Tokens of open windows that one merging task lays end to end.
 MERGE_TOKENS = 2_000_000
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_300_000
 
 
 # A full stop or comma that ends a word after a letter: it is a token of its own, and
@@ -48,8 +48,8 @@ class WordTokenizer:
         self.ids: dict[bytes, bytes] = {}
 
     def _tokenize(self, words: list[bytes]) -> None:
-        for i in range(0, len(words), 5_000):
-            part = words[i : i + 5_000]
+        for i in range(0, len(words), 250):
+            part = words[i : i + 250]
             found = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, "<u4").tobytes()
             ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part)), side="right") * 4
@@ -64,9 +64,7 @@ class WordTokenizer:
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text, four bytes each."""
         split = [_LAST_MARK.sub(rb" \1", t.lower()).split() for t in texts]
-        new = {w for words in split for w in words if w not in self.ids}
-        if new:
-            self.learn(new if len(self.ids) <= CACHED_WORDS else {w for words in split for w in words})
+        self.learn(set().union(*split))
         return (b"".join(map(self.ids.__getitem__, words)) for words in split)
 
 
