@@ -29,16 +29,12 @@ from ledgerlink.functions.text import norm
 from ledgerlink.operators.addresses import has_shipping_expr
 from ledgerlink.operators.references import extract_reference, pick_winner
 from ledgerlink.profiles import CONTACT
-from ledgerlink.sources.store import work_root
+from ledgerlink.sources.store import materialize
 from ledgerlink.sources.tables import ACCOUNT_FIELDS
 
 ADDRESS_VALUE_COLUMNS = ("name", "street", "zip", "city", "countrycode")
 
 
-class AmbiguousContactError(RuntimeError):
-    """A referenced customer number belongs to several debtor contacts."""
-
-
 def winners(accounts: DataFrame) -> DataFrame:
     """Winning account per customer number, with the fields the sync writes."""
     carry = [f for f in ACCOUNT_FIELDS if f.startswith(("billing_", "shipping_"))]
@@ -51,20 +47,29 @@ def debtors(contacts: DataFrame) -> DataFrame:
     return contacts.where(norm(F.col("dtype")) == "debitor").withColumn("key", norm(F.col("customernumber")))
 
 
+def _matched_debtors(accounts: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Each winner with every debtor contact of its number, and how many there are."""
+    deb = debtors(contacts).select(
+        F.col("id").alias("contact_id"), "key", F.col("fk_address"), F.col("fk_alternatecontact")
+    )
+    per_key = deb.groupBy(F.col("key").alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    win = winners(accounts)
+    win = win.join(per_key, win["ref_key"] == F.col("_k")).drop("_k")
+    return win.join(deb, win["ref_key"] == deb["key"]).drop("key")
+
+
 def lookup_contacts(accounts: DataFrame, contacts: DataFrame) -> DataFrame:
     """``contact_id, account_id, ref`` plus the winner's fields, per matched debtor.
 
-    Raises before any output when a winning number matches several debtors.
+    A number that several debtor contacts carry gives no row: none of them is
+    chosen, and ``ambiguous_contacts`` reports it.
     """
-    win = winners(accounts)
-    deb = debtors(contacts).select(
-        F.col("id").alias("contact_id"), "key", F.col("fk_address"), F.col("fk_alternatecontact")
-    )
-    matched = win.join(deb, win["ref_key"] == deb["key"], "inner")
-    per_key = matched.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
-    if not per_key.where(F.col("_n") > 1).isEmpty():
-        raise AmbiguousContactError("a referenced customer number belongs to several debtor contacts")
-    return matched.drop("key")
+    return _matched_debtors(accounts, contacts).where("_n = 1").drop("_n")
+
+
+def ambiguous_contacts(accounts: DataFrame, contacts: DataFrame) -> DataFrame:
+    """``ref, account_id, contact_id``: each debtor contact of a number that several carry."""
+    return _matched_debtors(accounts, contacts).where("_n > 1").select("ref", "account_id", "contact_id")
 
 
 def contact_links(contacts: DataFrame) -> DataFrame:
@@ -162,7 +167,7 @@ def _address_values(kind: str) -> list[Column]:
 def address_writes(
     lookup: DataFrame, contacts: DataFrame, new_contacts: DataFrame, allocated: DataFrame
 ) -> DataFrame:
-    """``address_id, main, prio, name, street, zip, city, countrycode`` per write.
+    """``address_id, creates, main, prio, name, street, zip, city, countrycode`` per write.
 
     Billing values go to the debtor's address, shipping values to its
     existing or new shipping contact's address; a contact without an
@@ -190,17 +195,20 @@ def address_writes(
     writes = billing.unionByName(existing).unionByName(created)
     with_alloc = writes.join(alloc, F.col("_target") == F.col("_owner"), "left")
     return with_alloc.select(
-        F.coalesce(F.col("_fk"), F.col("_alloc")).alias("address_id"), "main", "prio", *ADDRESS_VALUE_COLUMNS
+        F.coalesce(F.col("_fk"), F.col("_alloc")).alias("address_id"), F.col("_fk").isNull().alias("creates"),
+        "main", "prio", *ADDRESS_VALUE_COLUMNS,
     )
 
 
 def upsert_address(addresses: DataFrame, writes: DataFrame, allocated: DataFrame) -> DataFrame:
     """The whole new addresses table: written rows updated, allocated ids added.
 
-    A write to an address id that is neither in the table nor allocated is
-    lost.  New rows get the current time as ``dateadded``.
+    A write through a contact's own link to an address that isn't in the table
+    is lost, also if that id is now given to a new address.  New rows get the
+    current time as ``dateadded``.
     """
-    first = _first_write(writes, "address_id", list(ADDRESS_VALUE_COLUMNS))
+    first = _first_write(writes.where("not creates"), "address_id", list(ADDRESS_VALUE_COLUMNS))
+    new = _first_write(writes.where("creates"), "address_id", list(ADDRESS_VALUE_COLUMNS))
     upd = first.select(F.col("address_id").alias("_a"), *[F.col(c).alias(f"_new_{c}") for c in ADDRESS_VALUE_COLUMNS])
     joined = addresses.join(upd, F.col("id") == F.col("_a"), "left")
     updated = joined.select(
@@ -211,7 +219,7 @@ def upsert_address(addresses: DataFrame, writes: DataFrame, allocated: DataFrame
         ]
     )
     new_ids = allocated.select(F.col("address_id").alias("_a"))
-    created = first.join(new_ids, F.col("address_id") == F.col("_a"), "left_semi")
+    created = new.join(new_ids, F.col("address_id") == F.col("_a"), "left_semi")
     types = dict(addresses.dtypes)
     new_rows = created.select(
         *[
@@ -352,9 +360,9 @@ class ContactSync:
     def __init__(self, accounts: DataFrame, contacts: DataFrame, addresses: DataFrame):
         self.contacts = contacts
         self.addresses = addresses
-        self.lookup = lookup_contacts(accounts, contacts)
-        self.new_contacts = ensure_shipping_contact(self.lookup, contacts)
-        self.allocated = allocate_address_ids(self.lookup, contacts, addresses, self.new_contacts)
+        self.lookup = materialize(lookup_contacts(accounts, contacts))
+        self.new_contacts = materialize(ensure_shipping_contact(self.lookup, contacts))
+        self.allocated = materialize(allocate_address_ids(self.lookup, contacts, addresses, self.new_contacts))
 
     def companies(self) -> DataFrame:
         return set_company(self.lookup, self.contacts)
@@ -370,12 +378,6 @@ class ContactSync:
 # Shipping-contact chains
 
 
-def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder to cut its lineage."""
-    work_root(spark)
-    return df.checkpoint(eager=True)
-
-
 def _jump_to_terminal(spark: SparkSession, state: DataFrame) -> DataFrame:
     """Pointer doubling until every node whose walk ends has reached its end.
 
@@ -397,7 +399,7 @@ def _jump_to_terminal(spark: SparkSession, state: DataFrame) -> DataFrame:
             F.when(active, F.col("_bdone")).otherwise(F.col("done")).alias("done"),
             F.when(active, F.col("_bstatus")).otherwise(F.col("status")).alias("status"),
         )
-        nxt = _checkpointed(spark, nxt)
+        nxt = materialize(nxt)
         before = state.where("done").count()
         after = nxt.where("done").count()
         state = nxt
@@ -424,7 +426,7 @@ def shipping_chains(spark: SparkSession, contacts: DataFrame) -> DataFrame:
         terminal.alias("done"),
         F.when(F.col("nxt").isNull(), "ends").when(F.col("_id").isNull(), "dangling").alias("status"),
     )
-    state = _jump_to_terminal(spark, _checkpointed(spark, state))
+    state = _jump_to_terminal(spark, materialize(state))
     finished = state.where("done").select(
         F.col("u").alias("contact_id"), F.col("d").alias("hops"), F.col("ptr").alias("end_contact_id"), "status"
     )
@@ -443,17 +445,17 @@ def shipping_chains(spark: SparkSession, contacts: DataFrame) -> DataFrame:
 def _cycle_walks(spark: SparkSession, nodes: DataFrame) -> DataFrame:
     """Walk results for nodes whose walk runs into a cycle (``u, nxt`` given)."""
     # 1. The cycle nodes are the image of f^(2^k) once that image stops shrinking.
-    jump = _checkpointed(spark, nodes.select("u", F.col("nxt").alias("j")))
+    jump = materialize(nodes.select("u", F.col("nxt").alias("j")))
     size = jump.select("j").distinct().count()
     while True:
         twice = jump.join(jump.select(F.col("u").alias("_v"), F.col("j").alias("_jj")), F.col("j") == F.col("_v"))
-        jump = _checkpointed(spark, twice.select("u", F.col("_jj").alias("j")))
+        jump = materialize(twice.select("u", F.col("_jj").alias("j")))
         new_size = jump.select("j").distinct().count()
         if new_size == size:
             break
         size = new_size
     on_cycle = jump.select(F.col("j").alias("u")).distinct()
-    cyc_nodes = _checkpointed(spark, nodes.join(on_cycle, "u", "left_semi"))
+    cyc_nodes = materialize(nodes.join(on_cycle, "u", "left_semi"))
 
     # 2. Cycle id (smallest member) by doubling a window minimum, then length and predecessor.
     state = cyc_nodes.select("u", F.col("nxt").alias("j"), F.least("u", "nxt").alias("mn"))
@@ -462,7 +464,7 @@ def _cycle_walks(spark: SparkSession, nodes: DataFrame) -> DataFrame:
         nxt = state.join(other, F.col("j") == F.col("_v")).select(
             "u", F.col("_jj").alias("j"), F.least("mn", "_mn").alias("mn")
         )
-        nxt = _checkpointed(spark, nxt)
+        nxt = materialize(nxt)
         changed = nxt.join(state.select(F.col("u").alias("_u"), F.col("mn").alias("_old")), F.col("u") == F.col("_u")).where(
             F.col("mn") != F.col("_old")
         )
@@ -471,9 +473,7 @@ def _cycle_walks(spark: SparkSession, nodes: DataFrame) -> DataFrame:
             break
     lengths = state.groupBy(F.col("mn").alias("cycle")).agg(F.count(F.lit(1)).alias("length"))
     pred = cyc_nodes.select(F.col("nxt").alias("_succ"), F.col("u").alias("pred"))
-    cycle_info = _checkpointed(
-        spark,
-        state.select("u", F.col("mn").alias("cycle"))
+    cycle_info = materialize(state.select("u", F.col("mn").alias("cycle"))
         .join(lengths, "cycle")
         .join(pred, F.col("u") == F.col("_succ"))
         .select("u", "length", "pred"),
@@ -496,7 +496,7 @@ def _cycle_walks(spark: SparkSession, nodes: DataFrame) -> DataFrame:
         F.col("u"), F.col("u").alias("ptr"), F.lit(0).cast("bigint").alias("d"),
         F.lit(True).alias("done"), F.lit("cycle").alias("status"),
     )
-    reached = _jump_to_terminal(spark, _checkpointed(spark, tail_state.unionByName(cycle_self)))
+    reached = _jump_to_terminal(spark, materialize(tail_state.unionByName(cycle_self)))
     tail_rows = reached.join(tails.select(F.col("u").alias("_t")), F.col("u") == F.col("_t"), "left_semi").join(
         cycle_info.select(F.col("u").alias("_e"), "length", "pred"), F.col("ptr") == F.col("_e")
     ).select(

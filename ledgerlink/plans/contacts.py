@@ -9,10 +9,8 @@ folder; the inputs are never overwritten.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from ledgerlink.operators import audit
 from ledgerlink.operators import contacts as con
@@ -22,24 +20,6 @@ from ledgerlink.sources.store import materialize, new_run_dir, publish_version,
 from ledgerlink.sources.tables import read_named
 
 
-LOOKUP_SCHEMA = "contact_id bigint, account_id string, ref string"
-NEW_CONTACT_SCHEMA = "new_contact_id bigint, main_contact_id bigint, company string"
-ALLOCATED_SCHEMA = "owner_contact_id bigint, address_id bigint"
-
-
-def _or_nothing(spark: SparkSession, build: Callable[[], DataFrame], schema: str | StructType) -> DataFrame:
-    """Run a contact-sync step; when the sync must stop, return no rows.
-
-    A customer number that several debtor contacts carry makes the sync
-    fail before it writes anything (``AmbiguousContactError``); the query
-    then returns an empty table rather than a guess at the right contact.
-    """
-    try:
-        return build()
-    except con.AmbiguousContactError:
-        return spark.createDataFrame([], schema)
-
-
 def _sync(spark: SparkSession, folder: str) -> con.ContactSync:
     return con.ContactSync(
         read_named(spark, folder, "crm_accounts"),
@@ -49,15 +29,9 @@ def _sync(spark: SparkSession, folder: str) -> con.ContactSync:
 
 
 def lookup_contacts(spark: SparkSession, folder: str) -> DataFrame:
-    """The debtor contact of each winning customer number."""
-
-    def build() -> DataFrame:
-        accounts = read_named(spark, folder, "crm_accounts")
-        return con.lookup_contacts(accounts, read_named(spark, folder, "contacts")).select(
-            "contact_id", "account_id", "ref"
-        )
-
-    return _or_nothing(spark, build, LOOKUP_SCHEMA)
+    """The debtor contact of each winning customer number that one debtor carries."""
+    accounts = read_named(spark, folder, "crm_accounts")
+    return con.lookup_contacts(accounts, read_named(spark, folder, "contacts")).select("contact_id", "account_id", "ref")
 
 
 def contact_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,18 +41,17 @@ def contact_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def ensure_shipping_contact(spark: SparkSession, folder: str) -> DataFrame:
     """Shipping contacts to create for matched debtors."""
-    return _or_nothing(spark, lambda: _sync(spark, folder).new_contacts, NEW_CONTACT_SCHEMA)
+    return _sync(spark, folder).new_contacts
 
 
 def allocate_address_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Fresh address ids for written contacts without an address."""
-    return _or_nothing(spark, lambda: _sync(spark, folder).allocated, ALLOCATED_SCHEMA)
+    return _sync(spark, folder).allocated
 
 
 def set_company(spark: SparkSession, folder: str) -> DataFrame:
     """All contacts with the companies of matched debtors set."""
-    schema = read_named(spark, folder, "contacts").schema
-    return _or_nothing(spark, lambda: _sync(spark, folder).companies(), schema)
+    return _sync(spark, folder).companies()
 
 
 def contact_shipping_chains(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,11 +65,13 @@ def run_contact_sync(
     """Deliver the contact audit, then publish new contacts and addresses as one version.
 
     Returns the version directory.  The audit is written to
-    ``<root>/audit/<run>`` before anything else.
+    ``<root>/audit/<run>`` before anything else, and the numbers that several
+    debtor contacts carry, which the sync leaves out, to ``<root>/ambiguous/<run>``.
     """
     facts = materialize(link_facts(accounts, CONTACT))
     report = audit.audit_report(facts, audit.debtor_keys(contacts), CONTACT)
     write_table(report, f"{root}/audit/{time.time_ns()}")
+    write_table(con.ambiguous_contacts(accounts, contacts), f"{root}/ambiguous/{time.time_ns()}")
     sync = con.ContactSync(accounts, contacts, addresses)
     tables = {"contacts": sync.new_contacts_table(), "addresses": sync.new_addresses_table()}
     return publish_version(spark, root, time.time_ns() // 1000, tables)
@@ -125,11 +100,9 @@ def contact_sync_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_sync_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the contact sync; return the published contacts table."""
-    schema = read_named(spark, folder, "contacts").schema
-    return _or_nothing(spark, lambda: read_latest(spark, _run(spark, folder), "contacts"), schema)
+    return read_latest(spark, _run(spark, folder), "contacts")
 
 
 def upsert_address(spark: SparkSession, folder: str) -> DataFrame:
     """Run the contact sync; return the published addresses table."""
-    schema = read_named(spark, folder, "addresses").schema
-    return _or_nothing(spark, lambda: read_latest(spark, _run(spark, folder), "addresses"), schema)
+    return read_latest(spark, _run(spark, folder), "addresses")

@@ -1,4 +1,4 @@
--- Debtor contact of each winning customer number; nothing at all when a winning number has several debtors.
+-- Debtor contact of each winning customer number that exactly one debtor carries.
 WITH refs AS (
   SELECT id AS account_id, trim(substr(description, strpos(lower(description), 'kundennummer:') + 13, 7), ' ') AS ref
   FROM crm_accounts WHERE strpos(lower(description), 'kundennummer:') > 0
@@ -12,4 +12,4 @@ WITH refs AS (
     ON lower(rtrim(c.dtype, ' ')) = 'debitor' AND lower(rtrim(c.customernumber, ' ')) = lower(rtrim(w.ref, ' '))
 )
 SELECT contact_id, account_id, ref FROM m
-WHERE NOT EXISTS (SELECT 1 FROM m WHERE n > 1)
+WHERE n = 1

@@ -137,11 +137,23 @@ def test_change_preview_lists_ambiguous_numbers(spark, tables):
     assert got["000001"]["status"] == "ready"
 
 
-def test_ambiguous_number_stops_the_sync(spark, tables):
+def test_ambiguous_number_is_left_out_and_reported(spark, tables):
     accounts, contacts, addresses = tables
-    twin = spark.createDataFrame([contact(2, "Debitor", "000001 ")], CONTACT_COLS)
-    with pytest.raises(con.AmbiguousContactError):
-        con.ContactSync(accounts, contacts.unionByName(twin), addresses)
+    twin = contacts.unionByName(spark.createDataFrame([contact(2, "Debitor", "000001 ")], CONTACT_COLS))
+    sync = con.ContactSync(accounts, twin, addresses)
+    assert {r["contact_id"] for r in sync.lookup.collect()} == {3, 4}
+    assert sync.new_contacts_table().where("id in (1, 2) and company = 'old'").count() == 2
+    reported = sorted(tuple(r) for r in con.ambiguous_contacts(accounts, twin).collect())
+    assert reported == [("000001", "a1", 1), ("000001", "a1", 2)]
+
+
+def test_a_write_to_a_missing_address_is_lost_though_its_id_is_new(spark, tables):
+    accounts, contacts, addresses = tables
+    # Contact 1 links to address 12, which doesn't exist and is then given to contact 3.
+    moved = contacts.where("id <> 1").unionByName(spark.createDataFrame([contact(1, "Debitor", "000001", fk_address=12)], CONTACT_COLS))
+    sync = con.ContactSync(accounts, moved, addresses)
+    assert (3, 12) in {tuple(r) for r in sync.allocated.collect()}
+    assert [r["name"] for r in sync.new_addresses_table().where("id = 12").collect()] == ["Gamma"]
 
 
 def walk(links: dict[int, int | None], start: int) -> tuple[int, int, str]:
