@@ -14,6 +14,7 @@ from ledgerlink.llm.near import near_duplicates
 from ledgerlink.llm.packing import pack_documents
 from ledgerlink.llm.ppm import score_texts
 from ledgerlink.llm.quality import judge_quality
+from ledgerlink.llm.repeats import remove_repeats
 from ledgerlink.llm.text import ascii_lower
 from ledgerlink.llm.toxicity import category_probabilities, fit_chain
 from ledgerlink.llm.urls import url_verdicts
@@ -96,3 +97,9 @@ def line_repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_lines", "n_removed", F.octet_length("text").cast("long").alias("kept_bytes"), F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the strings of 100 bytes that occur earlier."""
+    cut = remove_repeats(_read(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
