@@ -27,7 +27,7 @@ from ledgerlink.sources.store import materialize
 OPEN_WINDOWS = 256
 # Tokens of open windows that one merging task lays end to end.
 MERGE_TOKENS = 2_000_000
-CACHED_WORDS = 1_300_000
+CACHED_WORDS = 1_000_000
 
 
 # A full stop or comma that ends a word after a letter: it is a token of its own, and
@@ -120,7 +120,7 @@ class _Rows:
             self.size += len(ids)
             offset += length
 
-    def batch(self, least: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    def batch(self, least: int = 2_000_000) -> Iterator[pa.RecordBatch]:
         if self.rows and self.size >= least:
             columns = [pa.array(c, f.type) for c, f in zip(zip(*self.rows), self.schema)]
             yield pa.RecordBatch.from_arrays(columns, schema=self.schema)
@@ -152,7 +152,7 @@ def _pack_partition(path: str, capacity: int, open_windows: int, end_id: int):
         windows, numbers, out = OpenWindows(capacity, open_windows), _sequence_numbers(0), None
         for batch in batches:
             out = out or _Rows(_schema(batch.column(0).type))
-            slices = (batch.slice(i, 500) for i in range(0, batch.num_rows, 500))
+            slices = (batch.slice(i, 250) for i in range(0, batch.num_rows, 250))
             for doc, ids in (x for s in slices for x in zip(s.column(0).to_pylist(), tokenizer.encode(utf8(s.column(1))))):
                 ids += end
                 tokens, whole = len(ids) // 4, len(ids) // width * width
