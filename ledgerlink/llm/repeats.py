@@ -172,17 +172,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     with a smaller id, or earlier in the same text.  Strings never cross texts and are
     judged on the input.  ``kept`` is what is left, as bytes, and ``n_spans`` the number
     of runs removed.  Ids are whole numbers; a null text is empty, rows with a null id
-    keep their texts, and rows that repeat an id are cut alike.
+    keep their texts, and rows that repeat an id must have one text and
+    are cut alike.
     """
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     found = materialize(
-        named.where("id is not null").dropDuplicates(["id"]).select("id", F.explode(F.arrow_udf(_anchor_column, "array<struct<place: long, anchor: long>>")("text")).alias("a"))
+        named.where("id is not null").select("id", F.explode(F.arrow_udf(_anchor_column, "array<struct<place: long, anchor: long>>")("text")).alias("a"))
         .select("id", "a.place", "a.anchor")
     )
     shared = materialize(found.groupBy("anchor").count().where("count > 1").select("anchor"))
-    hits = materialize(join_small(found, shared, "anchor").groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("place", "anchor")).alias("_hits")))
+    hits = materialize(join_small(found, shared, "anchor").groupBy(F.col("id").alias("_id")).agg(F.collect_set(F.struct("place", "anchor")).alias("_hits")))
     cut = F.arrow_udf(_snippet_column, "array<struct<anchor: long, start: long, content: binary>>")
-    near = join_small(named.dropDuplicates(["id"]), hits, F.col("id") == F.col("_id")).select("id", F.explode(cut("text", "_hits")).alias("s"))
+    near = join_small(named, hits, F.col("id") == F.col("_id")).select("id", F.explode(cut("text", "_hits")).alias("s"))
     snippets = materialize(near.select(F.col("id").alias("doc"), "s.anchor", "s.start", "s.content"))
 
     # Equal snippets: all windows of the later ones start earlier in the first.

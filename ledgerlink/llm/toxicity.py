@@ -74,7 +74,7 @@ class ToxicityChain:
 
     def presence(self, texts: list[bytes]) -> np.ndarray:
         """One row per text, one column per word of the vocabulary."""
-        found, known = np.zeros((len(texts), len(self.vocabulary)), np.float32), self.vocabulary.keys()
+        found, known = np.zeros((len(texts), len(self.vocabulary)), np.uint8), self.vocabulary.keys()
         for row, text in zip(found, texts):
             row[[self.vocabulary[w] for w in vocabulary_words(text) & known]] = 1
         return found
@@ -100,7 +100,7 @@ def fit_chain(
     id_col: str = "doc_id",
     text_col: str = "text",
     sample_rows: int = 20_000,
-    vocabulary_size: int = 1_000,
+    vocabulary_size: int = 500,
     words_per_model: int = 100,
 ) -> ToxicityChain:
     """Fit the chain on at most ``sample_rows`` labelled documents.
@@ -110,7 +110,6 @@ def fit_chain(
     with the smallest hashes.  A chain fitted without any labelled document
     gives every text the probability 0.
     """
-    spark = docs.sparkSession
     complete = labels.dropna(subset=[id_col, *categories]).dropDuplicates([id_col])
     sample = complete.orderBy(F.xxhash64(id_col), id_col).limit(sample_rows).select(
         F.col(id_col).alias("_id"), *(F.col(c).cast("int").alias(f"_y{i}") for i, c in enumerate(categories))
@@ -139,15 +138,13 @@ def fit_chain(
         .where("n >= 3").orderBy(F.desc("gain"), "word").limit(vocabulary_size)
     )
     chain = ToxicityChain(list(categories), {bytes(r.word): i for i, r in enumerate(chosen.collect())}, [])
-    known = spark.createDataFrame([(list(chain.vocabulary),)], "known array<binary>").first()["known"]
-    rows = labelled.select(
-        "_id", *ys, F.array_intersect("_words", F.array(*(F.lit(bytes(w)) for w in known)) if known else "_words").alias("w")
-    ).orderBy("_id").collect()
+    known = F.array(*(F.lit(w) for w in chain.vocabulary)).cast("array<binary>")
+    rows = labelled.select("_id", *ys, F.array_intersect("_words", known).alias("w")).orderBy("_id").collect()
     labelled.unpersist()
 
-    present = np.zeros((len(rows), len(chain.vocabulary)), np.float32)
+    present = np.zeros((len(rows), len(chain.vocabulary)), np.uint8)
     for row, r in zip(present, rows):
-        row[[chain.vocabulary[bytes(w)] for w in r["w"] if bytes(w) in chain.vocabulary]] = 1
+        row[[chain.vocabulary[bytes(w)] for w in r["w"]]] = 1
     fold, earlier = np.arange(len(rows)) % FOLDS, np.zeros((len(rows), 0))
     for y in (np.array([r[c] for r in rows], float) for c in ys):
         chain.models.append(fit_linear(present, earlier, y, words_per_model))
