@@ -26,7 +26,9 @@ def test_held_out_documents(spark):
 
 def test_odd_rows(spark):
     """Texts and labels made up for the test."""
-    rows = [(i, "you idiot " * (i % 2) + f"fine day number {i % 7}", "x") for i in range(60)]
+    # Twelve words of their own keep the texts from being near copies, which count once.
+    own = [" ".join(chr(97 + i % 26) + chr(97 + i // 26) + chr(97 + k) for k in range(12)) for i in range(60)]
+    rows = [(i, "you " + "idiot " * (i % 2) + f"fine day {own[i]}", "x") for i in range(60)]
     docs = spark.createDataFrame([*rows, (60, None, None), (61, "", None), (62, "a fine IDIOT!! " + "day " * 50_000, None)], "doc_id long, text string, toxic string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(60)] + [(3, 1), (60, None), (None, 1)], "doc_id long, toxic int")
     chain = fit_chain(docs, labels)
