@@ -72,3 +72,9 @@ def term_form(term: Column | str) -> Column:
     """
     lowered = F.lower(F.coalesce(_col(term), F.lit("")))
     return F.trim(F.regexp_replace(lowered, " +", " "))
+
+
+def utc_month(time: Column) -> Column:
+    """The instant at which the UTC month of ``time`` starts, whatever the session's time zone."""
+    zone = F.current_timezone()
+    return F.convert_timezone(F.lit("UTC"), zone, F.date_trunc("month", F.convert_timezone(zone, F.lit("UTC"), time.cast("timestamp_ntz")))).cast("timestamp")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlink.functions.ranking import ordered_collect
-from ledgerlink.functions.text import term_form, term_key
+from ledgerlink.functions.text import term_form, term_key, utc_month
 from ledgerlink.operators.search import CatalogIndex, hit_counts, ranked_hits
 from ledgerlink.sources.catalog_file import CatalogHeaderError
 from ledgerlink.sources.store import materialize
@@ -291,7 +291,7 @@ def monthly_distinct_terms(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
     HyperLogLog++ sketches merge across partitions, so the cost stays one
     pass with a fixed-size state per month.
     """
-    month = F.date_trunc("month", F.col("requested_at")).alias("month_start")
+    month = utc_month(F.col("requested_at")).alias("month_start")
     return requests.groupBy(month).agg(
         F.count(F.lit(1)).alias("requests"),
         F.approx_count_distinct(term_form(F.col("search_term")), rsd).cast("double").alias("distinct_terms"),

@@ -15,6 +15,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlink.functions.text import utc_month
+
 POSTING_FIELDS = ("post_txn", "post_lot", "post_acc")
 STATES = ("open", "posted", "partial")
 AGE_BUCKETS = ((30, "0-30"), (90, "31-90"), (365, "91-365"))
@@ -111,7 +113,7 @@ def open_invoice_aging(invoices: DataFrame, as_of: datetime = DEFAULT_AS_OF) ->
 
 def monthly_distinct_owners(invoices: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Invoices per month of ``date_opened`` and an estimate of distinct owners."""
-    month = F.date_trunc("month", F.col("date_opened")).alias("month_start")
+    month = utc_month(F.col("date_opened")).alias("month_start")
     return invoices.groupBy(month).agg(
         F.count(F.lit(1)).alias("invoices"),
         F.approx_count_distinct("owner_guid", rsd).cast("double").alias("owners"),

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerlink.operators import catalog as cat
 from ledgerlink.operators import search
-from ledgerlink.sources.store import new_run_dir, write_table
+from ledgerlink.sources.catalog_file import scan_catalog
+from ledgerlink.sources.store import materialize, new_run_dir, write_table
 from ledgerlink.sources.tables import read_named
 
 DEFAULT_TERM = "nuts m4"
@@ -143,3 +144,13 @@ def invoice_line_batch(spark: SparkSession, folder: str) -> DataFrame:
     requests = read_named(spark, folder, "article_requests")
     paths = run_invoice_line_job(spark, requests, lines, new_run_dir(spark, "invoice_line_batch"))
     return spark.read.parquet(paths["requests_out"])
+
+
+def invoice_lines_from_file(spark: SparkSession, path: str, requests: DataFrame) -> DataFrame:
+    """Statuses, invoice lines and previews per request, against the article file at ``path``.
+
+    Fails before any output when the file is missing or has no header line.
+    """
+    lines = materialize(scan_catalog(spark, path).where("line_no > 1"))
+    paths = run_invoice_line_job(spark, requests, lines, new_run_dir(spark, "invoice_lines_from_file"))
+    return spark.read.parquet(paths["requests_out"])

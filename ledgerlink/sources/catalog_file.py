@@ -21,10 +21,10 @@ class CatalogHeaderError(ValueError):
 def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, line)`` of the text file(s) at ``path``, numbered from 1.
 
-    A missing path fails the read.  Several files are numbered one after
+    Only a line feed ends a line.  A missing path fails the read.  Several files are numbered one after
     the other in path order.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, lineSep="\n").select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_start"),

@@ -132,7 +132,13 @@ def run_edit_dedup(feed: DataFrame, out_dir: str) -> None:
 
 
 def _commit_batch(spark: SparkSession, root: str, batch_id: int, df: DataFrame) -> None:
-    """Write one batch's rows to a fresh folder, then record it in the commit log."""
+    """Write one batch's rows to a fresh folder, then record it in the commit log.
+
+    A batch that a restarted stream replays was recorded before the stop; its
+    rows stay as they were emitted.
+    """
+    if path_exists(spark, f"{root}/_commits") and not spark.read.parquet(f"{root}/_commits").where(F.col("batch_id") == batch_id).isEmpty():
+        return
     batch_dir = write_table(df, f"{root}/batches/{batch_id:012d}-{uuid.uuid4().hex}")
     entry = spark.createDataFrame([(batch_id, batch_dir)], "batch_id bigint, batch_dir string")
     entry.coalesce(1).write.mode("append").parquet(f"{root}/_commits")

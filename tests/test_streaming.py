@@ -68,3 +68,10 @@ def test_invoice_line_stream_equals_batch(spark, sf0001, scratch):
     selected = cat.select_article(cat.SearchResult(requests, lines), keep=("invoice_guid", "dry_run"))
     assert rows(got) == rows(cat.invoice_line_batch(selected))
     assert len(os.listdir(f"{root}/batches")) == 3
+
+
+def test_a_replayed_batch_keeps_its_rows(spark, scratch):
+    first, again = (spark.createDataFrame([(1, t)], "request_id long, price string") for t in ("old", "new"))
+    jobs._commit_batch(spark, scratch, 0, first)
+    jobs._commit_batch(spark, scratch, 0, again)
+    assert rows(jobs.read_committed(spark, scratch, first.schema)) == [(1, "old")]
