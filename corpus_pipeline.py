@@ -44,7 +44,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The pieces of all documents, with their token ids, in training sequences."""
-    return pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    # The workers also hold what earlier stages left in memory, so they remember fewer words.
+    return pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", cached_words=400_000)
 
 
 STAGES = [

@@ -42,7 +42,8 @@ class WordTokenizer:
     tokenised once and remembered as the bytes of its little-endian 32-bit ids.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int = CACHED_WORDS):
+        self.most = most
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.ids: dict[bytes, bytes] = {}
@@ -57,7 +58,7 @@ class WordTokenizer:
 
     def learn(self, words: set[bytes]) -> None:
         """Tokenise ``words`` and remember them."""
-        if len(self.ids) > CACHED_WORDS:
+        if len(self.ids) > self.most:
             self.ids.clear()
         self._tokenize([w for w in words if w not in self.ids])
 
@@ -69,9 +70,9 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, most: int) -> WordTokenizer:
     """The tokenizer of this Python worker, with the words it remembers."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, most)
 
 
 class OpenWindows:
@@ -143,12 +144,12 @@ def _sequence_numbers(stage: int) -> Iterator[int]:
         first += 1
 
 
-def _pack_partition(path: str, capacity: int, open_windows: int, end_id: int):
+def _pack_partition(path: str, capacity: int, open_windows: int, end_id: int, cached_words: int):
     end = end_id.to_bytes(4, "little")
     width = capacity * 4
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(path)
+        tokenizer = word_tokenizer(path, cached_words)
         windows, numbers, out = OpenWindows(capacity, open_windows), _sequence_numbers(0), None
         for batch in batches:
             out = out or _Rows(_schema(batch.column(0).type))
@@ -201,6 +202,7 @@ def pack_documents(
     capacity: int = 2048,
     end_id: int = 1,
     open_windows: int = OPEN_WINDOWS,
+    cached_words: int = CACHED_WORDS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -213,10 +215,12 @@ def pack_documents(
     that id alone.  Every id lies in exactly one piece, repeated rows are packed
     once each, and an empty table gives no sequence.  ``tokenizer_path`` names a
     file that every executor can open, for a tokenizer that drops white space.
+    Each Python worker remembers about ``cached_words`` words, some 200 bytes each;
+    fewer save memory and cost time.
     """
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = SCHEMA.format(id_type=named.schema["id"].dataType.simpleString())
-    packed = materialize(named.mapInArrow(_pack_partition(tokenizer_path, capacity, open_windows, end_id), schema))
+    packed = materialize(named.mapInArrow(_pack_partition(tokenizer_path, capacity, open_windows, end_id, cached_words), schema))
     left = packed.where("is_open")
     tokens = left.agg(F.sum("length")).first()[0] or 0
     tasks = 1 + tokens // MERGE_TOKENS
