@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlink.functions.ranking import ordered_collect
 from ledgerlink.functions.text import norm
-from ledgerlink.operators.references import extract_reference, facts_for, is_tagged, multi_link_facts, refs_of
+from ledgerlink.operators.references import facts_for, link_facts, multi_link_facts, refs_of
 from ledgerlink.profiles import CONTACT, CUSTOMER, VENDOR, SyncProfile
 from ledgerlink.sources.store import materialize
 
@@ -25,38 +25,29 @@ def link_status(accounts: DataFrame, target_keys: DataFrame, profile: SyncProfil
     'duplicate_loser' (another account with the same number has a smaller
     id) or 'linked'.  ``ledger_guids`` counts the target rows with that
     number; ``type_mismatch`` flags tagged accounts of another type.
-    Group minima and target counts are map-side combined aggregations joined
-    back by key, so no window sorts a large group.
+    The accounts are read once.  Only tagged accounts, which all have a
+    number, are joined to the one row per number that holds its first account
+    and target count.
     """
-    refs = extract_reference(accounts, profile).select("account_id", "ref", "ref_key")
-    group_min = refs.groupBy("ref_key").agg(F.min("account_id").alias("_first_id"))
-    target_counts = target_keys.groupBy("key").agg(F.count(F.lit(1)).alias("_targets"))
-    base = accounts.select(
-        F.col("id").alias("account_id"),
-        F.col("description").isNull().alias("_no_description"),
-        F.coalesce(is_tagged(profile), F.lit(False)).alias("_tagged"),
-        (norm(F.col("type")) != norm(F.lit(profile.account_type))).alias("_other_type"),
-    )
-    rows = (
-        base.join(refs, "account_id", "left")
-        .join(group_min, "ref_key", "left")
-        .join(target_counts, F.col("ref_key") == F.col("key"), "left")
-    )
+    facts = materialize(link_facts(accounts, profile).select("id", "type", "has_description", "tagged", "ref", "ref_key"))
+    tagged = facts.where("tagged")
+    target_counts = target_keys.groupBy(F.col("key").alias("ref_key")).agg(F.count(F.lit(1)).alias("_targets"))
+    numbers = tagged.groupBy("ref_key").agg(F.min("id").alias("_first_id")).join(target_counts, "ref_key", "left")
     targets = F.coalesce(F.col("_targets"), F.lit(0)).cast("bigint")
+    other_type = norm(F.col("type")) != norm(F.lit(profile.account_type))
     status = (
-        F.when(F.col("_no_description"), "no_description")
-        .when(~F.col("_tagged"), "untagged")
-        .when(targets == 0, "dangling")
-        .when(F.col("account_id") != F.col("_first_id"), "duplicate_loser")
-        .otherwise("linked")
+        F.when(targets == 0, "dangling").when(F.col("id") != F.col("_first_id"), "duplicate_loser").otherwise("linked")
+    )
+    named = tagged.join(numbers, "ref_key").select(
+        F.col("id").alias("account_id"), "ref", status.alias("status"), targets.alias("ledger_guids"),
+        F.coalesce(other_type, F.lit(False)).alias("type_mismatch"),
     )
-    return rows.select(
-        "account_id",
-        "ref",
-        status.alias("status"),
-        targets.alias("ledger_guids"),
-        (F.col("_tagged") & F.coalesce(F.col("_other_type"), F.lit(False))).alias("type_mismatch"),
+    others = facts.where("not tagged").select(
+        F.col("id").alias("account_id"), "ref",
+        F.when(F.col("has_description"), "untagged").otherwise("no_description").alias("status"),
+        F.lit(0).cast("bigint").alias("ledger_guids"), F.lit(False).alias("type_mismatch"),
     )
+    return named.unionByName(others)
 
 
 def _profile_counts(

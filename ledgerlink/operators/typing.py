@@ -3,10 +3,9 @@
 A multinomial naive Bayes model, trained and applied with DataFrame
 aggregations and joins: the word counts per (type, word) are one
 map-side combined aggregation over the labelled accounts, and scoring joins
-each account's words to those counts.  Every account also carries one empty
-word that every type knows, so each account meets every type through an
-equi-join (the small type side is broadcast at run time) and the per-type
-constant terms need no cross join.
+each account's words to those counts.  What depends on the type alone, its
+share of the accounts and its smoothing term, is one short list (a CRM has a
+handful of types) that is added to every account without a join.
 
 Before suggesting, the model is checked on the labelled accounts; if it
 agrees with the labels less often than always suggesting the most common
@@ -15,10 +14,19 @@ type, that constant suggestion is used instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-ANY_WORD = ""
+from ledgerlink.sources.store import materialize
+
+
+class TypeModel(NamedTuple):
+    """``weights``: ``(label, word, w)``; ``types``: label, log prior and log denominator of each type."""
+
+    weights: DataFrame
+    types: list[Row]
 
 
 def label_expr() -> Column:
@@ -26,48 +34,39 @@ def label_expr() -> Column:
     return F.lower(F.trim(F.col("type")))
 
 
-def words(df: DataFrame) -> DataFrame:
-    """``(account_id, word, n)``: word counts of name and description, plus the empty word."""
+def tokens() -> Column:
+    """The words of name and description in lower case."""
     text = F.lower(F.concat_ws(" ", F.col("name"), F.col("description")))
-    tokens = F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: w != F.lit(""))
-    exploded = df.select(F.col("id").alias("account_id"), F.explode(F.concat(F.array(F.lit(ANY_WORD)), tokens)).alias("word"))
-    return exploded.groupBy("account_id", "word").agg(F.count(F.lit(1)).alias("n"))
-
-
-def train(labelled: DataFrame) -> DataFrame:
-    """The model: per (label, word) the weight ``w`` = log(count + 1); per label,
-    on the empty word, its log prior and log smoothing denominator."""
-    lw = words(labelled).join(labelled.select(F.col("id").alias("account_id"), label_expr().alias("label")), "account_id")
-    counts = lw.groupBy("label", "word").agg(F.sum("n").alias("c"))
-    vocab = counts.where(F.col("word") != ANY_WORD).select("word").distinct().count()
-    totals = counts.where(F.col("word") != ANY_WORD).groupBy("label").agg(F.sum("c").alias("tokens"))
-    docs = labelled.groupBy(label_expr().alias("label")).agg(F.count(F.lit(1)).alias("docs"))
+    return F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: w != F.lit(""))
+
+
+def train(labelled: DataFrame) -> TypeModel:
+    """The model: per (label, word) the weight ``w`` = log(count + 1), and each type's constants."""
+    known = labelled.select(label_expr().alias("label"), tokens().alias("words"))
+    counts = materialize(
+        known.select("label", F.explode("words").alias("word")).groupBy("label", "word").agg(F.count(F.lit(1)).alias("c"))
+    )
+    vocab = counts.select("word").distinct().count()
+    types = known.groupBy("label").agg(F.count(F.lit(1)).alias("docs"), F.sum(F.size("words")).alias("tokens"))
     n_docs = labelled.count()
-    classes = docs.join(totals, "label", "left").select(
+    constants = types.select(
         "label",
         (F.log(F.col("docs")) - F.log(F.lit(float(n_docs)))).alias("log_prior"),
-        F.log(F.coalesce(F.col("tokens"), F.lit(0)) + F.lit(float(vocab)) + F.lit(1.0)).alias("log_denominator"),
-    )
-    weights = counts.where(F.col("word") != ANY_WORD).select(
-        "label", "word", F.log(F.col("c") + 1.0).alias("w"),
-        F.lit(None).cast("double").alias("log_prior"), F.lit(None).cast("double").alias("log_denominator"),
-    )
-    constants = classes.select(
-        "label", F.lit(ANY_WORD).alias("word"), F.lit(None).cast("double").alias("w"), "log_prior", "log_denominator"
+        F.log(F.col("tokens") + F.lit(float(vocab)) + F.lit(1.0)).alias("log_denominator"),
     )
-    return weights.unionByName(constants)
+    return TypeModel(counts.select("label", "word", F.log(F.col("c") + 1.0).alias("w")), constants.collect())
 
 
-def predict(model: DataFrame, accounts: DataFrame) -> DataFrame:
+def predict(model: TypeModel, accounts: DataFrame) -> DataFrame:
     """``(account_id, suggested_type)``: the highest-scoring label per account."""
-    w = words(accounts)
-    length = w.where(F.col("word") != ANY_WORD).groupBy("account_id").agg(F.sum("n").alias("_len"))
-    joined = w.join(model, "word").join(length, "account_id", "left")
-    doc_len = F.coalesce(F.col("_len"), F.lit(0))
-    term = F.when(
-        F.col("word") == ANY_WORD, F.col("log_prior") - doc_len * F.col("log_denominator")
-    ).otherwise(F.col("n") * F.col("w"))
-    scores = joined.groupBy("account_id", "label").agg(F.sum(term).alias("score"))
+    named = accounts.select(F.col("id").alias("account_id"), tokens().alias("words"))
+    types = F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in t.asDict().items()]) for t in model.types])
+    base = named.select("account_id", F.size("words").alias("n"), F.explode(types).alias("t")).select(
+        "account_id", F.col("t.label").alias("label"), (F.col("t.log_prior") - F.col("n") * F.col("t.log_denominator")).alias("term")
+    )
+    found = named.select("account_id", F.explode("words").alias("word")).groupBy("account_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    weighed = found.join(model.weights, "word").select("account_id", "label", (F.col("n") * F.col("w")).alias("term"))
+    scores = base.unionByName(weighed).groupBy("account_id", "label").agg(F.sum("term").alias("score"))
     return scores.groupBy("account_id").agg(
         F.max_by("label", F.struct(F.col("score"), F.col("label"))).alias("suggested_type")
     )
@@ -77,10 +76,10 @@ def suggest_types(accounts: DataFrame) -> DataFrame:
     """Suggestions for accounts whose type is NULL or blank."""
     labelled = accounts.where(label_expr() != "")
     unlabelled = accounts.where(F.col("type").isNull() | (label_expr() == ""))
-    model = train(labelled)
     majority = labelled.groupBy(label_expr().alias("label")).count().orderBy(F.desc("count"), "label").first()
     if majority is None:
         return accounts.sparkSession.createDataFrame([], "account_id string, suggested_type string")
+    model = train(labelled)
     fitted = predict(model, labelled).join(
         labelled.select(F.col("id").alias("account_id"), label_expr().alias("label")), "account_id"
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlink.operators import audit
 from ledgerlink.operators import edits as ed
+from ledgerlink.operators import history
 from ledgerlink.operators.references import link_facts
 from ledgerlink.operators.sync import CUSTOMER_ASSIGNMENTS, VENDOR_ASSIGNMENTS, sync_target
 from ledgerlink.plans.catalog import catalog_lines
@@ -44,6 +45,11 @@ def account_edit_activity(spark: SparkSession, folder: str) -> DataFrame:
     return ed.edit_activity(read_named(spark, folder, "account_edits"))
 
 
+def account_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each CRM account with the period in which it was valid."""
+    return history.account_history(read_named(spark, folder, "crm_accounts"), read_named(spark, folder, "account_edits"))
+
+
 def _account_feed(spark: SparkSession, folder: str, job: str, outputs: dict[str, jobs.Output]) -> str:
     root = new_run_dir(spark, job)
     jobs.run_account_feed(

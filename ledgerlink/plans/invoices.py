@@ -6,7 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlink.operators import catalog, documents
 from ledgerlink.operators import invoices as inv
+from ledgerlink.plans.catalog import catalog_lines
 from ledgerlink.sources.store import materialize, new_run_dir, write_table
 from ledgerlink.sources.tables import read_named
 
@@ -100,3 +102,20 @@ def post_invoices(spark: SparkSession, folder: str) -> DataFrame:
         _invoices(spark, folder), read_named(spark, folder, "postings"), new_run_dir(spark, "post_invoices")
     )
     return spark.read.parquet(paths["invoices"])
+
+
+def run_document_job(invoices: DataFrame, customers: DataFrame, selected: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the invoice documents below ``out_dir``, and those without totals, which need correction."""
+    written = write_table(documents.invoice_documents(invoices, customers, selected), f"{out_dir}/documents")
+    unpriced = invoices.sparkSession.read.parquet(written).where("gross is null").select("guid", "id", "lines")
+    return {"documents": written, "without_totals": write_table(unpriced, f"{out_dir}/without_totals")}
+
+
+def invoice_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole document job: every customer invoice that has article lines, ready to print."""
+    lines, _, _ = catalog_lines(spark, folder)
+    search = catalog.SearchResult(read_named(spark, folder, "article_requests"), lines)
+    selected = catalog.select_article(search, keep=("invoice_guid", "dry_run"))
+    customers = read_named(spark, folder, "ledger_customers")
+    paths = run_document_job(_invoices(spark, folder), customers, selected, new_run_dir(spark, "invoice_documents"))
+    return spark.read.parquet(paths["documents"])

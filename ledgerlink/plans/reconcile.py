@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlink.operators import audit, review
-from ledgerlink.operators.addresses import format_address, has_shipping_address
+from ledgerlink.operators import addresses, audit, review
+from ledgerlink.operators.addresses import format_address
 from ledgerlink.operators.groups import duplicate_groups
 from ledgerlink.operators.references import (
     extract_reference,
@@ -30,6 +30,7 @@ from ledgerlink.operators.sync import (
     sync_changes,
     sync_target,
 )
+from ledgerlink.operators.suggestions import suggest_customers
 from ledgerlink.operators.typing import suggest_types
 from ledgerlink.profiles import CONTACT, CUSTOMER, VENDOR, SyncProfile
 from ledgerlink.operators.sync import ADDRESS_FIELDS
@@ -226,9 +227,9 @@ def format_shipping_address(spark: SparkSession, folder: str) -> DataFrame:
     return format_address(_accounts(spark, folder), "shipping")
 
 
-def has_shipping(spark: SparkSession, folder: str) -> DataFrame:
+def has_shipping_address(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each account has a shipping address worth a shipping contact."""
-    return has_shipping_address(_accounts(spark, folder))
+    return addresses.has_shipping_address(_accounts(spark, folder))
 
 
 # Whole jobs
@@ -294,3 +295,19 @@ def duplicate_account_groups(spark: SparkSession, folder: str) -> DataFrame:
 def account_type_suggestion(spark: SparkSession, folder: str) -> DataFrame:
     """A suggested type for each account whose type is missing."""
     return suggest_types(_accounts(spark, folder))
+
+
+def customer_link_suggestions(spark: SparkSession, folder: str, min_similarity: float = 0.6) -> DataFrame:
+    """For each badly linked account, the ledger customer with the most similar name.
+
+    ``linked`` tells whether some account already names that customer's number, in
+    which case the account may be a double.
+    """
+    accounts = _accounts(spark, folder)
+    customers = read_named(spark, folder, "ledger_customers").select("guid", "id", "name")
+    status = customer_link_status(spark, folder).where(F.col("status").isin("no_description", "untagged", "dangling"))
+    badly_linked = accounts.select(F.col("id").alias("account_id"), "name").join(status.select("account_id"), "account_id", "left_semi")
+    unlinked = unlinked_ledger_customers(spark, folder).select("guid", F.lit(True).alias("_unlinked"))
+    return suggest_customers(badly_linked, customers, min_similarity).join(unlinked, "guid", "left").select(
+        "account_id", "guid", "ledger_id", "similarity", "candidates", F.col("_unlinked").isNull().alias("linked")
+    )

@@ -1,8 +1,14 @@
-"""Index of the named queries: name -> function of (session, table folder)."""
+"""Index of the named queries: name -> function of (session, table folder).
+
+Every public function of the plan modules that takes a session and a folder and
+returns a DataFrame is a query under its own name.
+"""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,88 +16,18 @@ from ledgerlink.plans import catalog, contacts, feeds, invoices, reconcile
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The queries that ``module`` defines."""
+    found = inspect.getmembers(module, lambda f: inspect.isfunction(f) and f.__module__ == module.__name__)
+    return {
+        name: f for name, f in found
+        if not name.startswith("_")
+        and list(inspect.signature(f).parameters)[:2] == ["spark", "folder"]
+        and f.__annotations__.get("return") == "DataFrame"
+    }
+
+
 QUERIES: dict[str, Query] = {
-    "extract_reference_customer": reconcile.extract_reference_customer,
-    "extract_reference_vendor": reconcile.extract_reference_vendor,
-    "tagged_accounts_customer": reconcile.tagged_accounts_customer,
-    "tagged_accounts_vendor": reconcile.tagged_accounts_vendor,
-    "audit_type_mismatch_customer": reconcile.audit_type_mismatch_customer,
-    "audit_type_mismatch_vendor": reconcile.audit_type_mismatch_vendor,
-    "audit_missing_reference_customer": reconcile.audit_missing_reference_customer,
-    "audit_missing_reference_vendor": reconcile.audit_missing_reference_vendor,
-    "audit_duplicates_customer": reconcile.audit_duplicates_customer,
-    "audit_duplicates_vendor": reconcile.audit_duplicates_vendor,
-    "audit_dangling_customer": reconcile.audit_dangling_customer,
-    "audit_dangling_vendor": reconcile.audit_dangling_vendor,
-    "audit_dangling_contact": reconcile.audit_dangling_contact,
-    "audit_report_customer": reconcile.audit_report_customer,
-    "audit_report_vendor": reconcile.audit_report_vendor,
-    "audit_report_contact": reconcile.audit_report_contact,
-    "audit_summary": reconcile.audit_summary,
-    "customer_link_status": reconcile.customer_link_status,
-    "vendor_link_status": reconcile.vendor_link_status,
-    "pick_winner_customer": reconcile.pick_winner_customer,
-    "pick_winner_vendor": reconcile.pick_winner_vendor,
-    "resolve_references_customer": reconcile.resolve_references_customer,
-    "resolve_references_vendor": reconcile.resolve_references_vendor,
-    "unlinked_ledger_customers": reconcile.unlinked_ledger_customers,
-    "unlinked_ledger_vendors": reconcile.unlinked_ledger_vendors,
-    "shared_ledger_numbers": reconcile.shared_ledger_numbers,
-    "format_billing_address": reconcile.format_billing_address,
-    "format_shipping_address": reconcile.format_shipping_address,
-    "has_shipping_address": reconcile.has_shipping,
-    "customer_sync": reconcile.customer_sync,
-    "vendor_sync": reconcile.vendor_sync,
-    "customer_sync_changes": reconcile.customer_sync_changes,
-    "parse_article": catalog.parse_article,
-    "load_catalog": catalog.load_catalog,
-    "search_catalog": catalog.search_catalog,
-    "validate_quantity": catalog.validate_quantity,
-    "match_requests": catalog.match_requests,
-    "count_matches": catalog.count_matches,
-    "rank_candidates": catalog.rank_candidates,
-    "select_article": catalog.select_article,
-    "build_invoice_lines": catalog.build_invoice_lines,
-    "preview_invoice_lines": catalog.preview_invoice_lines,
-    "request_status_summary": catalog.request_status_summary,
-    "top_search_terms": catalog.top_search_terms,
-    "catalog_search_candidates": catalog.catalog_search_candidates,
-    "approx_distinct_search_terms": catalog.approx_distinct_search_terms,
-    "catalog_duplicate_articles": catalog.catalog_duplicate_articles,
-    "malformed_catalog_lines": catalog.malformed_catalog_lines,
-    "default_pick_suggestion": catalog.default_pick_suggestion,
-    "invoice_line_batch": catalog.invoice_line_batch,
-    "party_directory": invoices.party_directory,
-    "posting_state": invoices.posting_state,
-    "invoice_posting_summary": invoices.invoice_posting_summary,
-    "invoices_per_owner": invoices.invoices_per_owner,
-    "top_owners_by_invoices": invoices.top_owners_by_invoices,
-    "unresolved_invoice_owners": invoices.unresolved_invoice_owners,
-    "rejected_postings": invoices.rejected_postings,
-    "posting_conflicts": invoices.posting_conflicts,
-    "open_invoice_aging": invoices.open_invoice_aging,
-    "approx_distinct_owners_by_month": invoices.approx_distinct_owners_by_month,
-    "approx_owner_invoice_quantiles": invoices.approx_owner_invoice_quantiles,
-    "post_invoices": invoices.post_invoices,
-    "invoice_overview": invoices.invoice_overview,
-    "lookup_contacts": contacts.lookup_contacts,
-    "contact_links": contacts.contact_links,
-    "ensure_shipping_contact": contacts.ensure_shipping_contact,
-    "allocate_address_ids": contacts.allocate_address_ids,
-    "set_company": contacts.set_company,
-    "upsert_address": contacts.upsert_address,
-    "contact_sync_contacts": contacts.contact_sync_contacts,
-    "contact_sync_changes": contacts.contact_sync_changes,
-    "contact_shipping_chains": contacts.contact_shipping_chains,
-    "dedup_account_edits": feeds.dedup_account_edits,
-    "late_account_edits": feeds.late_account_edits,
-    "account_edit_activity": feeds.account_edit_activity,
-    "current_accounts_from_edits": feeds.current_accounts_from_edits,
-    "periodic_customer_audit": feeds.periodic_customer_audit,
-    "periodic_customer_sync": feeds.periodic_customer_sync,
-    "periodic_vendor_sync": feeds.periodic_vendor_sync,
-    "invoice_lines_stream": feeds.invoice_lines_stream,
-    "posting_stream": feeds.posting_stream,
-    "duplicate_account_groups": reconcile.duplicate_account_groups,
-    "account_type_suggestion": reconcile.account_type_suggestion,
+    name: query for module in (reconcile, catalog, contacts, invoices, feeds) for name, query in queries_of(module).items()
 }

@@ -35,12 +35,12 @@ def normalize(v):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v
+    if hasattr(v, "asDict"):
+        return normalize(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(normalize(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, normalize(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return normalize(tuple(v))
     return v
 
 
