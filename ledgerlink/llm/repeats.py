@@ -3,14 +3,17 @@
 Each window of 100 bytes has an anchor, the piece inside it with the least hash, so
 two equal windows have equal anchors at equal places.  Only anchors that occur more
 than once matter, with the bytes around them that a window with that anchor can
-cover, the snippet.  Equal snippets are one string; where an anchor has several, their
-windows are compared by suffix order.
-
-For that, snippets are dealt to tasks by anchor.  A task sorts the suffixes of a few
-snippets at a time into shards, keeps each shard's Burrows-Wheeler transform, and
-merges these by refining how they interleave: round by round the merged order is
-right for one more byte, and rows that agree so far form an interval.  After 100
-rounds an interval of several rows is a string of 100 bytes that occurs repeatedly.
+cover, the snippet.  Equal snippets are one string.  Where an anchor has several, its
+windows are taken a few neighbours at a time: all of them contain the same core, so
+only stretches whose core occurs again can hold a repeated window.
+
+Stretches that share a core but differ around it are compared by suffix order.  They
+are dealt to tasks by core.  A task sorts the suffixes of a few stretches at a time
+into shards, keeps each shard's Burrows-Wheeler transform, and merges these by refining
+how they interleave: each round makes the merged order right for a few more bytes, and
+rows that agree so far form an interval.  After 100 bytes an interval of several rows is
+a string of 100 bytes that occurs repeatedly.  A core with very many different
+stretches is split further, into single windows.
 """
 
 from __future__ import annotations
@@ -22,12 +25,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlink.llm.text import join_small, mix, utf8
+from ledgerlink.llm.text import hashes, join_small, mix, utf8
 from ledgerlink.sources.store import materialize
 
 WINDOW, PIECE = 100, 36
-SHARD_BYTES = 500_000
-BUCKET_BYTES = 2_000_000
+# Neighbouring windows that are handled as one stretch.
+STEP = 22
+SHARD_BYTES = 250_000
+BUCKET_BYTES = 1_000_000
+# Stretches around one core that a task compares at most.
+CORE_STRETCHES = 2_000
+# Most symbols by which a round refines the merged order; it divides the window.
+MOST_SYMBOLS = 5
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -71,17 +80,42 @@ def _anchor_column(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _snippet_column(texts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    kind = pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int64()), ("content", pa.binary())]))
+    kind = pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int64()), ("at", pa.int64()), ("content", pa.binary())]))
     for column, hits in texts:
         rows = []
         for text, found in zip(utf8(column), hits.to_pylist()):
-            starts = [(h["anchor"], max(0, h["place"] - WINDOW + PIECE), h["place"] + WINDOW) for h in found or ()]
-            rows.append([{"anchor": a, "start": i, "content": text[i:j]} for a, i, j in starts])
+            starts = [(h["anchor"], max(0, h["place"] - WINDOW + PIECE), h["place"]) for h in found or ()]
+            rows.append([{"anchor": a, "start": i, "at": j - i, "content": text[i : j + WINDOW]} for a, i, j in starts])
         yield pa.array(rows, kind)
 
 
+def _stretches(step: int):
+    """The stretches of ``step`` windows around a snippet's anchor, each with its core by hash."""
+    kind = pa.list_(pa.struct([("core", pa.int64()), ("whole", pa.int64()), ("skipped", pa.int64()), ("content", pa.binary())]))
+
+    def stretches(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for contents, places in columns:
+            rows = []
+            for content, at in zip(contents.to_pylist(), places.to_pylist()):
+                found = []
+                for near in range(0, WINDOW - PIECE + 1, step):
+                    far = min(near + step - 1, WINDOW - PIECE)
+                    first, part = max(0, at - far), content[max(0, at - far) : max(0, at - near + WINDOW)]
+                    if len(part) >= WINDOW:
+                        core = content[at - near : at - far + WINDOW]
+                        found.append((core, part, first))
+                digests = hashes([x for core, part, _ in found for x in (core, part)]).view(np.int64).tolist()
+                rows.append([
+                    {"core": c, "whole": w, "skipped": first, "content": part}
+                    for c, w, (_, part, first) in zip(digests[::2], digests[1::2], found)
+                ])
+            yield pa.array(rows, kind)
+
+    return F.arrow_udf(stretches, "array<struct<core: long, whole: long, skipped: long, content: binary>>")
+
+
 def suffix_shard(snippets: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The transform of a shard, and the snippet and place of every suffix in order.
+    """The last symbols before every suffix in order, nearest last, and its snippet and place.
 
     Snippets end with the symbol 0 and are read in circles, which orders their ends.
     """
@@ -95,17 +129,32 @@ def suffix_shard(snippets: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndar
         _, rank = np.unique(rank * (len(codes) + 257) + rank[ahead], return_inverse=True)
         ahead, known = ahead[ahead], known * 2
     order = np.argsort(rank, kind="stable")
-    before = starts[owner] + (place - 1) % sizes[owner]
-    return codes[before[order]], owner[order], place[order]
+    before = [starts[owner] + (place - k) % sizes[owner] for k in range(MOST_SYMBOLS, 0, -1)]
+    return np.stack([codes[b[order]] for b in before]), owner[order], place[order]
+
+
+def pack_symbols(transforms: list[np.ndarray]) -> tuple[int, list[np.ndarray]]:
+    """As many symbols as 16 bits can number in these transforms, as one number per row."""
+    edges = np.cumsum([t.shape[1] for t in transforms])[:-1]
+    rows = np.concatenate(transforms, axis=1).astype(np.int64)
+    for width in (MOST_SYMBOLS, 4, 2):
+        joint = rows[-width]
+        for symbol in rows[len(rows) - width + 1 :]:
+            joint = joint * 257 + symbol
+        known, joint = np.unique(joint, return_inverse=True)
+        if len(known) <= 1 << 16:
+            return width, np.split(joint.astype(np.uint16), edges)
+    return 1, np.split(rows[-1].astype(np.uint16), edges)
 
 
 def merge_transforms(transforms: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """How the shards' suffixes interleave, and the interval of 100 common symbols of each row."""
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
+    width, packed = pack_symbols(transforms)
+    shard = np.repeat(np.arange(len(packed), dtype=np.uint16), [len(t) for t in packed])
     interval = np.zeros(len(shard), np.int64)
     symbols = np.empty(len(shard), np.uint16)
-    for _ in range(WINDOW):
-        for k, transform in enumerate(transforms):
+    for _ in range(WINDOW // width):
+        for k, transform in enumerate(packed):
             symbols[shard == k] = transform
         order = np.argsort(symbols, kind="stable")
         shard, first, rest = shard[order], symbols[order], interval[order]
@@ -149,6 +198,21 @@ def _find_repeats(table: pa.Table) -> pa.Table:
     return pa.table({"doc": pairs[0, heads], "start": pairs[1, heads], "end": pairs[1, ends[: len(heads)]] + WINDOW})
 
 
+def _shared_stretches(snippets: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
+    """Stretches whose core occurs again, and the spans of those that are equal to the first.
+
+    ``n`` counts the stretches around a core; where they ``differ``, none is in the spans.
+    """
+    parts = snippets.select("doc", F.struct("doc", "start", "at", "content").alias("_snippet"), F.explode(_stretches(step)("content", "at")).alias("p"))
+    parts = parts.select("doc", "_snippet", (F.col("_snippet.start") + F.col("p.skipped")).alias("start"), "p.core", "p.whole", "p.content")
+    cores = parts.groupBy("core").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("differ"), F.min(F.struct("doc", "start")).alias("_earliest")
+    )
+    found = join_small(parts, materialize(cores.where("n > 1")), "core")
+    later = found.where(~F.col("differ") & (F.struct("doc", "start") != F.col("_earliest")))
+    return found, later.select("doc", "start", (F.col("start") + F.octet_length("content")).alias("end"))
+
+
 def _cut(texts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     kind = pa.struct([("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
     for column, spans in texts:
@@ -182,9 +246,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     shared = materialize(found.groupBy("anchor").count().where("count > 1").select("anchor"))
     hits = materialize(join_small(found, shared, "anchor").groupBy(F.col("id").alias("_id")).agg(F.collect_set(F.struct("place", "anchor")).alias("_hits")))
-    cut = F.arrow_udf(_snippet_column, "array<struct<anchor: long, start: long, content: binary>>")
+    cut = F.arrow_udf(_snippet_column, "array<struct<anchor: long, start: long, at: long, content: binary>>")
     near = join_small(named, hits, F.col("id") == F.col("_id")).select("id", F.explode(cut("text", "_hits")).alias("s"))
-    snippets = materialize(near.select(F.col("id").alias("doc"), "s.anchor", "s.start", "s.content"))
+    snippets = materialize(near.select(F.col("id").alias("doc"), "s.anchor", "s.start", "s.at", "s.content"))
 
     # Equal snippets: all windows of the later ones start earlier in the first.
     digest = F.xxhash64("content"), F.crc32("content")
@@ -197,11 +261,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     size = F.octet_length("content")
     copies = placed.where(~is_first & (size >= WINDOW)).select("doc", "start", (F.col("start") + size).alias("end"))
 
-    merged = materialize(placed.where(is_first).join(several, "anchor", "left_semi").select("anchor", "doc", "start", "content"))
+    several = materialize(placed.where(is_first).join(several, "anchor", "left_semi").select("doc", "start", "at", "content"))
+    found, more = _shared_stretches(several, STEP)
+    merged = materialize(found.where("differ and n <= %d" % CORE_STRETCHES).select("core", "doc", "start", "content"))
     buckets = 1 + (merged.agg(F.sum(F.octet_length("content"))).first()[0] or 0) // BUCKET_BYTES
-    repeats = merged.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets))).applyInArrow(_find_repeats, "doc long, start long, end long")
+    repeats = merged.groupBy(F.pmod(F.xxhash64("core"), F.lit(buckets))).applyInArrow(_find_repeats, "doc long, start long, end long")
+    crowded = found.where("differ and n > %d" % CORE_STRETCHES).select("_snippet.*").distinct()
+    _, windows = _shared_stretches(materialize(crowded), 1)
 
-    spans = copies.union(repeats).distinct().groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+    spans = copies.union(more).union(repeats).union(windows).distinct()
+    spans = spans.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     spans = materialize(spans)
     cleaned = F.arrow_udf(_cut, "struct<kept: binary, n_bytes: long, n_removed: long, n_spans: long>")("text", "_spans")
     return join_small(named, spans, F.col("id") == F.col("_doc"), "left").select(F.col("id").alias(id_col), cleaned.alias("_c")).select(id_col, "_c.*")

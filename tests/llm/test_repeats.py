@@ -45,3 +45,14 @@ def test_overlaps_runs_and_several_shards(spark, monkeypatch):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in remove_repeats(docs).collect()}
     assert got == brute(rows)
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_passage_in_many_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CORE_STRETCHES", 3)
+    rng = random.Random(5)
+    passage = "".join(rng.choice("abcdé ") for _ in range(230))
+    around = ["".join(rng.choice("xyz ") for _ in range(80)) for _ in range(60)]
+    rows = [(i, around[i % 23] + passage + around[i]) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in remove_repeats(docs).collect()}
+    assert got == brute(rows)
