@@ -31,8 +31,8 @@ from ledgerlink.sources.store import materialize
 WINDOW, PIECE = 100, 36
 # Neighbouring windows that are handled as one stretch.
 STEP = 22
-SHARD_BYTES = 250_000
-BUCKET_BYTES = 1_000_000
+SHARD_BYTES = 40_000
+BUCKET_BYTES = 250_000
 # Stretches around one core that a task compares at most.
 CORE_STRETCHES = 2_000
 # Most symbols by which a round refines the merged order; it divides the window.
@@ -125,6 +125,12 @@ def suffix_shard(snippets: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndar
     owner = np.repeat(np.arange(len(snippets)), sizes)
     place = np.arange(len(codes)) - starts[owner]
     ahead, rank, known = starts[owner] + (place + 1) % sizes[owner], codes.astype(np.int64), 1
+    # Seven symbols fit one number; from there on, ranks of known prefixes double.
+    following = ahead
+    for known in range(2, 8):
+        rank, following = rank * 257 + codes[following], ahead[following]
+    ahead = following
+    _, rank = np.unique(rank, return_inverse=True)
     while known < WINDOW:
         _, rank = np.unique(rank * (len(codes) + 257) + rank[ahead], return_inverse=True)
         ahead, known = ahead[ahead], known * 2
@@ -187,8 +193,18 @@ def repeated_windows(snippets: list[bytes], doc: np.ndarray, start: np.ndarray)
 
 
 def _find_repeats(table: pa.Table) -> pa.Table:
-    snippets = table.column("content").to_pylist()
+    table = table.sort_by([("doc", "ascending"), ("start", "ascending")])
     doc, start = (table.column(c).to_numpy() for c in ("doc", "start"))
+    # Equal stretches enter the merge once; the later ones go whole.
+    earliest = {}
+    first = np.array([earliest.setdefault(s, i) for i, s in enumerate(table.column("content").to_pylist())])
+    own = np.unique(first)
+    copies = np.flatnonzero((doc != doc[first]) | (start != start[first]))
+    whole = pa.table({"doc": doc[copies], "start": start[copies], "end": start[copies] + np.array([len(s) for s in earliest])[np.searchsorted(own, first[copies])]})
+    return pa.concat_tables([whole, _later_windows(list(earliest), doc[own], start[own])])
+
+
+def _later_windows(snippets: list[bytes], doc: np.ndarray, start: np.ndarray) -> pa.Table:
     owner, at = repeated_windows(snippets, doc, start)
     pairs = np.unique(np.stack([doc[owner], at]), axis=1)
     new = np.ones(pairs.shape[1], bool)
@@ -203,12 +219,12 @@ def _shared_stretches(snippets: DataFrame, step: int) -> tuple[DataFrame, DataFr
 
     ``n`` counts the stretches around a core; where they ``differ``, none is in the spans.
     """
-    parts = snippets.select("doc", F.struct("doc", "start", "at", "content").alias("_snippet"), F.explode(_stretches(step)("content", "at")).alias("p"))
-    parts = parts.select("doc", "_snippet", (F.col("_snippet.start") + F.col("p.skipped")).alias("start"), "p.core", "p.whole", "p.content")
+    parts = snippets.select("doc", "start", F.explode(_stretches(step)("content", "at")).alias("p"))
+    parts = parts.select("doc", (F.col("start") + F.col("p.skipped")).alias("start"), "p.core", "p.whole", "p.content")
     cores = parts.groupBy("core").agg(
         F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("differ"), F.min(F.struct("doc", "start")).alias("_earliest")
     )
-    found = join_small(parts, materialize(cores.where("n > 1")), "core")
+    found = materialize(join_small(parts, materialize(cores.where("n > 1")), "core").drop("whole"))
     later = found.where(~F.col("differ") & (F.struct("doc", "start") != F.col("_earliest")))
     return found, later.select("doc", "start", (F.col("start") + F.octet_length("content")).alias("end"))
 
@@ -248,26 +264,25 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     hits = materialize(join_small(found, shared, "anchor").groupBy(F.col("id").alias("_id")).agg(F.collect_set(F.struct("place", "anchor")).alias("_hits")))
     cut = F.arrow_udf(_snippet_column, "array<struct<anchor: long, start: long, at: long, content: binary>>")
     near = join_small(named, hits, F.col("id") == F.col("_id")).select("id", F.explode(cut("text", "_hits")).alias("s"))
-    snippets = materialize(near.select(F.col("id").alias("doc"), "s.anchor", "s.start", "s.at", "s.content"))
+    snippets = near.select(F.col("id").alias("doc"), "s.anchor", "s.start", "s.at", "s.content")
+    digest = {"_x": F.xxhash64("content"), "_c": F.crc32("content"), "size": F.octet_length("content")}
+    snippets = materialize(snippets.withColumns(digest))
 
     # Equal snippets: all windows of the later ones start earlier in the first.
-    digest = F.xxhash64("content"), F.crc32("content")
-    keyed = snippets.withColumns({"_x": digest[0], "_c": digest[1]})
-    firsts = materialize(keyed.groupBy("anchor", "_x", "_c").agg(F.min(F.struct("doc", "start")).alias("_first")))
-    several = firsts.groupBy("anchor").count().where("count > 1").select("anchor")
     same = ["anchor", "_x", "_c"]
-    placed = keyed.join(firsts, same)
-    is_first = F.struct("doc", "start") == F.col("_first")
-    size = F.octet_length("content")
-    copies = placed.where(~is_first & (size >= WINDOW)).select("doc", "start", (F.col("start") + size).alias("end"))
+    firsts = materialize(snippets.groupBy(*same).agg(F.min(F.struct("doc", "start")).alias("_first"), F.count(F.lit(1)).alias("n")))
+    later = join_small(snippets.where(F.col("size") >= WINDOW).select("doc", "start", "size", *same), materialize(firsts.where("n > 1").drop("n")), same)
+    copies = later.where(F.struct("doc", "start") != F.col("_first")).select("doc", "start", (F.col("start") + F.col("size")).alias("end"))
 
-    several = materialize(placed.where(is_first).join(several, "anchor", "left_semi").select("doc", "start", "at", "content"))
+    several = materialize(firsts.groupBy("anchor").count().where("count > 1").select("anchor"))
+    several = materialize(join_small(firsts, several, "anchor").select("anchor", "_first.*"))
+    several = materialize(join_small(snippets, several, ["anchor", "doc", "start"]).select("doc", "start", "at", "content"))
     found, more = _shared_stretches(several, STEP)
-    merged = materialize(found.where("differ and n <= %d" % CORE_STRETCHES).select("core", "doc", "start", "content"))
+    merged = found.where(F.col("differ") & (F.col("n") <= CORE_STRETCHES)).select("core", "doc", "start", "content")
     buckets = 1 + (merged.agg(F.sum(F.octet_length("content"))).first()[0] or 0) // BUCKET_BYTES
     repeats = merged.groupBy(F.pmod(F.xxhash64("core"), F.lit(buckets))).applyInArrow(_find_repeats, "doc long, start long, end long")
-    crowded = found.where("differ and n > %d" % CORE_STRETCHES).select("_snippet.*").distinct()
-    _, windows = _shared_stretches(materialize(crowded), 1)
+    crowded = found.where(F.col("differ") & (F.col("n") > CORE_STRETCHES))
+    _, windows = _shared_stretches(crowded.select("doc", "start", F.lit(WINDOW - PIECE).alias("at"), "content"), 1)
 
     spans = copies.union(more).union(repeats).union(windows).distinct()
     spans = spans.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
