@@ -1,6 +1,6 @@
 """Scoring texts by prediction by partial matching, beside a word-count baseline.
 
-A trie of byte contexts counts what followed every run of up to three bytes in the
+A table of byte contexts counts what followed every run of up to five bytes in the
 training texts.  A byte is predicted from the longest context that has been seen;
 if it never followed that context, the model escapes to the next shorter one, with
 the escape probability that the number of different followers suggests, and the
@@ -8,8 +8,8 @@ followers already ruled out are excluded there.  As this depends on the context
 alone, the code length of every context and byte is worked out once, and a text's
 score is a sum of look-ups.
 
-The 63 commonest bytes have a symbol each and the rest share one, so the trie has a
-fixed largest size however much text it has seen.
+The table grows with the training texts and stays distributed.  Texts are kept in
+blocks of some megabytes; each block is sent the code lengths of its own contexts.
 """
 
 from __future__ import annotations
@@ -22,63 +22,68 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlink.llm.text import hashes, utf8
+from ledgerlink.llm.text import hashes, join_small
 from ledgerlink.sources.store import materialize
 
-SYMBOLS, ORDER = 64, 3
+ORDER = 5
 # A text ends with the byte 0, which follows its last word and precedes its first one.
 END = b"\0"
 # So many of the commonest words are looked up in every task; the others are joined.
 COMMON_WORDS = 65_536
 END_WORD = int(hashes([END]).view(np.int64)[0])
+BLOCK_BYTES = 32_000_000
+# About so many contexts with their next byte have their code lengths worked out at once.
+BUNDLE_GRAMS = 100_000
 _SLICE_BYTES = 2_000_000
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, list[bytes]]]:
-    """Lower-case texts of a batch, a few megabytes at a time, and where they start."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with a number each, their texts in lower case, and the block they belong to."""
+    row = block = TaskContext.get().partitionId() << 40
+    size = 0
     for batch in batches:
-        texts, first, size = [], 0, 0
-        for i in range(batch.num_rows):
-            text = batch.column("text")[i].as_buffer()
-            text = text.to_pybytes().lower() if text else b""
-            texts.append(text)
-            size += len(text)
-            if size >= _SLICE_BYTES:
-                yield batch, first, texts
-                texts, first, size = [], i + 1, 0
-        if texts:
-            yield batch, first, texts
-
-
-def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(256, np.int64)
-    for _, _, texts in _slices(batches):
-        total += np.bincount(np.frombuffer(END.join([*texts, b""]), np.uint8), minlength=256)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], ["key", "n"])
-
-
-def byte_symbols(counts: np.ndarray) -> np.ndarray:
-    """The symbol of each byte: the end is 0, the commonest follow, the rest share the last."""
-    symbols = np.full(256, SYMBOLS - 1, np.uint8)
-    order = [b for b in np.argsort(-counts, kind="stable") if b][: SYMBOLS - 2]
-    symbols[order] = np.arange(1, SYMBOLS - 1)
-    symbols[0] = 0
-    return symbols
-
-
-def _contexts(texts: list[bytes], symbols: bytes) -> np.ndarray:
-    """For every byte of the texts and their ends, the number of it and the three before."""
-    start = END * ORDER
-    joined = start + b"".join(t + END * (ORDER + 1) for t in texts)
-    codes = np.frombuffer(joined.translate(symbols), np.uint8).astype(np.int32)
-    grams = ((codes[:-3] * SYMBOLS + codes[1:-2]) * SYMBOLS + codes[2:-1]) * SYMBOLS + codes[3:]
+        texts, blocks = [], []
+        for value in batch.column("text"):
+            text = value.as_buffer()
+            texts.append(text.to_pybytes().lower() if text else b"")
+            if size >= BLOCK_BYTES:
+                block, size = row + len(blocks), 0
+            blocks.append(block)
+            size += len(texts[-1]) + 1
+        rows = pa.array(row + np.arange(len(texts)), pa.int64())
+        row += len(texts)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(blocks, pa.int64()), rows, batch.column("id"), batch.column("held_out"), pa.array(texts, pa.binary())],
+            ["block", "row", "id", "held_out", "text"],
+        )
+
+
+def _slices(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts of a batch, a few megabytes at a time, and where they start."""
+    texts, first, size = [], 0, 0
+    for i, text in enumerate(batch.column("text")):
+        texts.append(text.as_py())
+        size += len(texts[-1])
+        if size >= _SLICE_BYTES:
+            yield first, texts
+            texts, first, size = [], i + 1, 0
+    if texts:
+        yield first, texts
+
+
+def _contexts(texts: list[bytes]) -> np.ndarray:
+    """For every byte of the texts and their ends, the number of it and the five before."""
+    joined = np.frombuffer(END * ORDER + b"".join(t + END * (ORDER + 1) for t in texts), np.uint8)
+    n = len(joined) - ORDER
+    grams = np.zeros(n, np.int64)
+    for i in range(ORDER + 1):
+        grams <<= 8
+        grams |= joined[i : i + n]
     # The ends that only fill up the next text's first context aren't predicted.
     lengths = np.array([len(t) + 1 for t in texts])
-    starts = np.cumsum(lengths + ORDER) - lengths - ORDER
-    keep = np.ones(len(grams), bool)
-    for i in range(1, ORDER + 1):
-        gaps = starts + lengths + i - 1
-        keep[gaps[gaps < len(keep)]] = False
+    gaps = np.cumsum(lengths + ORDER) - ORDER
+    keep = np.ones(n, bool)
+    keep[(gaps[:, None] + np.arange(ORDER)).ravel()] = False
     return grams[keep]
 
 
@@ -87,66 +92,118 @@ def _merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     return found, np.bincount(place, np.concatenate(counts), len(found)).astype(np.int64)
 
 
-def _count_training(symbols: bytes):
-    """Counts of words (kind 0) and of contexts with their next byte (kind 1) per task."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, words, counts, size = np.zeros(SYMBOLS ** (ORDER + 1), np.uint32), [], [], 0
-        for _, _, texts in _slices(batches):
-            grams += np.bincount(_contexts(texts, symbols), minlength=len(grams)).astype(np.uint32)
-            found, n = np.unique(hashes([w for t in texts for w in t.split()]), return_counts=True)
-            words.append(np.append(found.view(np.int64), END_WORD))
-            counts.append(np.append(n, len(texts)))
-            size += len(found)
-            if size > 2_000_000:
-                merged = _merge(words, counts)
-                words, counts, size = [merged[0]], [merged[1]], 0
-        if not words:
-            return
-        seen = np.flatnonzero(grams)
-        for kind, (keys, n) in enumerate((_merge(words, counts), (seen, grams[seen].astype(np.int64)))):
-            for i in range(0, len(keys), 500_000):
-                part = slice(i, i + 500_000)
-                kinds = np.full(len(keys[part]), kind, np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(keys[part]), pa.array(n[part])], ["kind", "key", "n"])
-
-    return count
-
-
-def code_lengths(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """log10 of the probability of every symbol after every context of three."""
-    full = np.zeros((SYMBOLS,) * (ORDER + 1), np.float32)
-    full.reshape(-1)[grams] = counts
-    orders = [full.sum(tuple(range(k))) for k in range(ORDER, -1, -1)]
-    result = np.empty_like(full)
-    for first in range(SYMBOLS):
-        # All contexts that start with one symbol, from the longest order to none.
-        shape = (SYMBOLS,) * ORDER
-        log, open_ = np.zeros(shape, np.float32), np.ones(shape, bool)
-        escaped = np.zeros((*shape[:-1], 1), np.float32)
-        for k in range(ORDER, -1, -1):
-            n = np.broadcast_to(full[first] if k == ORDER else orders[k], shape) * open_
-            total, kinds = n.sum(-1, keepdims=True), (n > 0).sum(-1, keepdims=True)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                log = np.where(n > 0, escaped + np.log10(n / (total + kinds)), log)
-                escaped = np.where(total > 0, escaped + np.log10(kinds / (total + kinds)), escaped)
-            open_ = open_ & (n == 0)
-        rest = np.maximum(open_.sum(-1, keepdims=True), 1)
-        result[first] = np.where(open_, escaped - np.log10(rest), log)
-    return result.reshape(-1)
-
-
-def _score(symbols: bytes, lengths, shared: np.ndarray, common):
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often contexts with their next byte, by block, and words, without one, occur in training.
+
+    A block's contexts that only texts to be scored have are counted as 0.
+    """
+
+    def rows(block: int | None, keys: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for i in range(0, len(keys), 500_000):
+            part = slice(i, i + 500_000)
+            blocks = pa.array(np.full(len(keys[part]), block or 0), pa.int64(), mask=np.full(len(keys[part]), block is None))
+            yield pa.RecordBatch.from_arrays([blocks, pa.array(keys[part]), pa.array(n[part])], ["block", "key", "n"])
+
+    grams, words, current = ([], []), ([], []), None
+    for batch in batches:
+        blocks = batch.column("block").to_numpy()
+        edges = np.flatnonzero(np.diff(blocks)) + 1
+        for a, b in zip([0, *edges], [*edges, len(blocks)]):
+            if a == b:
+                continue
+            if grams[0] and blocks[a] != current:
+                yield from rows(current, *_merge(*grams))
+                grams = [], []
+            current = int(blocks[a])
+            part = batch.slice(a, b - a)
+            held_out = part.column("held_out").to_numpy(zero_copy_only=False)
+            for first, texts in _slices(part):
+                held = held_out[first : first + len(texts)]
+                own = np.repeat(held, [len(t) + 1 for t in texts])
+                found, n = np.unique(_contexts(texts) << 1 | own, return_counts=True)
+                grams[0].append(found >> 1)
+                grams[1].append(np.where(found & 1, 0, n))
+                learnt = [t for t, h in zip(texts, held) if not h]
+                if learnt:
+                    found, n = np.unique(hashes([w for t in learnt for w in t.split()]), return_counts=True)
+                    words[0].append(np.append(found.view(np.int64), END_WORD))
+                    words[1].append(np.append(n, len(learnt)))
+                for kept in (grams, words):
+                    if len(kept[0]) > 1 and sum(map(len, kept[0][1:])) > max(2_000_000, len(kept[0][0])):
+                        keys, n = _merge(*kept)
+                        kept[0][:], kept[1][:] = [keys], [n]
+    if grams[0]:
+        yield from rows(current, *_merge(*grams))
+    if words[0]:
+        yield from rows(None, *_merge(*words))
+
+
+def _log_share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """log10 of ``part / whole``, and 0 where ``part`` is."""
+    return np.log10(np.where(part > 0, part / np.maximum(whole, 1), 1.0))
+
+
+def code_lengths(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """log10 of the probability of the last byte of each of the ``grams`` after the others.
+
+    ``grams`` are distinct and hold all that were counted and whose last bytes but one
+    are the same two; ``pairs`` counts each byte (column) after each other (row).
+    """
+    # Each order has its contexts with their next byte (entries, sorted), and knows of each
+    # its count, its context, and the entry of the next shorter order.  ``lower`` is the
+    # probability by the shorter orders, given that the byte never followed the context.
+    in_order = np.argsort(grams)
+    keys, entry_counts, up = [grams[in_order]], [counts[in_order].astype(np.float64)], []
+    for order in range(ORDER - 1, 1, -1):
+        shorter, place = np.unique(keys[-1] & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
+        keys.append(shorter)
+        entry_counts.append(np.bincount(place, entry_counts[-1], len(shorter)))
+        up.append(place)
+    up += [keys[-1] & 0xFFFF, np.arange(65_536) & 0xFF]
+    keys += [np.arange(65_536), np.arange(256)]
+    entry_counts += [pairs.reshape(-1).astype(np.float64), pairs.sum(0).astype(np.float64)]
+
+    n = entry_counts[-1]
+    context, total, kinds = np.zeros(256, np.int64), n.sum(keepdims=True), (n > 0).sum(keepdims=True)
+    lower = np.full(256, -np.log10(max(256 - kinds[0], 1)))
+    for key, own, above in zip(keys[-2::-1], entry_counts[-2::-1], up[::-1]):
+        new = np.append(True, key[1:] >> 8 != key[:-1] >> 8)
+        mine = np.cumsum(new) - 1
+        own_total, own_kinds = np.bincount(mine, own), np.bincount(mine, own > 0)
+        # What the shorter context still offers without the bytes that followed the longer one.
+        parent = context[above[new]]
+        open_total = total[parent] - np.bincount(mine, np.where(own > 0, n[above], 0))
+        open_kinds = kinds[parent] - own_kinds
+        whole = (open_total + open_kinds)[mine]
+        lower = np.where(n[above] > 0, _log_share(n[above], whole), _log_share(open_kinds[mine], whole) + lower[above])
+        n, context, total, kinds = own, mine, own_total, own_kinds
+    whole = (total + kinds)[context]
+    result = np.empty(len(grams))
+    result[in_order] = np.where(n > 0, _log_share(n, whole), _log_share(kinds[context], whole) + lower)
+    return result
+
+
+def _code_table(pairs):
+    def codes(table: pa.Table) -> pa.Table:
+        keys = table.column("key").to_numpy()
+        found = code_lengths(keys, table.column("n").to_numpy(), pairs.value)
+        return pa.table({"key": keys, "code": found.astype(np.float32)})
+
+    return codes
+
+
+def _score(common):
     """Each text's code length, what the commonest words add to the baseline, and its other words."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(block: pa.Table, codes: pa.Table) -> pa.Table:
         keys, logs = common.value
-        row = TaskContext.get().partitionId() << 40
-        for batch, first, texts in _slices(batches):
+        grams, places = np.unique(codes.column("key").to_numpy(), return_index=True)
+        lengths = codes.column("code").to_numpy()[places].astype(np.float64)
+        found = []
+        for first, texts in _slices(block):
             ends = np.cumsum([len(t) + 1 for t in texts])
             starts = np.concatenate([[0], ends[:-1]])
-            own = shared[np.frombuffer(b"".join(t + END for t in texts), np.uint8)]
-            codes = np.add.reduceat(lengths.value[_contexts(texts, symbols)].astype(np.float64) + own, starts)
+            score = np.add.reduceat(lengths[np.searchsorted(grams, _contexts(texts))], starts)
             split = [[*t.split(), END] for t in texts]
             n = np.array([len(w) for w in split])
             words = hashes([w for s in split for w in s]).view(np.int64)
@@ -157,12 +214,12 @@ def _score(symbols: bytes, lengths, shared: np.ndarray, common):
             n_known = np.add.reduceat(known.astype(np.int64), begin)
             left = n - n_known
             others = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(left)), pa.int32()), pa.array(words[~known]))
-            part = batch.slice(first, len(texts))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row + np.arange(len(texts))), part.column("id"), part.column("held_out"), pa.array(n), pa.array(n_known), pa.array(base), pa.array(codes), others],
+            part = block.slice(first, len(texts))
+            found.append(pa.table(
+                [part.column("row"), part.column("id"), part.column("held_out"), pa.array(n), pa.array(n_known), pa.array(base), pa.array(score), others],
                 ["row", "id", "held_out", "n_tokens", "n_known", "base", "score", "others"],
-            )
-            row += len(texts)
+            ))
+        return pa.concat_tables(found)
 
     return score
 
@@ -179,22 +236,22 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).cast("string").alias("text"))
-    training = rows.where("not held_out").select("text")
-    sums = training.mapInArrow(_count_bytes, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).collect()
-    by_byte = np.zeros(256)
-    for r in sums:
-        by_byte[r["key"]] = r["n"]
-    symbols = byte_symbols(by_byte)
-    # What a byte adds to its symbol: its share of those that have the same one.
-    of_symbol = np.bincount(symbols, by_byte + 0.5, SYMBOLS)
-    shared = np.log10((by_byte + 0.5) / of_symbol[symbols])
-
-    counted = training.mapInArrow(_count_training(symbols.tobytes()), "kind int, key long, n long")
-    counted = materialize(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")))
-    trie = counted.where("kind = 1").select("key", "n").toArrow()
-    lengths = spark.sparkContext.broadcast(code_lengths(trie["key"].to_numpy(), trie["n"].to_numpy()))
-
-    words = counted.where("kind = 0").select("key", F.col("n").alias("c"))
+    id_type = rows.schema["id"].dataType.simpleString()
+    texts = materialize(rows.mapInArrow(_blocks, f"block long, row long, id {id_type}, held_out boolean, text binary"))
+    counted = materialize(texts.mapInArrow(_count, "block long, key long, n long"))
+
+    in_blocks = counted.where("block is not null")
+    grams = materialize(in_blocks.groupBy("key").agg(F.sum("n").alias("n")))
+    last_two = grams.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(65_536, np.int64)
+    pairs[last_two["pair"].to_numpy()] = last_two["n"].to_numpy()
+    bundle = F.pmod(F.xxhash64(F.shiftright("key", 8).bitwiseAND(0xFFFF)), F.lit(1 + grams.count() // BUNDLE_GRAMS))
+    codes = grams.groupBy(bundle.alias("_bundle")).applyInArrow(
+        _code_table(spark.sparkContext.broadcast(pairs.reshape(256, 256))), "key long, code float"
+    )
+    codes = join_small(in_blocks.select("block", "key"), materialize(codes), "key")
+
+    words = materialize(counted.where("block is null").groupBy("key").agg(F.sum("n").alias("c")))
     total, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
     below = float(np.log10(total + 0.5 * (distinct + 1)))
     top = words.orderBy(F.desc("c"), "key").limit(COMMON_WORDS).toArrow().sort_by("key")
@@ -203,8 +260,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         keys, counts = np.array([END_WORD + 1]), np.array([0])
     common = spark.sparkContext.broadcast((keys, np.log10(counts + 0.5)))
 
-    schema = f"row long, id {rows.schema['id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, base double, score double, others array<long>"
-    scored = materialize(rows.mapInArrow(_score(symbols.tobytes(), lengths, shared, common), schema))
+    schema = f"row long, id {id_type}, held_out boolean, n_tokens long, n_known long, base double, score double, others array<long>"
+    scored = materialize(texts.groupBy("block").cogroup(codes.groupBy("block")).applyInArrow(_score(common), schema))
     others = scored.select("row", F.explode("others").alias("key")).join(words, "key", "left").groupBy(F.col("row").alias("_row")).agg(
         F.sum(F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("_base"), F.count("c").alias("_known")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from math import log10
 
 import numpy as np
@@ -45,9 +45,54 @@ def test_scores(spark, request, folder):
 
 def test_code_lengths_are_probabilities():
     rng = np.random.default_rng(3)
-    grams = np.unique(rng.integers(0, 64**4, 50_000) % 64**3 * 7 % 64**4)
-    lengths = code_lengths(grams, rng.integers(1, 50, len(grams)))
-    assert np.allclose((10.0 ** lengths.astype(float)).reshape(-1, 64).sum(1), 1, atol=1e-3)
+    # The last two bytes before the predicted one are the same; those before them vary.
+    contexts = np.unique(rng.integers(0, 4, (500, 3)) @ [1 << 32, 1 << 24, 1 << 16]) + 0x6162
+    grams = (contexts[:, None] << 8) + np.arange(256)
+    counts = rng.integers(1, 50, grams.shape) * (rng.random(grams.shape) < 0.05)
+    counts[::5] = 0
+    pairs = rng.integers(0, 9, (256, 256)) * (np.arange(256) < 200)
+    pairs[0x62] = counts.sum(0) * (np.arange(256) < 200) + pairs[0x62]
+    counts[:, 200:] = 0
+    lengths = code_lengths(grams.reshape(-1), counts.reshape(-1), pairs)
+    assert np.allclose((10.0**lengths).reshape(-1, 256).sum(1), 1, atol=1e-9)
+
+
+def brute_code_length(counts, text):
+    """Prediction from the longest of up to five bytes before, with exclusion, byte by byte."""
+    total, text = 0.0, b"\0" * 5 + text + b"\0"
+    for i in range(5, len(text)):
+        ruled_out = set()
+        for k in range(5, -1, -1):
+            left = {b: n for b, n in counts[text[i - k : i]].items() if b not in ruled_out}
+            if not left:
+                continue
+            whole = sum(left.values()) + len(left)
+            if text[i] in left:
+                total += log10(left[text[i]] / whole)
+                break
+            total += log10(len(left) / whole)
+            ruled_out |= set(left)
+        else:
+            total -= log10(256 - len(ruled_out))
+    return total
+
+
+def test_scores_follow_all_contexts_of_five_bytes(spark):
+    """Texts in a rare script, made up for the test, among many others."""
+    common = [bytes(33 + (i * j * j + j) % 90 for j in range(1, 200)).decode() for i in range(60)]
+    rare = "στην αρχή ήταν ο λόγος και ο λόγος ήταν προς τον θεό"
+    rows = [(i, t, False) for i, t in enumerate([*common, rare])] + [(100, rare[8:40], True), (101, "ñ" + common[3][5:90], True), (102, None, True)]
+    counts = defaultdict(Counter)
+    for _, text, held_out in rows:
+        padded = b"\0" * 5 + (text or "").encode().lower() + b"\0"
+        for i in range(5, len(padded)):
+            for k in range(0 if held_out else 6):
+                counts[padded[i - k : i]][padded[i]] += 1
+    docs = spark.createDataFrame(rows, "doc_id long, text string, base boolean")
+    got = {r.doc_id: r.score for r in score_texts(docs, F.col("base")).collect()}
+    assert got == {d: pytest.approx(brute_code_length(counts, (t or "").encode().lower()), rel=1e-5) for d, t, _ in rows}
+    # What was learnt of the rare script predicts it far better than its bytes' shares alone.
+    assert got[100] > -0.5 * len(rare[8:40].encode())
 
 
 def test_scores_of_odd_rows(spark):
