@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlink.llm.text import ascii_lower, join_small, without
+from ledgerlink.llm.text import ascii_lower, digest, join_small, one_of_each
 from ledgerlink.sources.store import materialize
 
 HEAD_CHARS = 64
@@ -61,6 +61,7 @@ def exact_copies(
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text a row with a larger id repeats."""
-    gone = exact_copies(docs, id_col, text_col).where(~F.col("kept")).select(id_col)
-    return without(docs, materialize(gone), id_col)
+    """``docs`` with one row of each group of equal texts, one with the largest id."""
+    found = exact_copies(docs, id_col, text_col, {"_digest": digest(F.col(text_col))}).where("group_size > 1")
+    rows = found.select(F.col(id_col).alias("_id"), "_digest", F.col("_digest").alias("_group"), F.col("kept").alias("_first"))
+    return one_of_each(docs, materialize(rows), id_col, text_col)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlink.functions.graph import connected_components
 from ledgerlink.llm.sets import Pruner, linked_sets, sorted_elements
-from ledgerlink.llm.text import hashes, join_small, shingles, utf8, without
+from ledgerlink.llm.text import digest, hashes, join_small, one_of_each, shingles, utf8
 from ledgerlink.sources.store import materialize
 
 BANDS, BAND_ROWS = 36, 5
@@ -122,9 +122,16 @@ def near_duplicates(
     other alone.  Rows that repeat an id count as rows; a null id is a class of
     its own unless a linked row has an id.
     """
+    return _classes(docs, threshold, words, id_col, text_col).select(
+        F.col("_id").alias(id_col), "class_id", "class_size", "n_links"
+    )
+
+
+def _classes(docs: DataFrame, threshold: float, words: int, id_col: str, text_col: str) -> DataFrame:
+    """What ``near_duplicates`` finds, with the digest of each text and a key of its class."""
     text = F.col(text_col).cast("string")
-    sketches = docs.select(F.col(id_col).alias("_id"), _sketches(words)(text).alias("_s"))
-    sketches = materialize(sketches.select("_id", "_s.set_id", "_s.bands"))
+    sketches = docs.select(F.col(id_col).alias("_id"), digest(text).alias("_digest"), _sketches(words)(text).alias("_s"))
+    sketches = materialize(sketches.select("_id", "_digest", "_s.set_id", "_s.bands"))
 
     bands = sketches.select("set_id", F.explode("bands").alias("_band"))
     shared = bands.groupBy("_band").agg(F.min("set_id").alias("_least"), F.max("set_id").alias("_most"))
@@ -148,14 +155,15 @@ def near_duplicates(
     by_set = materialize(by_set)
     by_class = by_set.groupBy("_class").agg(F.min("_rep").alias("class_id"), F.sum("copies").alias("class_size"))
     about = materialize(by_set.join(by_class, "_class").select(
-        "set_id", "class_id", "class_size", (F.col("copies") - 1 + F.coalesce("_links", F.lit(0))).alias("n_links")
+        "set_id", "_class", "class_id", "class_size", (F.col("copies") - 1 + F.coalesce("_links", F.lit(0))).alias("n_links")
     ))
-    return sketches.select("_id", "set_id").join(about, "set_id").select(
-        F.col("_id").alias(id_col), "class_id", "class_size", "n_links"
-    )
+    return sketches.select("_id", "_digest", "set_id").join(about, "set_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one document of each class, that with the smallest id."""
-    found = near_duplicates(docs, id_col=id_col, **options)
-    return without(docs, materialize(found.where(~F.col(id_col).eqNullSafe(F.col("class_id"))).select(id_col)), id_col)
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, words: int = 5, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``docs`` with one document of each class, one with the smallest id."""
+    found = _classes(docs, threshold, words, id_col, text_col).where("class_size > 1")
+    rows = found.select("_id", "_digest", F.col("_class").alias("_group"), F.col("_id").eqNullSafe(F.col("class_id")).alias("_first"))
+    return one_of_each(docs, materialize(rows), id_col, text_col)

@@ -16,6 +16,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlink.sources.store import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Most rows that a join may copy to every executor; larger sides are shuffled.
@@ -63,7 +65,28 @@ def join_small(left: DataFrame, right: DataFrame, on, how: str = "inner") -> Dat
     return left.join(F.broadcast(right) if small else right, on, how)
 
 
-def without(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """The rows of ``docs`` whose id isn't in ``ids``, a materialised one-column table."""
-    ids = ids.toDF("_gone")
-    return join_small(docs, ids, docs[id_col].eqNullSafe(ids["_gone"]), "left_anti")
+def digest(text: Column) -> Column:
+    """The same for two texts only if they are equal in lower case; a null text is empty."""
+    return F.sha2(ascii_lower(F.coalesce(text.cast("string"), F.lit(""))), 256)
+
+
+def one_of_each(docs: DataFrame, rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with one row of each group.
+
+    ``rows``, a materialised table, has every row's ``_id``, the ``_digest`` of its text, its
+    ``_group``, and whether a row with this id may stay (``_first``).  Ids can repeat or be
+    null: the least digest decides between different texts, and of equal rows any one stays.
+    """
+    first = rows.where("_first")
+    ties = materialize(
+        first.groupBy("_group").agg(F.min("_digest").alias("_kept"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    )
+    tied = join_small(first, ties, "_group").select("_id", "_digest", (F.col("_digest") == F.col("_kept")).alias("_again"))
+    marks = rows.where("not _first").select("_id", "_digest", F.lit(False).alias("_again")).unionByName(tied)
+    marks = materialize(marks.distinct().toDF("_mark_id", "_mark_digest", "_mark_again"))
+    same = docs[id_col].eqNullSafe(marks["_mark_id"]) & (digest(docs[text_col]) == marks["_mark_digest"])
+    left = join_small(docs, marks, same, "left_anti")
+    if ties.isEmpty():
+        return left
+    again = join_small(docs, marks.where("_mark_again"), same).dropDuplicates(["_mark_id", "_mark_digest"])
+    return left.unionByName(again.drop(*marks.columns))

@@ -85,10 +85,18 @@ def test_copies_of_odd_rows(spark):
                    (5, 6, 2, False), (6, 6, 2, True), (7, 7, 1, True)]
     left = drop_exact_copies(docs)
     assert left.columns == docs.columns
-    assert sorted(r.doc_id for r in left.collect()) == [2, 3, 3, 4, 6, 7]
+    assert sorted(r.doc_id for r in left.collect()) == [2, 3, 4, 6, 7]
     assert exact_copies(docs.limit(0)).count() == 0
 
 
+def test_one_exact_copy_stays_whatever_the_ids(spark):
+    rows = [(None, "copied"), (1, "Copied"), (None, "own"), (2, "own too"), (3, "copied"), (2, "copied"), (None, "twice"), (None, "Twice"), (3, "last")]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA)
+    left = drop_exact_copies(docs)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in left.collect()) == [(0, "own"), (0, "twice"), (2, "own too"), (3, "copied"), (3, "last")]
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_classes_match_brute_force(spark, request, folder):
     folder = request.getfixturevalue(folder)
@@ -110,6 +118,15 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    base = [f"w{i}" for i in range(60)]
+    near = [" ".join([*base[:i], "other", *base[i + 1 :]]) for i in (0, 59)]
+    rows = [(None, near[0]), (1, " ".join(base)), (1, near[1]), (1, "own"), (None, "own too"), (2, "twice"), (2, "twice"), (None, near[0])]
+    left = drop_near_duplicates(spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA))
+    got = [(r.doc_id, len(r.text.split())) for r in left.collect()]
+    assert sorted(got, key=str) == [(1, 1), (1, 60), (2, 1), (None, 2)]
+
+
 def test_a_large_group_spans_several_chunks(spark):
     """900 texts that differ in one word each: more than two chunks of one cluster."""
     base = [f"w{i}" for i in range(80)]
