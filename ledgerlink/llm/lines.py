@@ -25,6 +25,8 @@ from ledgerlink.sources.store import materialize
 # words that share a slot only make prefixes a little less selective.
 SLOTS = 1 << 24
 ENTRIES_AT_ONCE = 50_000
+# The sort key of a line's words has 22 bits for the line.
+LINES_AT_ONCE = 1 << 22
 
 
 def line_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -53,6 +55,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def distinct_ranked(words: np.ndarray, counts: np.ndarray, commonness: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each line's distinct words, rarest first: the line, the word and its position."""
+    if len(counts) > LINES_AT_ONCE:
+        ends, parts = np.append(0, np.cumsum(counts)), []
+        for i in range(0, len(counts), LINES_AT_ONCE):
+            own = counts[i : i + LINES_AT_ONCE]
+            line, found, rank = distinct_ranked(words[ends[i] : ends[i + len(own)]], own, commonness)
+            parts.append((line + i, found, rank))
+        return tuple(np.concatenate(p) for p in zip(*parts))
     line = np.repeat(np.arange(len(counts)), counts)
     common = commonness[(words % np.uint64(SLOTS)).astype(np.int64)].astype(np.uint64)
     # One number sorts by line, commonness and word, as far as 34 bits tell words apart.

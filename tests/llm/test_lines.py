@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 import pytest
 
-from ledgerlink.llm.lines import remove_repeated_lines
+from ledgerlink.llm.lines import SLOTS, distinct_ranked, remove_repeated_lines
 from ledgerlink.llm.queries import line_repeats_removed
 from ledgerlink.sources.tables import table_path
 
@@ -55,3 +56,10 @@ def test_similar_and_odd_lines(spark):
     got = {r.doc_id: (r.n_lines, r.n_removed, hashlib.sha256(r.text.encode()).hexdigest()) for r in remove_repeated_lines(docs).collect()}
     assert got == brute(rows)
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_words_of_millions_of_lines_stay_apart():
+    n = (1 << 22) + 3
+    words = np.arange(n, dtype=np.uint64)[::-1] << np.uint64(35)
+    line, found, rank = distinct_ranked(words, np.ones(n, np.int64), np.ones(SLOTS, np.uint8))
+    assert (line == np.arange(n)).all() and (found == words).all() and not rank.any()
