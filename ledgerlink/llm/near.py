@@ -138,11 +138,13 @@ def _classes(docs: DataFrame, threshold: float, words: int, id_col: str, text_co
     shared = shared.where("_least < _most").select("_band", "_least")
     clusters = connected_components(bands.join(shared, "_band").select("set_id", "_least"))
 
-    sets = sketches.groupBy("set_id").agg(F.min("_id").alias("_rep"), F.count(F.lit(1)).alias("copies"))
+    sets = sketches.groupBy("set_id").agg(F.min("_id").alias("_rep"), F.min(F.struct("_id", "_digest")).alias("_at"), F.count(F.lit(1)).alias("copies"))
     members = materialize(
         clusters.toDF("set_id", "cluster").join(sets, "set_id").select("*", F.lit(0).cast("long").alias("place"))
     )
-    whole = join_small(docs.select(F.col(id_col).alias("_doc"), text.alias("_text")), members, F.col("_doc").eqNullSafe(F.col("_rep")))
+    # Different texts can share an id or have none, so a set's text is found by its digest too.
+    named = docs.select(F.col(id_col).alias("_doc"), text.alias("_text"), digest(text).alias("_own"))
+    whole = join_small(named, members, F.col("_doc").eqNullSafe(F.col("_at._id")) & (F.col("_own") == F.col("_at._digest")))
     whole = whole.select("set_id", "cluster", "copies", "place", _element_column(words)("_text").alias("elements"))
     links = materialize(linked_sets(whole.dropDuplicates(["set_id"]), threshold, bayesian_pruner(threshold)))
 

@@ -127,6 +127,15 @@ def test_one_near_copy_stays_whatever_the_ids(spark):
     assert sorted(got, key=str) == [(1, 1), (1, 60), (2, 1), (None, 2)]
 
 
+def test_near_copies_are_found_among_texts_with_one_id(spark):
+    rows = []
+    for i in range(20):
+        words = [f"t{i}w{j}" for j in range(60)]
+        rows += [(7 if i % 2 else None, " ".join(words)), (7 if i % 2 else None, " ".join([*words[:-1], "other"]))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.class_size, r.n_links) for r in found] == [(2, 1)] * 40
+
+
 def test_a_large_group_spans_several_chunks(spark):
     """900 texts that differ in one word each: more than two chunks of one cluster."""
     base = [f"w{i}" for i in range(80)]
