@@ -38,10 +38,10 @@ def line_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return words, counts, *(np.fromiter((x[k] for x in lines), np.int64, len(lines)) for k in (0, 1))
 
 
-def _slices(batch: pa.RecordBatch, rows: int = 1_000) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+def _slices(batch: pa.RecordBatch, rows: int = 1_000) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     for i in range(0, batch.num_rows, rows):
         part = batch.slice(i, rows)
-        yield part.column(0), utf8(part.column(1))
+        yield part, utf8(part.column("text"))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +80,7 @@ def _outline(commonness, threshold: float):
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = commonness.value
         for batch in batches:
-            for ids, texts in _slices(batch):
+            for part, texts in _slices(batch):
                 words, counts, text, place = line_words([t.lower() for t in texts])
                 if not len(counts):
                     continue
@@ -96,8 +96,8 @@ def _outline(commonness, threshold: float):
                 prefixes = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[first].view(np.int64)))
                 ranks = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rank[first].astype(np.int32)))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(text)), pa.array(place), pa.array(set_id), pa.array(size.astype(np.int32)), *(pa.array(b.view(np.int64)) for b in bits), prefixes, ranks],
-                    ["id", "line", "set_id", "size", "bits0", "bits1", "prefix", "ranks"],
+                    [*(part.column(c).take(pa.array(text)) for c in ("id", "copy")), pa.array(place), pa.array(set_id), pa.array(size.astype(np.int32)), *(pa.array(b.view(np.int64)) for b in bits), prefixes, ranks],
+                    ["id", "copy", "line", "set_id", "size", "bits0", "bits1", "prefix", "ranks"],
                 )
 
     return outline
@@ -169,7 +169,8 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str =
     lower case); one goes if an earlier line, in the order of ids and then of places,
     has a Jaccard similarity of ``threshold`` or more, whether or not that one stays.
     Lines without words stay and don't count.  Null texts become empty, texts with a
-    null id come first, and rows that repeat an id lose the same lines.
+    null id come first, those that share an id are in the order of their hashes, and
+    rows that repeat both id and text lose the same lines.
     """
     spark = docs.sparkSession
     named = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
@@ -180,10 +181,12 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str =
     # One byte per slot: 1 for words that no other line can share, above that by the logarithm.
     commonness = spark.sparkContext.broadcast((1 + 4 * np.log2(total)).astype(np.uint8))
 
+    # Different texts can share an id or have none; the hash tells them apart.
+    named = named.withColumn("copy", F.xxhash64("text"))
     id_type = named.schema["id"].dataType.simpleString()
     lines = materialize(named.mapInArrow(
         _outline(commonness, threshold),
-        f"id {id_type}, line long, set_id long, size int, bits0 long, bits1 long, prefix array<long>, ranks array<int>",
+        f"id {id_type}, copy long, line long, set_id long, size int, bits0 long, bits1 long, prefix array<long>, ranks array<int>",
     ))
     own = ("set_id", "size", "bits0", "bits1")
     entries = (
@@ -194,11 +197,11 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str =
     links = dealt.groupBy("_bundle").applyInArrow(_filter_pairs(threshold), "set_id long, other long")
     clusters = connected_components(links).toDF("set_id", "cluster")
 
-    firsts = lines.groupBy("set_id").agg(F.min(F.struct("id", "line")).alias("at"), F.count(F.lit(1)).alias("copies"))
+    firsts = lines.groupBy("set_id").agg(F.min(F.struct("id", "copy", "line")).alias("at"), F.count(F.lit(1)).alias("copies"))
     firsts = materialize(firsts)
     turn = F.row_number().over(Window.partitionBy("cluster").orderBy("at", "set_id")).cast("long")
     members = materialize(clusters.join(firsts, "set_id").select("set_id", "cluster", "copies", "at", turn.alias("place")))
-    texts = join_small(named.dropDuplicates(["id", "text"]), members, F.col("id").eqNullSafe(F.col("at.id")))
+    texts = join_small(named.dropDuplicates(["id", "text"]), members, F.col("id").eqNullSafe(F.col("at.id")) & (F.col("copy") == F.col("at.copy")))
     elements = F.arrow_udf(_element_column, "binary")("text", "at.line")
     sets = texts.select("set_id", "cluster", "copies", "place", elements.alias("elements")).dropDuplicates(["set_id"])
     linked = linked_sets(sets, threshold).groupBy("set_id").agg(F.min("first").alias("place"))
@@ -207,7 +210,7 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str =
     linked = linked.join(members.select("set_id", "cluster"), "set_id").join(partner, ["cluster", "place"]).select("set_id", "_earliest")
     limits = firsts.join(linked, "set_id", "left").where("copies > 1 or _earliest is not null")
     limits = materialize(limits.select("set_id", F.least("at", "_earliest").alias("_limit")))
-    repeated = join_small(lines.select("id", "line", "set_id"), limits, "set_id").where(F.struct("id", "line") > F.col("_limit"))
-    gone = materialize(repeated.groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("_gone")))
+    repeated = join_small(lines.select("id", "copy", "line", "set_id"), limits, "set_id").where(F.struct("id", "copy", "line") > F.col("_limit"))
+    gone = materialize(repeated.groupBy(F.col("id").alias("_id"), F.col("copy").alias("_copy")).agg(F.collect_set("line").alias("_gone")))
     cleaned = F.arrow_udf(_drop_lines, "struct<text: string, n_lines: long, n_removed: long>")("text", "_gone")
-    return join_small(named, gone, F.col("id").eqNullSafe(F.col("_id")), "left").select(F.col("id").alias(id_col), cleaned.alias("_c")).select(id_col, "_c.*")
+    return join_small(named, gone, F.col("id").eqNullSafe(F.col("_id")) & (F.col("copy") == F.col("_copy")), "left").select(F.col("id").alias(id_col), cleaned.alias("_c")).select(id_col, "_c.*")

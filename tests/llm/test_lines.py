@@ -63,3 +63,11 @@ def test_words_of_millions_of_lines_stay_apart():
     words = np.arange(n, dtype=np.uint64)[::-1] << np.uint64(35)
     line, found, rank = distinct_ranked(words, np.ones(n, np.int64), np.ones(SLOTS, np.uint8))
     assert (line == np.arange(n)).all() and (found == words).all() and not rank.any()
+
+
+def test_texts_that_share_an_id_keep_their_own_lines(spark):
+    near = " ".join(f"w{i}" for i in range(10))
+    rows = [(1, f"same line here\n{near}"), (5, f"clean\nsame line here\n{near} x"), (5, "other words\nkeep this line\nand this"), (5, "short"),
+            (None, "p q r\np q r"), (None, "u v w\nno repeat"), (None, "brief")]
+    left = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in left) == sorted([rows[0][1], "clean", rows[2][1], "short", "p q r", rows[5][1], "brief"])
