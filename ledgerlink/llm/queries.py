@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlink.llm.exact import exact_copies
+from ledgerlink.llm.infill import fill_in_middle, restored
+from ledgerlink.llm.leaks import find_leaks
 from ledgerlink.llm.lines import remove_repeated_lines
 from ledgerlink.llm.mixing import mix_sources
 from ledgerlink.llm.near import near_duplicates
@@ -103,3 +105,22 @@ def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the strings of 100 bytes that occur earlier."""
     cut = remove_repeats(_read(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document are from the folder's ``benchmark``, and from which items."""
+    found = find_leaks(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def infill_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle moved, as digests of the new text and of the text rebuilt from it."""
+    moved = fill_in_middle(_read(spark, folder, "documents"))
+    return moved.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"),
+    )
