@@ -42,9 +42,7 @@ def latest_edits(edits: DataFrame) -> DataFrame:
     """Per account: the edit with the greatest ``edit_id`` and the first edit's time.
 
     Columns ``account_id, last`` (a struct of the edit) and ``first``
-    (struct of the smallest ``edit_id`` and its ``modified_at``).  Inputs may
-    hold repeats and earlier results of this function's shape merged in by
-    ``merge_latest``.
+    (struct of the smallest ``edit_id`` and its ``modified_at``).  Edits may repeat.
     """
     fields = ["edit_id", "action", "modified_at", *ACCOUNT_FIELDS]
     return edits.groupBy("account_id").agg(
@@ -53,11 +51,9 @@ def latest_edits(edits: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest(state: DataFrame, update: DataFrame) -> DataFrame:
-    """Merge two ``latest_edits`` tables: greatest last edit, smallest first edit."""
-    return state.unionByName(update).groupBy("account_id").agg(
-        F.max("last").alias("last"), F.min("first").alias("first")
-    )
+def merge_latest(latest: DataFrame) -> DataFrame:
+    """``latest_edits`` of several batches as one: greatest last edit, smallest first edit."""
+    return latest.groupBy("account_id").agg(F.max("last").alias("last"), F.min("first").alias("first"))
 
 
 def edited_rows(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
@@ -94,17 +90,6 @@ def current_accounts(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
     return untouched.select(*SNAPSHOT_COLUMNS).unionByName(edited_rows(snapshot, latest))
 
 
-def merge_current(current: DataFrame, snapshot: DataFrame, updated: DataFrame) -> DataFrame:
-    """Merge the latest edits of some accounts into the current account table.
-
-    ``updated`` holds, for each account it names, the latest edit over all
-    edits so far; those accounts are replaced (or dropped when deleted),
-    every other row is kept.  Applying the same update twice changes nothing.
-    """
-    kept = current.join(updated, current["id"] == updated["account_id"], "left_anti")
-    return kept.select(*SNAPSHOT_COLUMNS).unionByName(edited_rows(snapshot, updated))
-
-
 def late_edits(edits: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Edits that arrived after a newer edit of the same account.
 

@@ -156,7 +156,7 @@ def distinct_postings(postings: DataFrame) -> DataFrame:
     return postings.dropDuplicates()
 
 
-def post_invoices(invoices: DataFrame, postings: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+def post_invoices(invoices: DataFrame, postings: DataFrame | None, keys: DataFrame | None = None) -> DataFrame:
     """The whole new invoices table with accepted postings applied.
 
     Keys are compared exactly.  An accepted key overwrites the three posting
@@ -181,6 +181,49 @@ def post_invoices(invoices: DataFrame, postings: DataFrame, keys: DataFrame | No
     )
 
 
+def with_keys_of(rows: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The rows whose posting key occurs in ``keyed``."""
+    keys = keyed.select(*[F.col(k).alias(f"_w_{k}") for k in KEY])
+    return rows.join(keys, [F.col(k) == F.col(f"_w_{k}") for k in KEY], "left_semi")
+
+
+def posting_changes(invoices: DataFrame, before: DataFrame, after: DataFrame, batch: int) -> DataFrame:
+    """The invoices whose posting fields differ once ``after`` holds instead of ``before``.
+
+    Both are ``posting_keys``.  Per invoice: ``guid, batch``, the new posting fields, and
+    the values they replace as ``replaced_...``.
+    """
+    old = post_invoices(invoices, None, before).select(
+        F.col("guid").alias("_guid"), *[F.col(c).alias(f"replaced_{c}") for c in POSTING_FIELDS]
+    )
+    both = post_invoices(invoices, None, after).join(old, F.col("guid") == F.col("_guid"))
+    same = [F.col(c).eqNullSafe(F.col(f"replaced_{c}")) for c in POSTING_FIELDS]
+    return both.where(~(same[0] & same[1] & same[2])).select(
+        "guid", F.lit(batch).cast("bigint").alias("batch"), *POSTING_FIELDS, *[f"replaced_{c}" for c in POSTING_FIELDS]
+    )
+
+
+def newest_changes(changes: DataFrame) -> DataFrame:
+    """Each invoice's ``posting_changes`` row of its last batch."""
+    columns = [c for c in changes.columns if c != "guid"]
+    last = changes.groupBy("guid").agg(F.max(F.struct("batch", *[c for c in columns if c != "batch"])).alias("_last"))
+    return last.select("guid", *[F.col(f"_last.{c}").alias(c) for c in columns])
+
+
+def apply_changes(invoices: DataFrame, changes: DataFrame) -> DataFrame:
+    """``invoices`` with the posting fields of ``changes``, which has one row per invoice."""
+    new = changes.select(F.col("guid").alias("_guid"), *[F.col(c).alias(f"_new_{c}") for c in POSTING_FIELDS])
+    changed = F.col("_guid").isNotNull()
+    return invoices.join(new, F.col("guid") == F.col("_guid"), "left").select(
+        *[F.when(changed, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in POSTING_FIELDS else c for c in invoices.columns]
+    )
+
+
+def final_rejections(rejected: DataFrame) -> DataFrame:
+    """Each rejected posting once; a key without an invoice may turn out to conflict as well."""
+    return rejected.groupBy(*[c for c in rejected.columns if c != "reason"]).agg(F.min("reason").alias("reason"))
+
+
 def rejected_postings(invoices: DataFrame, postings: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Distinct postings that are not applied, with ``reason``.
 
@@ -191,7 +234,7 @@ def rejected_postings(invoices: DataFrame, postings: DataFrame, keys: DataFrame
     if keys is None:
         keys = posting_keys(distinct)
     keys = keys.select(*[F.col(k).alias(f"_c_{k}") for k in KEY], "conflicting")
-    known = invoices.select(*[F.col(k).alias(f"_i_{k}") for k in KEY]).distinct()
+    known = with_keys_of(invoices, keys.toDF(*KEY, "conflicting")).select(*[F.col(k).alias(f"_i_{k}") for k in KEY]).distinct()
     with_flag = distinct.join(
         keys, (F.col("id") == F.col("_c_id")) & (F.col("owner_type") == F.col("_c_owner_type")), "left"
     ).join(

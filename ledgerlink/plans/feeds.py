@@ -11,14 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlink.operators import audit
 from ledgerlink.operators import edits as ed
 from ledgerlink.operators import history
-from ledgerlink.operators.references import link_facts
-from ledgerlink.operators.sync import CUSTOMER_ASSIGNMENTS, VENDOR_ASSIGNMENTS, sync_target
 from ledgerlink.plans.catalog import catalog_lines
 from ledgerlink.profiles import CUSTOMER, VENDOR
-from ledgerlink.sources.store import materialize, new_run_dir, read_latest
+from ledgerlink.sources.store import new_run_dir, read_latest
 from ledgerlink.sources.tables import read_named, table_path
 from ledgerlink.streaming import jobs
 
@@ -60,35 +57,26 @@ def _account_feed(spark: SparkSession, folder: str, job: str, outputs: dict[str,
 
 def current_accounts_from_edits(spark: SparkSession, folder: str) -> DataFrame:
     """The account table kept current from the change feed."""
-    return read_latest(spark, f"{_account_feed(spark, folder, 'current_accounts', {})}/current", "accounts")
+    root = _account_feed(spark, folder, "current_accounts", {})
+    return jobs.read_current_accounts(spark, root, read_named(spark, folder, "crm_accounts"))
 
 
 def periodic_customer_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The customer link audit, republished after every batch of edits."""
-    customers = read_named(spark, folder, "ledger_customers")
-
-    def report(current: DataFrame) -> DataFrame:
-        facts = materialize(link_facts(current, CUSTOMER))
-        return audit.audit_report(facts, audit.ledger_keys(customers), CUSTOMER)
-
-    root = _account_feed(spark, folder, "periodic_customer_audit", {"audit": report})
-    return read_latest(spark, f"{root}/audit", "result")
+    report = jobs.link_report(read_named(spark, folder, "ledger_customers"), CUSTOMER)
+    return read_latest(spark, _account_feed(spark, folder, "periodic_customer_audit", {"audit": report}) + "/audit", "result")
 
 
 def periodic_customer_sync(spark: SparkSession, folder: str) -> DataFrame:
     """The customer address sync, republished after every batch of edits."""
-    customers = read_named(spark, folder, "ledger_customers")
-    outputs = {"customers": lambda current: sync_target(customers, current, CUSTOMER, CUSTOMER_ASSIGNMENTS)}
-    root = _account_feed(spark, folder, "periodic_customer_sync", outputs)
-    return read_latest(spark, f"{root}/customers", "result")
+    customers = jobs.synced_table(read_named(spark, folder, "ledger_customers"), CUSTOMER)
+    return read_latest(spark, _account_feed(spark, folder, "periodic_customer_sync", {"customers": customers}) + "/customers", "result")
 
 
 def periodic_vendor_sync(spark: SparkSession, folder: str) -> DataFrame:
     """The vendor address sync, republished after every batch of edits."""
-    vendors = read_named(spark, folder, "ledger_vendors")
-    outputs = {"vendors": lambda current: sync_target(vendors, current, VENDOR, VENDOR_ASSIGNMENTS)}
-    root = _account_feed(spark, folder, "periodic_vendor_sync", outputs)
-    return read_latest(spark, f"{root}/vendors", "result")
+    vendors = jobs.synced_table(read_named(spark, folder, "ledger_vendors"), VENDOR)
+    return read_latest(spark, _account_feed(spark, folder, "periodic_vendor_sync", {"vendors": vendors}) + "/vendors", "result")
 
 
 INVOICE_LINE_SCHEMA = (
@@ -107,6 +95,6 @@ def invoice_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def posting_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Posting requests applied to invoices as they arrive; returns the invoices."""
-    root = new_run_dir(spark, "posting_stream")
-    jobs.run_posting_stream(spark, _feed(spark, folder, "postings"), read_named(spark, folder, "invoices"), root)
-    return read_latest(spark, root, "invoices")
+    root, invoices = new_run_dir(spark, "posting_stream"), read_named(spark, folder, "invoices")
+    jobs.run_posting_stream(spark, _feed(spark, folder, "postings"), invoices, root)
+    return jobs.read_posted_invoices(spark, root, invoices)

@@ -8,17 +8,17 @@ published as versions (see ``sources.store``): a batch that is replayed after
 a failure republishes the same content, and readers only ever see whole
 versions.
 
-* The account feed keeps, in Spark's state store, each account's edit with
-  the greatest ``edit_id`` and its first edit.  Max/min are idempotent and
-  order-free, so late edits never overwrite newer ones and redeliveries do
-  nothing.  Each batch merges the updated accounts into the current-accounts
-  table and reruns whichever downstream jobs were asked for (audit, sync).
-* Feed de-duplication is a streaming ``dropDuplicates`` on ``edit_id`` into
-  the exactly-once file sink.
+* The account feed and the posting stream keep change logs (see
+  ``sources.changes``): a batch writes the latest edits of its own accounts, or the
+  invoices that its own posting keys change, and readers merge them with the original
+  table.  Late edits never overwrite newer ones and redeliveries do nothing.  Each
+  batch of edits reruns whichever downstream jobs were asked for (audit, sync).
+* Feed de-duplication is a streaming ``dropDuplicates`` on ``edit_id`` into the
+  exactly-once file sink; the ids seen so far are kept on disk, not in memory.
 * Article requests are resolved per batch against the static catalog; each
   batch's rows are committed once through a commit log.
-* Posting requests accumulate per batch; keys that later turn out to
-  conflict are withdrawn again, as the batch job would decide.
+* A posting key that later turns out to conflict is withdrawn again, as the batch job
+  would decide.
 """
 
 from __future__ import annotations
@@ -38,9 +38,9 @@ from ledgerlink.operators.references import link_facts
 from ledgerlink.operators.search import CatalogIndex
 from ledgerlink.operators.sync import CUSTOMER_ASSIGNMENTS, VENDOR_ASSIGNMENTS, sync_target
 from ledgerlink.profiles import VENDOR, SyncProfile
+from ledgerlink.sources.changes import ChangeLog
 from ledgerlink.sources.store import (
     is_directory,
-    latest_version,
     materialize,
     path_exists,
     publish_version,
@@ -49,6 +49,10 @@ from ledgerlink.sources.store import (
 
 Output = Callable[[DataFrame], DataFrame]
 
+# Keeps the keys that a stream has seen on disk, so that they may outgrow an executor's memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_source(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A streaming read of the Parquet files at ``path``.
@@ -71,6 +75,16 @@ def _run_available(query) -> None:
         raise query.exception()
 
 
+def _edit_log(spark: SparkSession, root: str) -> ChangeLog:
+    return ChangeLog(spark, f"{root}/edits", ed.merge_latest)
+
+
+def read_current_accounts(spark: SparkSession, root: str, snapshot: DataFrame) -> DataFrame:
+    """``snapshot`` with all edits that ``run_account_feed`` has applied below ``root``."""
+    log = _edit_log(spark, root)
+    return ed.current_accounts(snapshot, log.read()) if log.folders else snapshot.select(*ed.SNAPSHOT_COLUMNS)
+
+
 def run_account_feed(
     spark: SparkSession,
     feed: DataFrame,
@@ -80,36 +94,27 @@ def run_account_feed(
 ) -> None:
     """Apply a stream of account edits to ``snapshot``, publishing per batch.
 
-    Spark's state store keeps each account's latest and first edit
-    (``update`` mode hands each batch the accounts it changed, with their
-    aggregate over all edits so far).  Each batch replaces those accounts in
-    the current table and publishes it below ``<root>/current`` (table
-    ``accounts``), then, for each ``outputs`` entry, a folder of that name
-    with table ``result`` computed from the current accounts.  Versions are
-    labelled with the greatest ``edit_id`` applied so far; nothing older than
-    the last published version is published.
+    A batch writes the latest edit of each account that it names, and nothing of the
+    others; ``read_current_accounts`` merges all batches with ``snapshot``.  Then, for each
+    ``outputs`` entry, a folder of that name gets a version with table ``result``, computed
+    from the current accounts.  Versions are labelled with the greatest ``edit_id`` applied
+    so far.  A late batch, whose edits are all older, may hold the only edits of some
+    accounts, so it is published too, under the same label as the version before it.
     """
-    outputs = outputs or {}
-    found = latest_version(spark, f"{root}/current")
-    last = {"label": found[0] if found else None, "dir": found[1] if found else None}
+    log = _edit_log(spark, root)
 
-    def apply(updated: DataFrame, batch_id: int) -> None:
-        if updated.isEmpty():
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        folder = log.write(ed.latest_edits(batch))
+        newest = spark.read.parquet(folder).agg(F.max("last.edit_id")).first()[0]
+        if newest is None:
             return
-        batch_max = int(updated.agg(F.max("last.edit_id")).first()[0])
-        label = batch_max if last["label"] is None else max(last["label"], batch_max)
-        previous = snapshot if last["dir"] is None else spark.read.parquet(f"{last['dir']}/accounts")
-        current = ed.merge_current(previous, snapshot, updated)
-        version = publish_version(spark, f"{root}/current", label, {"accounts": current})
-        last.update(label=label, dir=version)
-        current = spark.read.parquet(f"{version}/accounts")
-        for name, build in outputs.items():
-            publish_version(spark, f"{root}/{name}", label, {"result": build(current)})
+        log.publish(folder, newest)
+        current = ed.current_accounts(snapshot, log.read())
+        for name, build in (outputs or {}).items():
+            publish_version(spark, f"{root}/{name}", log.label, {"result": build(current)})
 
     query = (
-        ed.latest_edits(feed)
-        .writeStream.outputMode("update")
-        .foreachBatch(apply)
+        feed.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -119,16 +124,22 @@ def run_account_feed(
 
 def run_edit_dedup(feed: DataFrame, out_dir: str) -> None:
     """Append each edit once to ``out_dir`` (Parquet file sink, exactly once)."""
-    query = (
-        feed.dropDuplicates(["edit_id"])
-        .writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", f"{out_dir}_checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run_available(query)
+    conf = feed.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (
+            feed.dropDuplicates(["edit_id"])
+            .writeStream.format("parquet")
+            .option("path", out_dir)
+            .option("checkpointLocation", f"{out_dir}_checkpoint")
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+        _run_available(query)
+    finally:
+        conf.unset(STATE_STORE) if before is None else conf.set(STATE_STORE, before)
 
 
 def _commit_batch(spark: SparkSession, root: str, batch_id: int, df: DataFrame) -> None:
@@ -175,32 +186,48 @@ def run_invoice_line_stream(spark: SparkSession, requests: DataFrame, lines: Dat
     _run_available(query)
 
 
+def _posting_logs(spark: SparkSession, root: str) -> tuple[ChangeLog, ChangeLog, ChangeLog]:
+    """The postings seen, the invoices changed and the postings rejected so far."""
+    return (
+        ChangeLog(spark, f"{root}/postings", inv.distinct_postings),
+        ChangeLog(spark, f"{root}/invoice_changes", inv.newest_changes),
+        ChangeLog(spark, f"{root}/rejected_postings", inv.final_rejections),
+    )
+
+
+def read_posted_invoices(spark: SparkSession, root: str, invoices: DataFrame) -> DataFrame:
+    """``invoices`` with all postings that ``run_posting_stream`` has applied below ``root``."""
+    _, changes, _ = _posting_logs(spark, root)
+    return inv.apply_changes(invoices, changes.read()) if changes.folders else invoices
+
+
+def read_rejected_postings(spark: SparkSession, root: str) -> DataFrame:
+    """The postings that ``run_posting_stream`` has put into quarantine below ``root``."""
+    return _posting_logs(spark, root)[2].read()
+
+
 def run_posting_stream(spark: SparkSession, postings: DataFrame, invoices: DataFrame, root: str) -> None:
-    """Apply posting requests as they arrive; publish invoices and quarantine per batch.
+    """Apply posting requests as they arrive, and quarantine those that are rejected.
 
-    Every batch adds its distinct postings to the set seen so far, and the
-    invoices are re-derived from the original table with the keys accepted
-    so far, so a key that becomes conflicting is withdrawn again.
+    A batch looks up the earlier postings of its own keys and writes the invoices whose
+    posting fields change by it, with the values that they replace.  Where a key turns
+    out to conflict, its invoices get their original values back.
     """
+    seen, changes, rejected = _posting_logs(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        arrived = seen.write(inv.distinct_postings(batch))
+        new = spark.read.parquet(arrived)
+        if new.isEmpty():
             return
-        found = latest_version(spark, root)
-        seen = batch if found is None else spark.read.parquet(f"{found[1]}/postings").unionByName(batch)
-        seen = inv.distinct_postings(seen)
-        seen = materialize(seen)
-        keys = materialize(inv.posting_keys(seen))
-        publish_version(
-            spark,
-            root,
-            batch_id,
-            {
-                "postings": seen,
-                "invoices": inv.post_invoices(invoices, seen, keys),
-                "rejected_postings": inv.rejected_postings(invoices, seen, keys),
-            },
-        )
+        earlier = materialize(inv.with_keys_of(seen.read(), new)) if seen.folders else new.limit(0)
+        together = materialize(inv.distinct_postings(earlier.unionByName(new)))
+        before, after = (materialize(inv.posting_keys(p)) for p in (earlier, together))
+        touched = materialize(inv.with_keys_of(invoices.select("guid", *inv.KEY, *inv.POSTING_FIELDS), after))
+        changes.publish(changes.write(inv.posting_changes(touched, before, after, batch_id)))
+        rejected.publish(rejected.write(inv.rejected_postings(touched, together, after)))
+        # Last, so that a batch that was stopped before finds the same earlier postings again.
+        seen.publish(arrived)
 
     query = (
         postings.writeStream.foreachBatch(apply)
@@ -211,25 +238,17 @@ def run_posting_stream(spark: SparkSession, postings: DataFrame, invoices: DataF
     _run_available(query)
 
 
-def periodic_sync(
-    spark: SparkSession,
-    feed: DataFrame,
-    snapshot: DataFrame,
-    target: DataFrame,
-    profile: SyncProfile,
-    root: str,
-) -> None:
-    """Rerun the link audit and the address sync of ``profile`` as CRM edits arrive.
-
-    Publishes ``<root>/audit`` and ``<root>/target`` per batch, each from the
-    original ``target`` table and the current accounts, so reruns are
-    harmless.
-    """
-    assignments = VENDOR_ASSIGNMENTS if profile is VENDOR else CUSTOMER_ASSIGNMENTS
+def link_report(target: DataFrame, profile: SyncProfile) -> Output:
+    """An output of ``run_account_feed``: the link audit against the ledger table ``target``."""
 
     def report(current: DataFrame) -> DataFrame:
         facts = materialize(link_facts(current, profile))
         return audit.audit_report(facts, audit.ledger_keys(target), profile)
 
-    outputs = {"audit": report, "target": lambda current: sync_target(target, current, profile, assignments)}
-    run_account_feed(spark, feed, snapshot, root, outputs)
+    return report
+
+
+def synced_table(target: DataFrame, profile: SyncProfile) -> Output:
+    """An output of ``run_account_feed``: ``target``, as it was, with the current accounts' addresses."""
+    assignments = VENDOR_ASSIGNMENTS if profile is VENDOR else CUSTOMER_ASSIGNMENTS
+    return lambda current: sync_target(target, current, profile, assignments)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -11,7 +12,9 @@ from ledgerlink.operators import catalog as cat
 from ledgerlink.operators import edits as ed
 from ledgerlink.operators import invoices as inv
 from ledgerlink.plans.catalog import catalog_lines
-from ledgerlink.sources.store import read_latest
+from ledgerlink.profiles import CUSTOMER, VENDOR
+from ledgerlink.sources.changes import ChangeLog
+from ledgerlink.sources.store import latest_version, read_latest
 from ledgerlink.streaming import jobs
 
 
@@ -35,7 +38,55 @@ def test_account_feed_in_batches_with_resume(spark, sf0001, scratch):
     land(edits, landing, "received_at", 4, 2, 4)
     jobs.run_account_feed(spark, jobs.stream_source(spark, f"{landing}/*", edits.schema, 1), snapshot, root)
     expected = ed.current_accounts(snapshot, ed.latest_edits(edits))
-    assert rows(read_latest(spark, f"{root}/current", "accounts")) == rows(expected)
+    assert rows(jobs.read_current_accounts(spark, root, snapshot)) == rows(expected)
+    assert len(os.listdir(f"{root}/edits")) == 5  # four batches and their entries
+
+
+class Stopped(Exception):
+    """Raised by a test in the middle of a batch."""
+
+
+@pytest.mark.parametrize("profile, table", [(CUSTOMER, "ledger_customers"), (VENDOR, "ledger_vendors")])
+def test_audit_and_sync_after_a_stop_and_a_late_batch(spark, sf0001, scratch, profile, table):
+    edits = spark.read.parquet(f"{sf0001}/account_edits.parquet").where(F.crc32("account_id") % 4 == 0)
+    snapshot = spark.read.parquet(f"{sf0001}/crm_accounts.parquet")
+    target = spark.read.parquet(f"{sf0001}/{table}.parquet")
+    landing, root = f"{scratch}/landing", f"{scratch}/out"
+    # The oldest quarter arrives last; it holds the only edits of some accounts.
+    arrivals = edits.withColumn("place", -F.col("edit_id"))
+    land(arrivals, landing, "place", 4)
+    report, sync, runs = jobs.link_report(target, profile), jobs.synced_table(target, profile), []
+
+    def stopping_sync(current):
+        runs.append(1)
+        if len(runs) == 2:
+            raise Stopped
+        return sync(current)
+
+    def feed():
+        source = jobs.stream_source(spark, f"{landing}/*", arrivals.schema, 1)
+        jobs.run_account_feed(spark, source, snapshot, root, {"audit": report, "target": stopping_sync})
+
+    with pytest.raises(Exception, match="Stopped"):
+        feed()
+    feed()
+    assert len(runs) == 5  # the stopped batch ran again
+    current = ed.current_accounts(snapshot, ed.latest_edits(edits))
+    assert rows(read_latest(spark, f"{root}/audit", "result")) == rows(report(current))
+    by_guid = lambda df: {r["guid"]: r for r in df.collect()}
+    assert by_guid(read_latest(spark, f"{root}/target", "result")) == by_guid(sync(current))
+    assert latest_version(spark, f"{root}/target")[0] == edits.agg(F.max("edit_id")).first()[0]
+
+
+def test_change_log_merges_and_compacts(spark, scratch):
+    newest = lambda df: df.groupBy("key").agg(F.max("value").alias("value"))
+    log = ChangeLog(spark, scratch, newest, most_folders=3)
+    for i in range(7):
+        log.publish(log.write(spark.createDataFrame([(i % 2, i), (9, -i)], "key int, value int")), 10 - i)
+        log = ChangeLog(spark, scratch, newest, most_folders=3)
+        assert len(log.folders) < 3 and log.label == 10
+    log.write(spark.createDataFrame([(9, 99)], "key int, value int"))  # without an entry, as after a stop
+    assert rows(ChangeLog(spark, scratch, newest).read()) == [(0, 6), (1, 5), (9, 0)]
 
 
 def test_feed_dedup_keeps_each_edit_once(spark, sf0001, scratch):
@@ -48,14 +99,40 @@ def test_feed_dedup_keeps_each_edit_once(spark, sf0001, scratch):
     assert rows(spark.read.parquet(out)) == rows(ed.distinct_edits(edits))
 
 
-def test_posting_stream_withdraws_keys_that_later_conflict(spark, sf0001, scratch):
+def test_posting_stream_withdraws_keys_that_later_conflict(spark, sf0001, scratch, monkeypatch):
     invoices = spark.read.parquet(f"{sf0001}/invoices.parquet")
     postings = spark.read.parquet(f"{sf0001}/postings.parquet")
     landing, root = f"{scratch}/landing", f"{scratch}/out"
-    land(postings, landing, "requested_at", 3)
-    jobs.run_posting_stream(spark, jobs.stream_source(spark, f"{landing}/*", postings.schema, 1), invoices, root)
-    assert rows(read_latest(spark, root, "invoices")) == rows(inv.post_invoices(invoices, postings))
-    assert rows(read_latest(spark, root, "rejected_postings")) == rows(inv.rejected_postings(invoices, postings))
+    land(postings, landing, "requested_at", 2)
+    # Made up for the test: a third of the postings come again with another transaction.
+    again = postings.where("posting_id % 3 = 0").withColumns({"posting_id": -F.col("posting_id"), "post_txn": F.lit("other")})
+    again.coalesce(1).write.parquet(f"{landing}/900")
+    postings = postings.unionByName(again)
+    run = lambda: jobs.run_posting_stream(spark, jobs.stream_source(spark, f"{landing}/*", postings.schema, 1), invoices, root)
+    published, publish = [], ChangeLog.publish
+
+    def stopping(log, *args):
+        published.append(log.root)
+        if len(published) == 5:
+            raise Stopped
+        publish(log, *args)
+
+    monkeypatch.setattr(ChangeLog, "publish", stopping)
+    with pytest.raises(Exception, match="Stopped"):
+        run()
+    run()
+    assert rows(jobs.read_posted_invoices(spark, root, invoices)) == rows(inv.post_invoices(invoices, postings))
+    assert rows(jobs.read_rejected_postings(spark, root)) == rows(inv.rejected_postings(invoices, postings))
+
+    # Only invoices whose values change are written, and the replaced values lead back to the start.
+    log = jobs._posting_logs(spark, root)[1]
+    written = spark.read.parquet(*log.folders).distinct().collect()
+    assert len(written) < invoices.count() / 2
+    assert len({r["guid"] for r in written}) < len(written)
+    original = {r["guid"]: tuple(r[c] for c in inv.POSTING_FIELDS) for r in invoices.collect()}
+    for row in sorted(written, key=lambda r: r["batch"]):
+        assert original[row["guid"]] == tuple(row[f"replaced_{c}"] for c in inv.POSTING_FIELDS)
+        original[row["guid"]] = tuple(row[c] for c in inv.POSTING_FIELDS)
 
 
 def test_invoice_line_stream_equals_batch(spark, sf0001, scratch):
