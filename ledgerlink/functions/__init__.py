@@ -1,10 +1,9 @@
 """Column expressions and small DataFrame helpers shared by the operators."""
 
 from ledgerlink.functions.text import (
-    escape_regex_literal,
+    fold_case,
     message,
     norm,
-    search_pattern,
     search_words,
     term_form,
     term_key,
@@ -13,12 +12,11 @@ from ledgerlink.functions.ranking import allocate_ids, ordered_collect, rank_wit
 
 __all__ = [
     "allocate_ids",
-    "escape_regex_literal",
+    "fold_case",
     "message",
     "norm",
     "ordered_collect",
     "rank_within",
-    "search_pattern",
     "search_words",
     "term_form",
     "term_key",

@@ -14,6 +14,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Letters that share a capital with another letter, or whose lower case is no single
+# letter or depends on their place in a word, and the letters they are compared as.
+ONE_CASE = ("İıſΣςµϐϑϕϖϰϱϵẛ\u1fbe", "iisσσμβθφπκρεṡι")
+
+
+def fold_case(c: Column) -> Column:
+    """``c`` in one letter case, character by character; 'ß' stays one letter."""
+    return F.lower(F.translate(c, *ONE_CASE))
+
+
 def norm(c: Column | str) -> Column:
     """Business-number and type comparison key: case and trailing spaces ignored.
 
@@ -45,25 +55,6 @@ def term_key(term: Column | str) -> Column:
     return F.array_join(search_words(term), " ")
 
 
-def escape_regex_literal(c: Column) -> Column:
-    """Escape every character except ASCII letters and digits with a backslash.
-
-    In Java regular expressions a backslash before any other character makes
-    it literal, so the result matches the text exactly.
-    """
-    return F.regexp_replace(c, r"([^A-Za-z0-9])", r"\\$1")
-
-
-def search_pattern(words: Column) -> Column:
-    """Regex for "all words in this order, case-insensitive, anywhere".
-
-    ``(?iu)`` folds letters one character to one character, umlauts
-    included; ``(?s)`` lets the gaps between words span any character.
-    """
-    escaped = F.transform(words, escape_regex_literal)
-    return F.concat(F.lit("(?isu)"), F.array_join(escaped, ".*"))
-
-
 def term_form(term: Column | str) -> Column:
     """Canonical form of a typed term for statistics.
 

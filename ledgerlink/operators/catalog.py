@@ -117,19 +117,19 @@ def search_candidates(search: SearchResult) -> DataFrame:
     """Per distinct search key: how much catalog the search reads and keeps.
 
     ``requests`` counts the requests with the key, ``index_gram`` is the
-    n-gram whose lines are the candidates, ``candidates`` their number and
+    piece whose lines are the candidates, ``candidates`` their number and
     ``matches`` the lines that match.  Keys whose candidates far outnumber
     their matches are where the index does little.
     """
     keys = search.requests.groupBy("term_key").agg(F.count(F.lit(1)).alias("requests"))
-    read = search.index.candidate_counts(keys)
+    read = search.index.rarest_pieces(keys)
     return (
         keys.join(read, "term_key", "left")
         .join(search.counts(), "term_key", "left")
         .select(
             "term_key",
             F.col("requests").cast("bigint").alias("requests"),
-            F.col("gram").alias("index_gram"),
+            F.col("piece").alias("index_gram"),
             F.coalesce(F.col("candidates"), F.lit(0)).cast("bigint").alias("candidates"),
             F.coalesce(F.col("n_matches"), F.lit(0)).cast("bigint").alias("matches"),
         )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from ledgerlink.operators.search import ASCII_LOOKALIKES
+from ledgerlink.functions.text import ONE_CASE
 from ledgerlink.plans import catalog
 
 
@@ -19,7 +19,7 @@ def test_candidates_cover_matches_and_equal_a_scan(spark, sf0001):
     assert {k: r["matches"] for k, r in report.items()} == matches
 
     lines, _, _ = catalog.catalog_lines(spark, sf0001)
-    table = str.maketrans(*ASCII_LOOKALIKES)
+    table = str.maketrans(*ONE_CASE)
     folded = [r["line"].translate(table).lower() for r in lines.select("line").collect()]
     for key, row in report.items():
         if key is None:
