@@ -96,8 +96,9 @@ def ordered_collect(
     value_cols: Sequence[str],
     out: str,
     extra_aggs: Sequence = (),
+    least: int = 1,
 ) -> DataFrame:
-    """One row per ``key_col`` with ``out`` = array of ``struct(order, *values)``
+    """One row per ``key_col`` with at least ``least`` rows, with ``out`` = array of ``struct(order, *values)``
     in ascending ``order_col`` order.
 
     The rows are range-partitioned on (key, order), so a large key spreads
@@ -105,9 +106,13 @@ def ordered_collect(
     the final step only concatenates the already sorted slices in partition
     order.  ``extra_aggs`` are additional aggregate columns; they must be
     decomposable into sums, mins or maxes over the slices and are given as
-    (slice_expr, combine_fn, name) triples.
+    (slice_expr, combine_fn, name) triples.  With ``least`` above 1, keys are counted
+    first, and the rows of the rarer ones are neither sorted nor gathered.
     """
     fields = [order_col, *value_cols]
+    if least > 1:
+        counted = df.groupBy(F.col(key_col).alias("_often")).agg(F.count(F.lit(1)).alias("_rows"))
+        df = df.join(counted.where(F.col("_rows") >= least), F.col(key_col).eqNullSafe(F.col("_often")), "left_semi")
     ranged = df.repartitionByRange(key_col, order_col).withColumn(
         "_slice", F.spark_partition_id()
     )

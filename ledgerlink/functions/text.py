@@ -6,6 +6,8 @@ generation and never leave the JVM.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,13 +26,21 @@ def fold_case(c: Column) -> Column:
     return F.lower(F.translate(c, *ONE_CASE))
 
 
-def norm(c: Column | str) -> Column:
+# Latin letters with accents, up to U+1EFF, and the letters below their accents.
+_ACCENTED = [(c, unicodedata.normalize("NFD", c)[0]) for c in map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])]
+ACCENTS = tuple(map("".join, zip(*((c, base) for c, base in [*_ACCENTED, ("ß", "s")] if c != base))))
+
+
+def norm(c: Column | str, ignore_accents: bool = False) -> Column:
     """Business-number and type comparison key: case and trailing spaces ignored.
 
     Only U+0020 is trimmed, so a number followed by a tab or newline never
-    equals the bare number.
+    equals the bare number.  ``ignore_accents`` compares letters as databases with a
+    general, case-insensitive collation do: 'É' equals 'e', and 'ß' equals 's'.
+    (Spark's own accent-insensitive collations take 'ß' for 'ss'.)
     """
-    return F.lower(F.rtrim(_col(c)))
+    trimmed = F.rtrim(_col(c))
+    return F.lower(F.translate(trimmed, *ACCENTS) if ignore_accents else trimmed)
 
 
 def message(*parts: Column | str) -> Column:

@@ -54,7 +54,8 @@ def duplicates(refs: DataFrame, profile: SyncProfile) -> DataFrame:
     """One error per number shared by two or more accounts.
 
     The message lists the group's account names and ids in ascending id
-    order, without a length cap.  The lists are built in ordered slices (see
+    order, without a length cap.  Numbers that occur once are left out before
+    anything is sorted.  The lists are built in ordered slices (see
     ``ordered_collect``), so the placeholder number that a large share of
     accounts carry does not sort in a single task.
     """
@@ -68,7 +69,8 @@ def duplicates(refs: DataFrame, profile: SyncProfile) -> DataFrame:
             (F.count(F.lit(1)), F.sum, "accounts"),
             (F.min("ref"), F.min, "ref"),
         ],
-    ).where(F.col("accounts") >= 2)
+        least=2,
+    )
     ids = F.array_join(F.transform("members", lambda m: m["account_id"]), ", ")
     names = F.array_join(F.transform("members", lambda m: m["account_name"]), ", ")
     any_name = F.exists("members", lambda m: m["account_name"].isNotNull())
@@ -113,15 +115,15 @@ def dangling(refs: DataFrame, target_keys: DataFrame, profile: SyncProfile) -> D
     )
 
 
-def ledger_keys(target: DataFrame, key: str = "id") -> DataFrame:
+def ledger_keys(target: DataFrame, key: str = "id", ignore_accents: bool = False) -> DataFrame:
     """Normalised numbers of a ledger table, as ``key``."""
-    return target.select(norm(F.col(key)).alias("key"))
+    return target.select(norm(F.col(key), ignore_accents).alias("key"))
 
 
-def debtor_keys(contacts: DataFrame) -> DataFrame:
+def debtor_keys(contacts: DataFrame, ignore_accents: bool = False) -> DataFrame:
     """Normalised customer numbers of debtor contacts, as ``key``."""
     debtors = contacts.where(norm(F.col("dtype")) == "debitor")
-    return debtors.select(norm(F.col("customernumber")).alias("key"))
+    return debtors.select(norm(F.col("customernumber"), ignore_accents).alias("key"))
 
 
 def audit_report(facts: DataFrame, target_keys: DataFrame, profile: SyncProfile) -> DataFrame:

@@ -307,7 +307,8 @@ def duplicate_articles(articles: DataFrame) -> DataFrame:
         ["price"],
         "_items",
         extra_aggs=[(F.count(F.lit(1)), F.sum, "lines")],
-    ).where(F.col("lines") >= 2)
+        least=2,
+    )
     return grouped.select(
         "article_id",
         F.col("lines").cast("bigint").alias("lines"),

@@ -3,8 +3,8 @@
 A debtor contact carries the ledger customer number that CRM accounts
 reference.  For each winning reference the sync
 
-* finds the debtor contact with that number (two debtors with one number
-  stop the job before it writes anything),
+* finds the debtor contact with that number (a number that two debtors carry is left
+  out and reported),
 * sets the company of the contact and of its shipping contact to the
   account name,
 * creates a shipping contact where the account has a shipping address but
@@ -28,48 +28,50 @@ from ledgerlink.functions.ranking import allocate_ids
 from ledgerlink.functions.text import norm
 from ledgerlink.operators.addresses import has_shipping_expr
 from ledgerlink.operators.references import extract_reference, pick_winner
-from ledgerlink.profiles import CONTACT
+from ledgerlink.profiles import CONTACT, SyncProfile
 from ledgerlink.sources.store import materialize
 from ledgerlink.sources.tables import ACCOUNT_FIELDS
 
 ADDRESS_VALUE_COLUMNS = ("name", "street", "zip", "city", "countrycode")
 
 
-def winners(accounts: DataFrame) -> DataFrame:
+def winners(accounts: DataFrame, profile: SyncProfile = CONTACT) -> DataFrame:
     """Winning account per customer number, with the fields the sync writes."""
     carry = [f for f in ACCOUNT_FIELDS if f.startswith(("billing_", "shipping_"))]
-    refs = extract_reference(accounts, CONTACT, carry=carry)
+    refs = extract_reference(accounts, profile, carry=carry)
     return pick_winner(refs).withColumn("has_shipping", has_shipping_expr())
 
 
-def debtors(contacts: DataFrame) -> DataFrame:
+def debtors(contacts: DataFrame, profile: SyncProfile = CONTACT) -> DataFrame:
     """Debtor contacts with their normalised customer number as ``key``."""
-    return contacts.where(norm(F.col("dtype")) == "debitor").withColumn("key", norm(F.col("customernumber")))
+    return contacts.where(norm(F.col("dtype")) == "debitor").withColumn(
+        "key", norm(F.col("customernumber"), profile.ignore_accents)
+    )
 
 
-def _matched_debtors(accounts: DataFrame, contacts: DataFrame) -> DataFrame:
+def _matched_debtors(accounts: DataFrame, contacts: DataFrame, profile: SyncProfile) -> DataFrame:
     """Each winner with every debtor contact of its number, and how many there are."""
-    deb = debtors(contacts).select(
+    deb = debtors(contacts, profile).select(
         F.col("id").alias("contact_id"), "key", F.col("fk_address"), F.col("fk_alternatecontact")
     )
     per_key = deb.groupBy(F.col("key").alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    win = winners(accounts)
+    win = winners(accounts, profile)
     win = win.join(per_key, win["ref_key"] == F.col("_k")).drop("_k")
     return win.join(deb, win["ref_key"] == deb["key"]).drop("key")
 
 
-def lookup_contacts(accounts: DataFrame, contacts: DataFrame) -> DataFrame:
+def lookup_contacts(accounts: DataFrame, contacts: DataFrame, profile: SyncProfile = CONTACT) -> DataFrame:
     """``contact_id, account_id, ref`` plus the winner's fields, per matched debtor.
 
     A number that several debtor contacts carry gives no row: none of them is
     chosen, and ``ambiguous_contacts`` reports it.
     """
-    return _matched_debtors(accounts, contacts).where("_n = 1").drop("_n")
+    return _matched_debtors(accounts, contacts, profile).where("_n = 1").drop("_n")
 
 
-def ambiguous_contacts(accounts: DataFrame, contacts: DataFrame) -> DataFrame:
+def ambiguous_contacts(accounts: DataFrame, contacts: DataFrame, profile: SyncProfile = CONTACT) -> DataFrame:
     """``ref, account_id, contact_id``: each debtor contact of a number that several carry."""
-    return _matched_debtors(accounts, contacts).where("_n > 1").select("ref", "account_id", "contact_id")
+    return _matched_debtors(accounts, contacts, profile).where("_n > 1").select("ref", "account_id", "contact_id")
 
 
 def contact_links(contacts: DataFrame) -> DataFrame:
@@ -280,8 +282,8 @@ def sync_changes(accounts: DataFrame, contacts: DataFrame, addresses: DataFrame)
     One row per winning number: ``ref, account_id, debtors`` (debtor
     contacts with the number), ``contact_id`` and ``status``: 'ready' for
     exactly one debtor, 'no_contact' for none and 'ambiguous' for several.
-    Where the sync stops on an ambiguous number, this report lists it with
-    the others, so the numbers to fix can be seen before a run.  For ready
+    The sync leaves ambiguous numbers out; this report lists them with the
+    others, so they can be fixed before a run.  For ready
     links: ``company_changes`` counts the existing contacts (debtor and its
     shipping contact) whose company changes; ``billing_address`` and
     ``shipping_address`` are 'create', 'update', 'same' or 'lost' (a link

@@ -31,9 +31,6 @@ def tagged_accounts(accounts: DataFrame, profile: SyncProfile) -> DataFrame:
     return accounts.where(is_tagged(profile))
 
 
-filter_tagged = tagged_accounts
-
-
 def reference_expr(profile: SyncProfile):
     """The number after the first keyword occurrence.
 
@@ -60,7 +57,7 @@ def extract_reference(
         F.col("id").alias("account_id"),
         F.col("name").alias("account_name"),
         ref.alias("ref"),
-        norm(ref).alias("ref_key"),
+        norm(ref, profile.ignore_accents).alias("ref_key"),
         *carry,
     )
 
@@ -81,7 +78,7 @@ def link_facts(accounts: DataFrame, profile: SyncProfile, carry: Sequence[str] =
         F.col("description").isNotNull().alias("has_description"),
         tagged.alias("tagged"),
         ref.alias("ref"),
-        norm(ref).alias("ref_key"),
+        norm(ref, profile.ignore_accents).alias("ref_key"),
         *carry,
     )
 
@@ -96,7 +93,7 @@ def multi_link_facts(accounts: DataFrame, profiles: Sequence[SyncProfile]) -> Da
     for p in profiles:
         tagged = F.coalesce(is_tagged(p), F.lit(False))
         ref = F.when(tagged, reference_expr(p))
-        cols += [tagged.alias(f"tagged_{p.name}"), ref.alias(f"ref_{p.name}"), norm(ref).alias(f"ref_key_{p.name}")]
+        cols += [tagged.alias(f"tagged_{p.name}"), ref.alias(f"ref_{p.name}"), norm(ref, p.ignore_accents).alias(f"ref_key_{p.name}")]
     return accounts.select("id", "name", "type", F.col("description").isNotNull().alias("has_description"), *cols)
 
 

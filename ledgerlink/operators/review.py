@@ -125,7 +125,8 @@ def shared_numbers(target: DataFrame, key: str = "id") -> DataFrame:
         [],
         "_guids",
         extra_aggs=[(F.count(F.lit(1)), F.sum, "customers"), (F.min("_id"), F.min, "id")],
-    ).where(F.col("customers") >= 2)
+        least=2,
+    )
     return grouped.select(
         "id",
         F.col("customers").cast("bigint").alias("customers"),

@@ -68,11 +68,6 @@ def winning_values(
     )
 
 
-def _linked(target: DataFrame, values: DataFrame, key: str) -> DataFrame:
-    keyed = target.withColumn("_target_key", norm(F.col(key)))
-    return keyed.join(values, keyed["_target_key"] == values["_key"], "left")
-
-
 def sync_target(
     target: DataFrame,
     accounts: DataFrame,
@@ -86,26 +81,37 @@ def sync_target(
     A left join keeps every target row; the match flag, not ``coalesce``,
     decides, so a NULL in the CRM overwrites a ledger value.
     """
-    joined = _linked(target, winning_values(accounts, profile, assignments, refs), key)
+    keyed = target.withColumn("_target_key", norm(F.col(key), profile.ignore_accents))
+    joined = keyed.join(winning_values(accounts, profile, assignments, refs), F.col("_target_key") == F.col("_key"), "left")
+    return joined.select(*_written(target, assignments))
+
+
+def _written(target: DataFrame, assignments: dict[str, Callable[[], Column]]) -> list[Column]:
+    """The target's columns after the write, over rows joined with ``winning_values``."""
     matched = F.col("_account_id").isNotNull()
     types = dict(target.dtypes)
-    out = []
-    for c in target.columns:
-        if c in assignments:
-            out.append(F.when(matched, F.col(f"_new_{c}")).otherwise(F.col(c)).cast(types[c]).alias(c))
-        else:
-            out.append(F.col(c))
-    return joined.select(*out)
-
+    return [
+        F.when(matched, F.col(f"_new_{c}")).otherwise(F.col(c)).cast(types[c]).alias(c) if c in assignments else F.col(c)
+        for c in target.columns
+    ]
 
-def sync_customers(customers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """New ledger customers: billing and shipping name and address lines from the CRM."""
-    return sync_target(customers, accounts, CUSTOMER, CUSTOMER_ASSIGNMENTS)
 
+def sync_logged(
+    target: DataFrame, number_key: str, values: DataFrame, assignments: dict[str, Callable[[], Column]]
+) -> DataFrame:
+    """``sync_target`` for a table that stores its normalised numbers, with what it changes.
 
-def sync_vendors(vendors: DataFrame, accounts: DataFrame) -> DataFrame:
-    """New ledger vendors: billing name and address lines from the CRM."""
-    return sync_target(vendors, accounts, VENDOR, VENDOR_ASSIGNMENTS)
+    ``values`` are ``winning_values``.  The new column ``changes`` lists each changed column
+    of a row as ``column_name, old_value, new_value``; values are compared exactly, and NULL
+    equals only NULL.
+    """
+    joined = target.join(values, F.col(number_key) == F.col("_key"), "left")
+    matched, changes = F.col("_account_id").isNotNull(), []
+    for c in assignments:
+        old, new = F.col(c).cast("string"), F.col(f"_new_{c}").cast("string")
+        change = F.struct(F.lit(c).alias("column_name"), old.alias("old_value"), new.alias("new_value"))
+        changes.append(F.when(matched & ~old.eqNullSafe(new), change))
+    return joined.select(*_written(target, assignments), F.array_compact(F.array(*changes)).alias("changes"))
 
 
 def sync_changes(

@@ -29,9 +29,13 @@ def _sync(spark: SparkSession, folder: str) -> con.ContactSync:
 
 
 def lookup_contacts(spark: SparkSession, folder: str) -> DataFrame:
-    """The debtor contact of each winning customer number that one debtor carries."""
-    accounts = read_named(spark, folder, "crm_accounts")
-    return con.lookup_contacts(accounts, read_named(spark, folder, "contacts")).select("contact_id", "account_id", "ref")
+    """The debtor contact of each winning customer number that one debtor carries.
+
+    The numbers that several debtors carry are written, with their contacts, to a new folder first.
+    """
+    accounts, contacts = read_named(spark, folder, "crm_accounts"), read_named(spark, folder, "contacts")
+    write_table(con.ambiguous_contacts(accounts, contacts), new_run_dir(spark, "lookup_contacts") + "/ambiguous")
+    return con.lookup_contacts(accounts, contacts).select("contact_id", "account_id", "ref")
 
 
 def contact_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlink.plans import catalog, contacts, feeds, invoices, reconcile
+from ledgerlink.plans import catalog, contacts, feeds, invoices, ledger, reconcile
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -29,5 +29,5 @@ def queries_of(module: ModuleType) -> dict[str, Query]:
 
 
 QUERIES: dict[str, Query] = {
-    name: query for module in (reconcile, catalog, contacts, invoices, feeds) for name, query in queries_of(module).items()
+    name: query for module in (reconcile, ledger, catalog, contacts, invoices, feeds) for name, query in queries_of(module).items()
 }

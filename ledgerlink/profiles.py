@@ -18,6 +18,7 @@ class SyncProfile:
     ``width`` is the number of characters taken after it, ``account_type`` is
     the CRM type a linked account is expected to have and ``label`` names the
     target in duplicate, missing-reference and dangling messages.
+    ``ignore_accents`` also links numbers that differ in accents only.
     """
 
     name: str
@@ -25,6 +26,7 @@ class SyncProfile:
     account_type: str
     label: str
     width: int = 7
+    ignore_accents: bool = False
 
 
 CUSTOMER = SyncProfile(
@@ -36,5 +38,3 @@ VENDOR = SyncProfile(
 CONTACT = SyncProfile(
     name="contact", keyword="Kundennummer:", account_type="Customer", label="billing contact"
 )
-
-PROFILES = {p.name: p for p in (CUSTOMER, VENDOR, CONTACT)}
