@@ -81,7 +81,8 @@ def allocate_ids(
     row's rank by ``order_by`` (unique, integral), counting from 1, so ids
     are unique, deterministic and independent of partitioning.  The maximum
     is one global aggregate; the rank is ``rank_within`` over the whole
-    table.  This assumes one writer at a time.
+    table.  Two runs that read the same ``existing`` rows give the same ids, so only
+    one of them may publish (see ``sources.shared``).
     """
     top = existing.agg(F.max(id_col)).first()[0]
     base = int(top) if top is not None else 0

@@ -86,12 +86,15 @@ def contact_links(contacts: DataFrame) -> DataFrame:
     )
 
 
-def ensure_shipping_contact(lookup: DataFrame, contacts: DataFrame) -> DataFrame:
-    """``new_contact_id, main_contact_id, company`` for debtors needing a shipping contact."""
+def ensure_shipping_contact(lookup: DataFrame, taken: DataFrame) -> DataFrame:
+    """``new_contact_id, main_contact_id, company`` for debtors needing a shipping contact.
+
+    New ids are above every ``id`` of ``taken``.
+    """
     need = lookup.where(F.col("fk_alternatecontact").isNull() & F.col("has_shipping")).select(
         F.col("contact_id").alias("main_contact_id"), F.col("account_name").alias("company")
     )
-    ranked = allocate_ids(need, contacts, "main_contact_id", "new_contact_id")
+    ranked = allocate_ids(need, taken, "main_contact_id", "new_contact_id")
     return ranked.select("new_contact_id", "main_contact_id", "company")
 
 
@@ -104,9 +107,12 @@ def _existing_shipping(lookup: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 def allocate_address_ids(
-    lookup: DataFrame, contacts: DataFrame, addresses: DataFrame, new_contacts: DataFrame
+    lookup: DataFrame, contacts: DataFrame, taken: DataFrame, new_contacts: DataFrame
 ) -> DataFrame:
-    """``owner_contact_id, address_id`` for every written contact without an address."""
+    """``owner_contact_id, address_id`` for every written contact without an address.
+
+    New ids are above every ``id`` of ``taken``.
+    """
     owners = (
         lookup.where(F.col("fk_address").isNull()).select(F.col("contact_id").alias("owner_contact_id"))
         .unionByName(
@@ -117,7 +123,7 @@ def allocate_address_ids(
         .unionByName(new_contacts.select(F.col("new_contact_id").alias("owner_contact_id")))
         .distinct()
     )
-    return allocate_ids(owners, addresses, "owner_contact_id", "address_id")
+    return allocate_ids(owners, taken, "owner_contact_id", "address_id")
 
 
 def _company_writes(lookup: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -263,6 +269,28 @@ def sync_contacts(
     return existing.unionByName(new_rows)
 
 
+def contact_cards(contacts: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Each contact with its company and address, and its shipping contact's.
+
+    What no link leads to is NULL.
+    """
+    address = lambda prefix: addresses.select(
+        F.col("id").alias(f"_{prefix}id"), F.col("name").alias(f"{prefix}address_name"),
+        *[F.col(c).alias(prefix + c) for c in ADDRESS_VALUE_COLUMNS if c != "name"],
+    )
+    shipping = contacts.select(F.col("id").alias("_ship"), F.col("company").alias("shipping_company"), F.col("fk_address").alias("_ship_fk"))
+    values = lambda prefix: [f"{prefix}{c}" for c in ("address_name", *[c for c in ADDRESS_VALUE_COLUMNS if c != "name"])]
+    return (
+        contacts.join(address(""), F.col("fk_address") == F.col("_id"), "left")
+        .join(shipping, F.col("fk_alternatecontact") == F.col("_ship"), "left")
+        .join(address("shipping_"), F.col("_ship_fk") == F.col("_shipping_id"), "left")
+        .select(
+            contacts["id"].alias("contact_id"), contacts["company"], F.col("fk_address").alias("address_id"), *values(""),
+            F.col("fk_alternatecontact").alias("shipping_contact_id"), "shipping_company", *values("shipping_"),
+        )
+    )
+
+
 def _address_change(fk: Column, found: Column, new: list[Column], old: list[Column]) -> tuple[Column, Column]:
     """What a write does to one address: 'create', 'update', 'same' or 'lost',
     and how many of its five fields change (against NULLs when created)."""
@@ -357,14 +385,22 @@ def sync_changes(accounts: DataFrame, contacts: DataFrame, addresses: DataFrame)
 
 
 class ContactSync:
-    """All parts of one contact sync, computed from one input snapshot."""
+    """All parts of one contact sync, computed from one input snapshot.
+
+    New ids are above all existing ones, and with ``above_links`` also above those that
+    only links name, so that no broken link ever leads to a new row.
+    """
 
-    def __init__(self, accounts: DataFrame, contacts: DataFrame, addresses: DataFrame):
+    def __init__(self, accounts: DataFrame, contacts: DataFrame, addresses: DataFrame, above_links: bool = False):
         self.contacts = contacts
         self.addresses = addresses
+        taken_contacts, taken_addresses = contacts.select("id"), addresses.select("id")
+        if above_links:
+            taken_contacts = taken_contacts.union(contacts.select("fk_alternatecontact"))
+            taken_addresses = taken_addresses.union(contacts.select("fk_address"))
         self.lookup = materialize(lookup_contacts(accounts, contacts))
-        self.new_contacts = materialize(ensure_shipping_contact(self.lookup, contacts))
-        self.allocated = materialize(allocate_address_ids(self.lookup, contacts, addresses, self.new_contacts))
+        self.new_contacts = materialize(ensure_shipping_contact(self.lookup, taken_contacts))
+        self.allocated = materialize(allocate_address_ids(self.lookup, contacts, taken_addresses, self.new_contacts))
 
     def companies(self) -> DataFrame:
         return set_company(self.lookup, self.contacts)
