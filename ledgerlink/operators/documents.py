@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlink.functions.ranking import ordered_collect
+from ledgerlink.functions.text import utc_month
 from ledgerlink.operators.catalog import article_fields
+from ledgerlink.sources.store import materialize
 
 CUSTOMER_OWNER = 2
 MONEY = "decimal(38,2)"
@@ -67,3 +69,43 @@ def invoice_documents(invoices: DataFrame, customers: DataFrame, selected: DataF
             "lines", "net", "tax", (F.col("net") + F.col("tax")).cast(MONEY).alias("gross"),
         )
     )
+
+
+def lines_without_totals(invoices: DataFrame, selected: DataFrame) -> DataFrame:
+    """``guid, id, request_id, text`` of the customer invoices' lines that lack a price or rate."""
+    open_lines = document_lines(selected).where(F.col("amount").isNull() | F.col("rate").isNull())
+    headers = invoices.where(F.col("owner_type") == CUSTOMER_OWNER).select("guid", "id")
+    return headers.join(open_lines, F.col("guid") == F.col("invoice_guid")).select("guid", "id", "request_id", "text")
+
+
+def sales_tax(invoices: DataFrame, selected: DataFrame, left_out: DataFrame) -> DataFrame:
+    """``month_start, currency, rate, invoices, net, tax`` of the customer invoices.
+
+    ``left_out`` names by ``guid`` the invoices that don't count, those without totals.  Tax
+    is rounded half up once per row, after summing.
+    """
+    headers = invoices.where(F.col("owner_type") == CUSTOMER_OWNER).join(left_out.select("guid").distinct(), "guid", "left_anti")
+    headers = headers.select("guid", utc_month(F.col("date_opened")).alias("month_start"), "currency")
+    lines = document_lines(selected).join(headers, F.col("invoice_guid") == F.col("guid"))
+    by = ["month_start", "currency", "rate"]
+    per_invoice = lines.groupBy(*by, "guid").agg(F.sum("amount").alias("net"))
+    sums = per_invoice.groupBy(*by).agg(F.count(F.lit(1)).alias("invoices"), F.sum("net").cast(MONEY).alias("net"))
+    return sums.withColumn("tax", F.round(F.col("net") * F.col("rate") / 100, 2).cast(MONEY))
+
+
+def article_companions(selected: DataFrame) -> DataFrame:
+    """``article_id, invoices, companion_id, together``: what each article is sold with most often.
+
+    An article counts once per invoice, and ties go to the smallest id.  Only articles that
+    share an invoice with another one have a row.  The pairs of an invoice's articles are
+    made by a join, which adaptive execution splits where one invoice has very many.
+    """
+    article = article_fields(F.col("line"))[0]
+    sold = selected.where((F.col("status") == "ok") & ~F.col("dry_run") & F.col("invoice_guid").isNotNull() & (article != ""))
+    sold = materialize(sold.select("invoice_guid", article.alias("article_id")).distinct())
+    other = sold.select("invoice_guid", F.col("article_id").alias("companion_id"))
+    pairs = sold.join(other, "invoice_guid").where(F.col("article_id") != F.col("companion_id"))
+    shared = pairs.groupBy("article_id", "companion_id").agg(F.count(F.lit(1)).alias("together"))
+    best = shared.groupBy("article_id").agg(F.min(F.struct((-F.col("together")).alias("less"), "companion_id")).alias("best"))
+    counts = sold.groupBy("article_id").agg(F.count(F.lit(1)).alias("invoices"))
+    return counts.join(best, "article_id").select("article_id", "invoices", "best.companion_id", (-F.col("best.less")).alias("together"))

@@ -15,7 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlink.functions.ranking import rank_within
+from ledgerlink.functions.text import norm
+from ledgerlink.operators.addresses import address_lines
 from ledgerlink.operators.edits import distinct_edits
+from ledgerlink.operators.references import extract_reference
+from ledgerlink.profiles import CUSTOMER
 from ledgerlink.sources.store import materialize
 from ledgerlink.sources.tables import ACCOUNT_FIELDS
 
@@ -58,3 +62,35 @@ def account_history(accounts: DataFrame, edits: DataFrame) -> DataFrame:
         "account_id", F.col("version").cast("int").alias("version"), F.col("modified_at").alias("valid_from"), "valid_to",
         *ACCOUNT_FIELDS,
     )
+
+
+def recipients_at_issue(history: DataFrame, customers: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Name and address that the CRM held for each customer invoice when it was opened.
+
+    ``history`` is ``account_history``.  An invoice's recipient is the version, valid at
+    ``date_opened``, of an account that names the number of the invoice's customer; the
+    smallest account id wins, then the latest version.  Without one, the recipient is NULL.
+    """
+    versions = extract_reference(
+        history.withColumnRenamed("account_id", "id"), CUSTOMER,
+        carry=["version", "valid_from", "valid_to", *[f for f in ACCOUNT_FIELDS if f.startswith("billing_")]],
+    )
+    lines = [c.alias(f"address{i}") for i, c in enumerate(address_lines("billing"), 1)]
+    versions = materialize(versions.select(
+        "ref_key", "valid_from", "valid_to", "account_id", "version", F.col("account_name").alias("recipient"), *lines
+    ))
+    numbers = customers.select(F.col("guid").alias("_owner"), norm("id").alias("_number"))
+    issued = invoices.where("owner_type = 2").select("guid", "id", "date_opened", "owner_guid")
+    held = (
+        issued.join(numbers, F.col("owner_guid") == F.col("_owner")).join(
+            versions.select("ref_key", "valid_from", "valid_to", "account_id", "version"),
+            (F.col("_number") == F.col("ref_key")) & (F.col("valid_from") <= F.col("date_opened"))
+            & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("date_opened"))),
+        )
+        .groupBy("guid").agg(F.min(F.struct("account_id", (-F.col("version")).alias("later"))).alias("_held"))
+        .select("guid", "_held.account_id", (-F.col("_held.later")).alias("version"))
+    )
+    named = held.join(versions.drop("ref_key", "valid_from", "valid_to"), ["account_id", "version"])
+    return issued.drop("owner_guid").join(named, "guid", "left").select(
+        "guid", "id", "date_opened", "account_id", "version", "recipient", "address1", "address2", "address3", "address4"
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlink.operators import catalog, documents
 from ledgerlink.operators import invoices as inv
+from ledgerlink.operators.history import account_history, recipients_at_issue
 from ledgerlink.plans.catalog import catalog_lines
 from ledgerlink.sources.store import materialize, new_run_dir, write_table
 from ledgerlink.sources.tables import read_named
@@ -111,11 +112,36 @@ def run_document_job(invoices: DataFrame, customers: DataFrame, selected: DataFr
     return {"documents": written, "without_totals": write_table(unpriced, f"{out_dir}/without_totals")}
 
 
-def invoice_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole document job: every customer invoice that has article lines, ready to print."""
+def _selected(spark: SparkSession, folder: str) -> DataFrame:
+    """The article chosen for each request, with the invoice it belongs to."""
     lines, _, _ = catalog_lines(spark, folder)
     search = catalog.SearchResult(read_named(spark, folder, "article_requests"), lines)
-    selected = catalog.select_article(search, keep=("invoice_guid", "dry_run"))
-    customers = read_named(spark, folder, "ledger_customers")
-    paths = run_document_job(_invoices(spark, folder), customers, selected, new_run_dir(spark, "invoice_documents"))
-    return spark.read.parquet(paths["documents"])
+    return catalog.select_article(search, keep=("invoice_guid", "dry_run"))
+
+
+def invoice_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole document job: every customer invoice that has article lines, ready to print."""
+    customers, out = read_named(spark, folder, "ledger_customers"), new_run_dir(spark, "invoice_documents")
+    return spark.read.parquet(run_document_job(_invoices(spark, folder), customers, _selected(spark, folder), out)["documents"])
+
+
+def sales_tax_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and tax per month, currency and tax rate.
+
+    The lines for which invoices are left out are written to a new folder first.
+    """
+    selected = materialize(_selected(spark, folder))
+    lines = documents.lines_without_totals(_invoices(spark, folder), selected)
+    left_out = spark.read.parquet(write_table(lines, new_run_dir(spark, "sales_tax_by_month") + "/left_out"))
+    return documents.sales_tax(_invoices(spark, folder), selected, left_out)
+
+
+def article_companions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each article the one most often invoiced together with it."""
+    return documents.article_companions(_selected(spark, folder))
+
+
+def invoice_recipients_at_issue(spark: SparkSession, folder: str) -> DataFrame:
+    """Name and address that the CRM held for each customer invoice when it was opened."""
+    history = account_history(read_named(spark, folder, "crm_accounts"), read_named(spark, folder, "account_edits"))
+    return recipients_at_issue(history, read_named(spark, folder, "ledger_customers"), _invoices(spark, folder))
