@@ -30,11 +30,15 @@ ORDER = 5
 END = b"\0"
 # So many of the commonest words are looked up in every task; the others are joined.
 COMMON_WORDS = 65_536
-END_WORD = int(hashes([END]).view(np.int64)[0])
+# The token that ends a text, which isn't like any word.
+END_TOKEN = b" "
+END_WORD = int(hashes([END_TOKEN]).view(np.int64)[0])
 BLOCK_BYTES = 32_000_000
 # About so many contexts with their next byte have their code lengths worked out at once.
 BUNDLE_GRAMS = 100_000
-_SLICE_BYTES = 2_000_000
+_SLICE_BYTES = 1_000_000
+# New keys that a worker collects before it adds them to those it has.
+MERGE_AT = 500_000
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,8 +92,11 @@ def _contexts(texts: list[bytes]) -> np.ndarray:
 
 
 def _merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    found, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(place, np.concatenate(counts), len(found)).astype(np.int64)
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else order
+    return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +136,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     words[0].append(np.append(found.view(np.int64), END_WORD))
                     words[1].append(np.append(n, len(learnt)))
                 for kept in (grams, words):
-                    if len(kept[0]) > 1 and sum(map(len, kept[0][1:])) > max(2_000_000, len(kept[0][0])):
+                    if len(kept[0]) > 1 and sum(map(len, kept[0][1:])) > MERGE_AT:
                         keys, n = _merge(*kept)
                         kept[0][:], kept[1][:] = [keys], [n]
     if grams[0]:
@@ -204,7 +211,7 @@ def _score(common):
             ends = np.cumsum([len(t) + 1 for t in texts])
             starts = np.concatenate([[0], ends[:-1]])
             score = np.add.reduceat(lengths[np.searchsorted(grams, _contexts(texts))], starts)
-            split = [[*t.split(), END] for t in texts]
+            split = [[*t.split(), END_TOKEN] for t in texts]
             n = np.array([len(w) for w in split])
             words = hashes([w for s in split for w in s]).view(np.int64)
             at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)

@@ -171,3 +171,9 @@ def test_spelling_decides_without_a_rule(spark):
     assert all(judged[i] == ("allow" if i % 2 else "block") for i in range(440))
     assert {r.verdict for r in url_verdicts(pages, allow=["nowhere/"], block=["bad/"]).collect() if r.rule is None} == {"allow"}
     assert url_verdicts(pages.limit(0), ["good/"], ["bad/"]).count() == 0
+
+
+def test_no_word_counts_as_the_end_of_a_text(spark):
+    docs = spark.createDataFrame([(1, "a b", False), (2, "\0 a", True)], "doc_id long, text string, held boolean")
+    found = {r.doc_id: r for r in score_texts(docs, F.col("held")).collect()}
+    assert (found[2].n_tokens, found[2].n_known, found[2].train_tokens) == (3, 2, 3)
