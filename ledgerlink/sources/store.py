@@ -30,16 +30,17 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and continue from there.
 
     Used where one intermediate result feeds several parts of a job: it is
     computed once instead of once per consumer, each consumer reads only the
     columns it needs, the table's size is known to the planner, and a lost
     executor costs a re-read rather than a recomputation from the start.
+    ``compression`` names a codec other than the session's, for large tables.
     """
     spark = df.sparkSession
-    path = write_table(df, new_run_dir(spark, "steps"))
+    path = write_table(df, new_run_dir(spark, "steps"), compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -64,9 +65,9 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def write_table(df: DataFrame, path: str) -> str:
+def write_table(df: DataFrame, path: str, compression: str | None = None) -> str:
     """Write ``df`` as Parquet to ``path``, which must not exist yet."""
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=compression)
     return path
 
 
