@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -204,18 +205,20 @@ def _score(common):
 
     def score(block: pa.Table, codes: pa.Table) -> pa.Table:
         keys, logs = common.value
+        # Hashed look-ups take a quarter of the time of a binary search.
         grams, places = np.unique(codes.column("key").to_numpy(), return_index=True)
+        keys, grams = pd.Index(keys), pd.Index(grams)
         lengths = codes.column("code").to_numpy()[places].astype(np.float64)
         found = []
         for first, texts in _slices(block):
             ends = np.cumsum([len(t) + 1 for t in texts])
             starts = np.concatenate([[0], ends[:-1]])
-            score = np.add.reduceat(lengths[np.searchsorted(grams, _contexts(texts))], starts)
+            score = np.add.reduceat(lengths[grams.get_indexer(_contexts(texts))], starts)
             split = [[*t.split(), END_TOKEN] for t in texts]
             n = np.array([len(w) for w in split])
             words = hashes([w for s in split for w in s]).view(np.int64)
-            at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
-            known = keys[at] == words
+            at = keys.get_indexer(words)
+            known = at >= 0
             begin = np.cumsum(n) - n
             base = np.add.reduceat(np.where(known, logs[at], 0.0), begin)
             n_known = np.add.reduceat(known.astype(np.int64), begin)
@@ -244,11 +247,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).cast("string").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    texts = materialize(rows.mapInArrow(_blocks, f"block long, row long, id {id_type}, held_out boolean, text binary"))
-    counted = materialize(texts.mapInArrow(_count, "block long, key long, n long"))
+    texts = materialize(rows.mapInArrow(_blocks, f"block long, row long, id {id_type}, held_out boolean, text binary"), "zstd")
+    counted = materialize(texts.mapInArrow(_count, "block long, key long, n long"), "zstd")
 
     in_blocks = counted.where("block is not null")
-    grams = materialize(in_blocks.groupBy("key").agg(F.sum("n").alias("n")))
+    grams = materialize(in_blocks.groupBy("key").agg(F.sum("n").alias("n")), "zstd")
     last_two = grams.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(65_536, np.int64)
     pairs[last_two["pair"].to_numpy()] = last_two["n"].to_numpy()
@@ -256,7 +259,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     codes = grams.groupBy(bundle.alias("_bundle")).applyInArrow(
         _code_table(spark.sparkContext.broadcast(pairs.reshape(256, 256))), "key long, code float"
     )
-    codes = join_small(in_blocks.select("block", "key"), materialize(codes), "key")
+    codes = join_small(in_blocks.select("block", "key"), materialize(codes, "zstd"), "key")
 
     words = materialize(counted.where("block is null").groupBy("key").agg(F.sum("n").alias("c")))
     total, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
