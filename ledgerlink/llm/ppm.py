@@ -37,9 +37,9 @@ END_WORD = int(hashes([END_TOKEN]).view(np.int64)[0])
 BLOCK_BYTES = 32_000_000
 # About so many contexts with their next byte have their code lengths worked out at once.
 BUNDLE_GRAMS = 100_000
-_SLICE_BYTES = 1_000_000
+_SLICE_BYTES = 4_000_000
 # New keys that a worker collects before it adds them to those it has.
-MERGE_AT = 500_000
+MERGE_AT = 1_500_000
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
