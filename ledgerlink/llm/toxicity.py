@@ -116,8 +116,9 @@ def fit_chain(
     )
     words = F.arrow_udf(_word_column, "array<binary>")
     labelled = (
-        docs.join(F.broadcast(sample), docs[id_col] == sample["_id"])
-        .select("_id", *sample.columns[1:], words(F.col(text_col).cast("string")).alias("_words"))
+        docs.select(F.col(id_col).alias("_doc"), F.col(text_col).cast("string").alias("_text"))
+        .join(F.broadcast(sample), F.col("_doc") == F.col("_id"))
+        .select("_id", *sample.columns[1:], words("_text").alias("_words"))
         .dropDuplicates(["_id"])
     )
     # Near copies of one text would make its words look telling; texts that agree in
