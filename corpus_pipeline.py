@@ -22,23 +22,26 @@ from ledgerlink.sources.tables import table_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity chain doesn't reject."""
-    toxic = category_probabilities(toxicity_chain(docs, folder), docs["text"])["toxic"]
-    return docs.withColumn("_toxicity", toxic).where(F.col("_toxicity") < 0.5).drop("_toxicity")
+    """Documents that the toxicity chain doesn't reject; null texts count as empty and stay."""
+    return docs.where(category_probabilities(toxicity_chain(docs, folder), F.col("text"))["toxic"] < 0.5)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts, the one with the largest id; null texts are empty."""
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near duplicates."""
+    """One document of each class of near duplicates; texts without words are one class."""
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
+    """Each document as often as the mix of sources takes it.
+
+    Ids should be unique: rows that share one, or have none, are all taken as often as the
+    one of them that is taken most.
+    """
     return mixed_documents(docs)
 
 
