@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlink.functions.graph import connected_components
 from ledgerlink.llm.sets import Pruner, linked_sets, sorted_elements
-from ledgerlink.llm.text import digest, hashes, join_small, one_of_each, shingles, utf8
+from ledgerlink.llm.text import digest, hashes, join_small, one_of_each, shingles, small_batches, utf8
 from ledgerlink.sources.store import materialize
 
 BANDS, BAND_ROWS = 36, 5
@@ -131,7 +131,8 @@ def _classes(docs: DataFrame, threshold: float, words: int, id_col: str, text_co
     """What ``near_duplicates`` finds, with the digest of each text and a key of its class."""
     text = F.col(text_col).cast("string")
     sketches = docs.select(F.col(id_col).alias("_id"), digest(text).alias("_digest"), _sketches(words)(text).alias("_s"))
-    sketches = materialize(sketches.select("_id", "_digest", "_s.set_id", "_s.bands"))
+    with small_batches(docs.sparkSession):
+        sketches = materialize(sketches.select("_id", "_digest", "_s.set_id", "_s.bands"))
 
     bands = sketches.select("set_id", F.explode("bands").alias("_band"))
     shared = bands.groupBy("_band").agg(F.min("set_id").alias("_least"), F.max("set_id").alias("_most"))
@@ -146,7 +147,8 @@ def _classes(docs: DataFrame, threshold: float, words: int, id_col: str, text_co
     named = docs.select(F.col(id_col).alias("_doc"), text.alias("_text"), digest(text).alias("_own"))
     whole = join_small(named, members, F.col("_doc").eqNullSafe(F.col("_at._id")) & (F.col("_own") == F.col("_at._digest")))
     whole = whole.select("set_id", "cluster", "copies", "place", _element_column(words)("_text").alias("elements"))
-    links = materialize(linked_sets(whole.dropDuplicates(["set_id"]), threshold, bayesian_pruner(threshold)))
+    with small_batches(docs.sparkSession):
+        links = materialize(linked_sets(whole.dropDuplicates(["set_id"]), threshold, bayesian_pruner(threshold)))
 
     classes = connected_components(links.select("set_id", "joined")).toDF("set_id", "_class")
     counts = links.groupBy("set_id").agg(F.sum("links").alias("_links"))
@@ -168,4 +170,4 @@ def drop_near_duplicates(
     """``docs`` with one document of each class, one with the smallest id."""
     found = _classes(docs, threshold, words, id_col, text_col).where("class_size > 1")
     rows = found.select("_id", "_digest", F.col("_class").alias("_group"), F.col("_id").eqNullSafe(F.col("class_id")).alias("_first"))
-    return one_of_each(docs, materialize(rows), id_col, text_col)
+    return one_of_each(docs, materialize(rows), id_col, digest(docs[text_col]))

@@ -22,35 +22,47 @@ from ledgerlink.sources.store import materialize
 CHUNK_SETS = 400
 BUNDLE_SETS = 1_000
 COLUMNS_AT_ONCE = 4_096
+PAIRS_AT_ONCE = 8_192
 
 # Decides which pairs of sets are worth an exact comparison.
 Pruner = Callable[[list[np.ndarray], np.ndarray], np.ndarray]
 
 
-def overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """The number of elements that each two sets share."""
-    n = len(sets)
-    owner = np.repeat(np.arange(n), [len(s) for s in sets])
+def shared_elements(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many elements the sets ``a[i]`` and ``b[i]`` share, for each ``i``."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = count[column] > 1
-    number = np.cumsum(count > 1) - 1
-    owner, column = owner[shared], number[column[shared]]
+    common = count[column] > 1
+    owner, column = owner[common], (np.cumsum(count > 1) - 1)[column[common]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    found = np.zeros((n, n), np.float32)
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS_AT_ONCE):
-        a, b = np.searchsorted(column, [first, first + COLUMNS_AT_ONCE])
-        present = np.zeros((n, min(COLUMNS_AT_ONCE, int(column[-1]) + 1 - first)), np.float32)
-        present[owner[a:b], column[a:b] - first] = 1
-        found += present @ present.T
-    return found
+    shared, columns = np.zeros(len(a), np.int64), int(column[-1]) + 1 if len(column) else 0
+    for first in range(0, columns, COLUMNS_AT_ONCE):
+        start, end = np.searchsorted(column, [first, first + COLUMNS_AT_ONCE])
+        width = min(COLUMNS_AT_ONCE, (columns - first) // 64 * 64 + 64)
+        present = np.zeros((len(sets), width), bool)
+        present[owner[start:end], column[start:end] - first] = True
+        bits = np.packbits(present, axis=1).view(np.uint64)
+        for i in range(0, len(a), PAIRS_AT_ONCE):
+            part = slice(i, i + PAIRS_AT_ONCE)
+            shared[part] += np.bitwise_count(bits[a[part]] & bits[b[part]]).sum(1, dtype=np.int64)
+    return shared
 
 
 def similar(sets: list[np.ndarray], candidates: np.ndarray, threshold: float) -> np.ndarray:
-    """Which of the ``candidates``, a square of booleans, have the similarity ``threshold``."""
-    size = np.array([len(s) for s in sets], np.float64)
-    shared = overlaps(sets).astype(np.float64)
-    return candidates & (shared >= threshold * (size[:, None] + size[None, :] - shared) - 1e-9)
+    """Which of the ``candidates``, a symmetric square of booleans, have the similarity ``threshold``.
+
+    Only the candidates are compared, and only the sets that belong to one are read.
+    """
+    links = np.zeros_like(candidates)
+    a, b = np.nonzero(np.triu(candidates))
+    if len(a):
+        used, places = np.unique(np.stack([a, b]), return_inverse=True)
+        shared = shared_elements([sets[i] for i in used], *places.reshape(2, -1))
+        size = np.array([len(s) for s in sets])
+        near = shared >= threshold * (size[a] + size[b] - shared) - 1e-9
+        links[a[near], b[near]] = links[b[near], a[near]] = True
+    return links
 
 
 def lowest_linked(links: np.ndarray) -> np.ndarray:
@@ -105,7 +117,7 @@ def _compare(threshold: float, prune: Pruner | None):
                 pairs &= own[:, None] != own[None, :]
             if prune:
                 pairs &= prune(sets, pairs)
-            links = similar(sets, pairs, threshold) if pairs.any() else pairs
+            links = similar(sets, pairs, threshold)
             hit = np.flatnonzero(links.any(1))
             links = links[np.ix_(hit, hit)]
             mine = slice(a, b)

@@ -9,11 +9,13 @@ Inside tasks texts are handled as UTF-8 bytes, where ``bytes.split`` and
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlink.sources.store import materialize
@@ -56,6 +58,22 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return mix(sum(words[i : i + n] * _ODD[i % 64] for i in range(size)))
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1_000) -> Iterator[None]:
+    """Jobs that start inside pass at most ``rows`` rows at a time to Python.
+
+    Whole texts fill much memory on both sides, in the executor's process and the Python
+    worker's, and the session's setting is meant for rows of a few numbers.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows if int(before) <= 0 else min(rows, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def join_small(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join with ``right``, a materialised table, copied to every executor only if it is small.
 
@@ -70,8 +88,8 @@ def digest(text: Column) -> Column:
     return F.sha2(ascii_lower(F.coalesce(text.cast("string"), F.lit(""))), 256)
 
 
-def one_of_each(docs: DataFrame, rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` with one row of each group.
+def one_of_each(docs: DataFrame, rows: DataFrame, id_col: str, own_digest: Column) -> DataFrame:
+    """``docs``, whose texts have the digests ``own_digest``, with one row of each group.
 
     ``rows``, a materialised table, has every row's ``_id``, the ``_digest`` of its text, its
     ``_group``, and whether a row with this id may stay (``_first``).  Ids can repeat or be
@@ -84,7 +102,7 @@ def one_of_each(docs: DataFrame, rows: DataFrame, id_col: str, text_col: str) ->
     tied = join_small(first, ties, "_group").select("_id", "_digest", (F.col("_digest") == F.col("_kept")).alias("_again"))
     marks = rows.where("not _first").select("_id", "_digest", F.lit(False).alias("_again")).unionByName(tied)
     marks = materialize(marks.distinct().toDF("_mark_id", "_mark_digest", "_mark_again"))
-    same = docs[id_col].eqNullSafe(marks["_mark_id"]) & (digest(docs[text_col]) == marks["_mark_digest"])
+    same = docs[id_col].eqNullSafe(marks["_mark_id"]) & (own_digest == marks["_mark_digest"])
     left = join_small(docs, marks, same, "left_anti")
     if ties.isEmpty():
         return left

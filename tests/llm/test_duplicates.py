@@ -6,9 +6,11 @@ import hashlib
 import os
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
-from ledgerlink.llm.exact import drop_exact_copies, exact_copies
+from ledgerlink.llm import sets
+from ledgerlink.llm.exact import drop_exact_copies, exact_copies, with_digests
 from ledgerlink.llm.near import drop_near_duplicates, near_duplicates
 from ledgerlink.llm.queries import exact_copy_groups
 from ledgerlink.sources.tables import table_path
@@ -89,6 +91,15 @@ def test_copies_of_odd_rows(spark):
     assert exact_copies(docs.limit(0)).count() == 0
 
 
+def test_only_texts_that_may_have_copies_are_hashed(spark):
+    texts = ["a" * n for n in range(50)] + ["one", "two", "two", "b" * 90, "b" * 89 + "c"]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id int, text string, part string, bits int")
+    found = with_digests(docs, "text", "own")
+    assert found.columns == [*docs.columns, "own"]
+    # "aaa" and "one" share their length alone; the last two share length and beginning.
+    assert sorted(r.doc_id for r in found.where("own is not null").collect()) == [51, 52, 53, 54]
+
+
 def test_one_exact_copy_stays_whatever_the_ids(spark):
     rows = [(None, "copied"), (1, "Copied"), (None, "own"), (2, "own too"), (3, "copied"), (2, "copied"), (None, "twice"), (None, "Twice"), (3, "last")]
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA)
@@ -136,6 +147,28 @@ def test_near_copies_are_found_among_texts_with_one_id(spark):
     assert [(r.class_size, r.n_links) for r in found] == [(2, 1)] * 40
 
 
+def test_only_candidates_are_compared(monkeypatch):
+    rng, compared = np.random.default_rng(3), []
+    own = [rng.integers(0, 2**63, n).astype(np.uint64) for n in (0, 1, 70, 5_000, 5_000, 300, 300)]
+    own = [np.unique(s) for s in [*own, own[3][:4_100], own[5][1:]]]
+    exact = sets.shared_elements
+
+    def count(elements, a, b):
+        compared.extend(zip(a, b))
+        return exact(elements, a, b)
+
+    monkeypatch.setattr(sets, "shared_elements", count)
+    every = [(a, b) for b in range(len(own)) for a in range(b)]
+    for pairs, similar in ((every, [(3, 7), (5, 8)]), ([(3, 7), (2, 4), (0, 1)], [(3, 7)]), ([], [])):
+        candidates = np.zeros((len(own), len(own)), bool)
+        for a, b in pairs:
+            candidates[a, b] = candidates[b, a] = True
+        links = sets.similar(own, candidates, 0.8)
+        assert (links == links.T).all() and list(zip(*np.nonzero(np.triu(links)))) == similar
+        assert len(compared) == len(pairs)
+        compared.clear()
+
+
 def test_a_large_group_spans_several_chunks(spark):
     """900 texts that differ in one word each: more than two chunks of one cluster."""
     base = [f"w{i}" for i in range(80)]
