@@ -9,7 +9,7 @@ earlier one on documents that one hasn't seen.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,16 +72,16 @@ class ToxicityChain:
     vocabulary: dict[bytes, int]
     models: list[LinearModel]
 
-    def presence(self, texts: list[bytes]) -> np.ndarray:
-        """One row per text, one column per word of the vocabulary."""
-        found, known = np.zeros((len(texts), len(self.vocabulary)), np.uint8), self.vocabulary.keys()
-        for row, text in zip(found, texts):
-            row[[self.vocabulary[w] for w in vocabulary_words(text) & known]] = 1
+    def presence(self, texts: Iterable[set[bytes]], n: int) -> np.ndarray:
+        """One row for each of the ``n`` texts' words, one column per word of the vocabulary."""
+        found, known = np.zeros((n, len(self.vocabulary)), np.uint8), self.vocabulary.keys()
+        for row, words in zip(found, texts):
+            row[[self.vocabulary[w] for w in words & known]] = 1
         return found
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         """One row per text, one column per category."""
-        present, earlier = self.presence(texts), np.zeros((len(texts), 0))
+        present, earlier = self.presence(map(vocabulary_words, texts), len(texts)), np.zeros((len(texts), 0))
         for model in self.models:
             earlier = np.hstack([earlier, model.probability(present, earlier)[:, None]])
         return earlier
@@ -93,6 +93,17 @@ def _word_column(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(words, pa.list_(pa.binary()))
 
 
+def _presence_column(chain: ToxicityChain):
+    """One bit per word of the vocabulary, so that the sample's rows stay small."""
+
+    def presence(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in texts:
+            found = chain.presence(map(set, column.to_pylist()), len(column))
+            yield pa.array([row.tobytes() for row in np.packbits(found, axis=1)], pa.binary())
+
+    return F.arrow_udf(presence, "binary")
+
+
 def fit_chain(
     docs: DataFrame,
     labels: DataFrame,
@@ -100,14 +111,15 @@ def fit_chain(
     id_col: str = "doc_id",
     text_col: str = "text",
     sample_rows: int = 20_000,
-    vocabulary_size: int = 500,
+    vocabulary_size: int = 1_000,
     words_per_model: int = 100,
 ) -> ToxicityChain:
     """Fit the chain on at most ``sample_rows`` labelled documents.
 
     ``labels`` has the id and a 0/1 column per category; rows with a null label
     aren't used, and of rows that repeat an id one is.  The sample is the ids
-    with the smallest hashes.  A chain fitted without any labelled document
+    with the smallest hashes.  The vocabulary has equal shares of the words that
+    tell each category apart best.  A chain fitted without any labelled document
     gives every text the probability 0.
     """
     complete = labels.dropna(subset=[id_col, *categories]).dropDuplicates([id_col])
@@ -133,19 +145,20 @@ def fit_chain(
     ys = [f"_y{i}" for i in range(len(categories))]
     shares = labelled.agg(*(F.avg(y) for y in ys)).first()
     spread = [F.pow(F.sum(y) - F.count(F.lit(1)) * s, 2) / F.count(F.lit(1)) for y, s in zip(ys, shares)]
-    chosen = (
+    counted = (
         labelled.select(*ys, F.explode("_words").alias("word")).groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"), (F.greatest(*spread) if len(spread) > 1 else spread[0]).alias("gain"))
-        .where("n >= 3").orderBy(F.desc("gain"), "word").limit(vocabulary_size)
+        .agg(F.count(F.lit(1)).alias("n"), *(s.alias(f"gain{i}") for i, s in enumerate(spread))).where("n >= 3")
     )
-    chain = ToxicityChain(list(categories), {bytes(r.word): i for i, r in enumerate(chosen.collect())}, [])
-    known = F.array(*(F.lit(w) for w in chain.vocabulary)).cast("array<binary>")
-    rows = labelled.select("_id", *ys, F.array_intersect("_words", known).alias("w")).orderBy("_id").collect()
+    chosen = set()
+    for i in range(len(categories)):
+        best = counted.orderBy(F.desc(f"gain{i}"), "word").limit(vocabulary_size // len(categories))
+        chosen.update(bytes(r.word) for r in best.select("word").collect())
+    chain = ToxicityChain(list(categories), {w: i for i, w in enumerate(sorted(chosen))}, [])
+    rows = labelled.select("_id", *ys, _presence_column(chain)("_words").alias("bits")).orderBy("_id").collect()
     labelled.unpersist()
 
-    present = np.zeros((len(rows), len(chain.vocabulary)), np.uint8)
-    for row, r in zip(present, rows):
-        row[[chain.vocabulary[bytes(w)] for w in r["w"]]] = 1
+    bits = np.frombuffer(b"".join(r.bits for r in rows), np.uint8).reshape(len(rows), -(-len(chosen) // 8))
+    present = np.unpackbits(bits, axis=1, count=len(chosen))
     fold, earlier = np.arange(len(rows)) % FOLDS, np.zeros((len(rows), 0))
     for y in (np.array([r[c] for r in rows], float) for c in ys):
         chain.models.append(fit_linear(present, earlier, y, words_per_model))
