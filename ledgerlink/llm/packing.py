@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlink.llm.text import utf8
+from ledgerlink.llm.text import small_batches, utf8
 from ledgerlink.sources.store import materialize
 
 OPEN_WINDOWS = 256
@@ -39,12 +39,17 @@ class WordTokenizer:
     """Token ids of whole texts, for tokenizers that drop white space between words.
 
     Such a tokenizer also ignores case and treats every word alone, so each word is
-    tokenised once and remembered as the bytes of its little-endian 32-bit ids.
+    tokenised once and remembered as the bytes of its little-endian 32-bit ids.  The
+    tokenizer's special tokens, written out in a text exactly, become their own ids.
     """
 
     def __init__(self, path: str, most: int = CACHED_WORDS):
         self.most = most
         self.tokenizer = Tokenizer.from_file(path)
+        special = self.tokenizer.get_added_tokens_decoder()
+        self.special = {t.content.encode(): i.to_bytes(4, "little") for i, t in special.items()}
+        self.marks = re.compile(b"(" + b"|".join(map(re.escape, self.special)) + b")") if special else None
+        # Special tokens are cut out beforehand; what only looks like one in another case is text.
         self.tokenizer.encode_special_tokens = True
         self.ids: dict[bytes, bytes] = {}
 
@@ -64,9 +69,18 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text, four bytes each."""
-        split = [_LAST_MARK.sub(rb" \1", t.lower()).split() for t in texts]
+        marked = {i for i, t in enumerate(texts) if self.marks and self.marks.search(t)}
+        split = [[] if i in marked else _LAST_MARK.sub(rb" \1", t.lower()).split() for i, t in enumerate(texts)]
         self.learn(set().union(*split))
-        return (b"".join(map(self.ids.__getitem__, words)) for words in split)
+        for i, words in enumerate(split):
+            yield self._encode_marked(texts[i]) if i in marked else b"".join(map(self.ids.__getitem__, words))
+
+    def _encode_marked(self, text: bytes) -> bytes:
+        """The ids of a text that has special tokens between its words."""
+        parts = self.marks.split(text)
+        words = [[] if p in self.special else p.lower().split() for p in parts]
+        self._tokenize([w for w in set().union(*words) if w not in self.ids])
+        return b"".join(self.special.get(p) or b"".join(map(self.ids.__getitem__, ws)) for p, ws in zip(parts, words))
 
 
 @lru_cache(maxsize=1)
@@ -220,7 +234,8 @@ def pack_documents(
     """
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = SCHEMA.format(id_type=named.schema["id"].dataType.simpleString())
-    packed = materialize(named.mapInArrow(_pack_partition(tokenizer_path, capacity, open_windows, end_id, cached_words), schema))
+    with small_batches(docs.sparkSession):
+        packed = materialize(named.mapInArrow(_pack_partition(tokenizer_path, capacity, open_windows, end_id, cached_words), schema))
     left = packed.where("is_open")
     tokens = left.agg(F.sum("length")).first()[0] or 0
     tasks = 1 + tokens // MERGE_TOKENS

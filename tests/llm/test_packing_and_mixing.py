@@ -20,7 +20,6 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 def ids_of(texts):
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     return [e.ids + [1] for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
@@ -57,7 +56,7 @@ def test_pieces_round_trip(spark, sf001):
 
 def test_open_windows_and_odd_texts(spark):
     """Few open windows, so that the fullest has to be closed again and again."""
-    texts = [None, "", " ", "<|endoftext|> it's 1234 … Ünïcode é  x", "word " * 30_000, *("ab cd " * (i * 37 % 900) for i in range(300))]
+    texts = [None, "", " ", "an end<|endoftext|>. <|ENDOFTEXT|> <|startoftext|>", "<|endoftext|> it's 1234 … Ünïcode é  x", "word " * 30_000, *("ab cd " * (i * 37 % 900) for i in range(300))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     pieces = pack_documents(docs, VOCABULARY, open_windows=8)
     pieces = pieces.selectExpr("*", "crc32(ids) as ids_crc32")
