@@ -41,6 +41,8 @@ MOST_SYMBOLS = 5
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _BLOCK = 1 << 20
+# A span is one number, its start times this plus its end; texts are shorter than that.
+_END = 1 << 31
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -75,8 +77,11 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def _anchor_column(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for column in texts:
-        found = [anchors(t) for t in utf8(column)]
-        yield pa.array([[{"place": int(p), "anchor": int(h)} for p, h in zip(a, h.view(np.int64))] for a, h in found], pa.list_(pa.struct([("place", pa.int64()), ("anchor", pa.int64())])))
+        found = [anchors(t) for t in utf8(column)] or [anchors(b"")]
+        places, pieces = (np.concatenate(c) for c in zip(*found))
+        ends = np.cumsum([0, *(len(a) for a, _ in found)])[: len(column) + 1]
+        rows = pa.StructArray.from_arrays([pa.array(places.astype(np.int32)), pa.array(pieces.view(np.int64))], ["place", "anchor"])
+        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
 
 
 def _snippet_column(texts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -84,7 +89,9 @@ def _snippet_column(texts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.A
     for column, hits in texts:
         rows = []
         for text, found in zip(utf8(column), hits.to_pylist()):
-            starts = [(h["anchor"], max(0, h["place"] - WINDOW + PIECE), h["place"]) for h in found or ()]
+            places = found or []
+            pieces = hashes([text[p : p + PIECE] for p in places]).view(np.int64).tolist()
+            starts = [(a, max(0, p - WINDOW + PIECE), p) for a, p in zip(pieces, places)]
             rows.append([{"anchor": a, "start": i, "at": j - i, "content": text[i : j + WINDOW]} for a, i, j in starts])
         yield pa.array(rows, kind)
 
@@ -224,18 +231,30 @@ def _shared_stretches(snippets: DataFrame, step: int) -> tuple[DataFrame, DataFr
     cores = parts.groupBy("core").agg(
         F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("differ"), F.min(F.struct("doc", "start")).alias("_earliest")
     )
-    found = materialize(join_small(parts, materialize(cores.where("n > 1")), "core").drop("whole"))
+    found = materialize(join_small(parts, materialize(cores.where("n > 1")), "core").drop("whole"), "zstd")
     later = found.where(~F.col("differ") & (F.struct("doc", "start") != F.col("_earliest")))
     return found, later.select("doc", "start", (F.col("start") + F.octet_length("content")).alias("end"))
 
 
+def _run_column(spans: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Each text's spans as few as possible: those that touch or overlap become one."""
+    for column in spans:
+        rows = []
+        for found in column:
+            start, end = np.divmod(np.sort(found.values.to_numpy()), _END)
+            end = np.maximum.accumulate(end)
+            new = np.flatnonzero(np.append(True, start[1:] > end[:-1]))
+            rows.append(start[new] * _END + end[np.append(new[1:], len(end)) - 1])
+        yield pa.array(rows, pa.list_(pa.int64()))
+
+
 def _cut(texts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     kind = pa.struct([("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
     for column, spans in texts:
         rows = []
         for text, found in zip(utf8(column), spans.to_pylist()):
             kept, at, n_spans = [], 0, 0
-            for start, end in sorted((s["start"], s["end"]) for s in found or ()):
+            for start, end in sorted(divmod(s, _END) for s in found or ()):
                 if start > at or not n_spans:
                     n_spans += 1
                     kept.append(text[at:start])
@@ -257,16 +276,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     found = materialize(
-        named.where("id is not null").select("id", F.explode(F.arrow_udf(_anchor_column, "array<struct<place: long, anchor: long>>")("text")).alias("a"))
-        .select("id", "a.place", "a.anchor")
+        named.where("id is not null").select("id", F.explode(F.arrow_udf(_anchor_column, "array<struct<place: int, anchor: long>>")("text")).alias("a"))
+        .select("id", "a.place", "a.anchor"),
+        "zstd",
     )
     shared = materialize(found.groupBy("anchor").count().where("count > 1").select("anchor"))
-    hits = materialize(join_small(found, shared, "anchor").groupBy(F.col("id").alias("_id")).agg(F.collect_set(F.struct("place", "anchor")).alias("_hits")))
+    # Only places: the pieces there are hashed again when their texts are read.
+    hits = materialize(join_small(found, shared, "anchor").groupBy(F.col("id").alias("_id")).agg(F.collect_set("place").alias("_hits")))
     cut = F.arrow_udf(_snippet_column, "array<struct<anchor: long, start: long, at: long, content: binary>>")
     near = join_small(named, hits, F.col("id") == F.col("_id")).select("id", F.explode(cut("text", "_hits")).alias("s"))
     snippets = near.select(F.col("id").alias("doc"), "s.anchor", "s.start", "s.at", "s.content")
     digest = {"_x": F.xxhash64("content"), "_c": F.crc32("content"), "size": F.octet_length("content")}
-    snippets = materialize(snippets.withColumns(digest))
+    snippets = materialize(snippets.withColumns(digest), "zstd")
 
     # Equal snippets: all windows of the later ones start earlier in the first.
     same = ["anchor", "_x", "_c"]
@@ -276,7 +297,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     several = materialize(firsts.groupBy("anchor").count().where("count > 1").select("anchor"))
     several = materialize(join_small(firsts, several, "anchor").select("anchor", "_first.*"))
-    several = materialize(join_small(snippets, several, ["anchor", "doc", "start"]).select("doc", "start", "at", "content"))
+    several = materialize(join_small(snippets, several, ["anchor", "doc", "start"]).select("doc", "start", "at", "content"), "zstd")
     found, more = _shared_stretches(several, STEP)
     merged = found.where(F.col("differ") & (F.col("n") <= CORE_STRETCHES)).select("core", "doc", "start", "content")
     buckets = 1 + (merged.agg(F.sum(F.octet_length("content"))).first()[0] or 0) // BUCKET_BYTES
@@ -285,7 +306,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     _, windows = _shared_stretches(crowded.select("doc", "start", F.lit(WINDOW - PIECE).alias("at"), "content"), 1)
 
     spans = copies.union(more).union(repeats).union(windows).distinct()
-    spans = spans.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    spans = materialize(spans)
+    spans = spans.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.col("start") * _END + F.col("end")).alias("_spans"))
+    spans = materialize(spans.select("_doc", F.arrow_udf(_run_column, "array<long>")("_spans").alias("_spans")))
     cleaned = F.arrow_udf(_cut, "struct<kept: binary, n_bytes: long, n_removed: long, n_spans: long>")("text", "_spans")
     return join_small(named, spans, F.col("id") == F.col("_doc"), "left").select(F.col("id").alias(id_col), cleaned.alias("_c")).select(id_col, "_c.*")

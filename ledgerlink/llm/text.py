@@ -17,13 +17,15 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from ledgerlink.sources.store import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Most rows that a join may copy to every executor; larger sides are shuffled.
+# Most rows, and bytes of rows, that a join may copy to every executor; larger sides are shuffled.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64_000_000
 
 _ODD = np.random.default_rng(11).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -74,12 +76,31 @@ def small_batches(spark: SparkSession, rows: int = 1_000) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def _width(c: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in a row in memory."""
+    if isinstance(kind, StructType):
+        return sum((_width(c[f.name], f.dataType) for f in kind), F.lit(16))
+    if isinstance(kind, ArrayType):
+        each = 16 + 8 * len(kind.elementType) if isinstance(kind.elementType, StructType) else 0
+        return 24 + F.coalesce(F.size(c), F.lit(0)) * (8 + each)
+    if isinstance(kind, (StringType, BinaryType)):
+        return 16 + F.coalesce(F.octet_length(c), F.lit(0))
+    return F.lit(8)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a materialised table may be copied to every executor, by its rows and their bytes."""
+    width = sum((_width(F.col(f.name), f.dataType) for f in table.schema), F.lit(16))
+    rows, size = table.agg(F.count(F.lit(1)), F.sum(width.cast("long"))).first()
+    return rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
+
+
 def join_small(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join with ``right``, a materialised table, copied to every executor only if it is small.
 
     Then the rows of ``left`` stay where they are; otherwise both sides shuffle.
     """
-    small = right.count() <= BROADCAST_ROWS
+    small = is_small(right)
     return left.join(F.broadcast(right) if small else right, on, how)
 
 

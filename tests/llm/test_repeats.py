@@ -6,10 +6,12 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from ledgerlink.llm import repeats
+from ledgerlink.llm import repeats, text
 from ledgerlink.llm.queries import repeated_strings_removed
 from ledgerlink.llm.repeats import remove_repeats
+from ledgerlink.llm.text import is_small, join_small
 from ledgerlink.sources.tables import table_path
 
 
@@ -56,3 +58,21 @@ def test_a_passage_in_many_surroundings(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in remove_repeats(docs).collect()}
     assert got == brute(rows)
+
+
+def test_places_of_many_repeats_are_not_copied_to_every_executor(spark, monkeypatch, capsys):
+    monkeypatch.setattr(text, "BROADCAST_BYTES", 3_000)
+    few = spark.range(20).select("id", F.array(F.lit(1)).alias("places"))
+    many = spark.range(20).select("id", F.sequence(F.lit(1), F.lit(500)).alias("places"))
+    assert is_small(few) and not is_small(many)
+
+    def plan(right):
+        join_small(spark.range(5), right, "id").explain("extended")
+        return capsys.readouterr().out
+
+    assert "strategy=broadcast" in plan(few) and "strategy=broadcast" not in plan(many)
+    rng = random.Random(6)
+    passage = "".join(rng.choice("abcdé ") for _ in range(900))
+    docs = spark.createDataFrame([(i, passage[i:] + str(i)) for i in range(30)], "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in remove_repeats(docs).collect()}
+    assert got == brute([tuple(r) for r in docs.collect()])
