@@ -94,10 +94,11 @@ def _outline(commonness, threshold: float):
                 bits = np.stack([np.bitwise_or.reduceat(np.where(words >> np.uint64(63) == k, np.uint64(1) << (words >> np.uint64(50) & np.uint64(63)), np.uint64(0)), starts) for k in (0, 1)])
                 ends = np.append(0, np.cumsum(np.bincount(line[first], minlength=len(counts))))
                 prefixes = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[first].view(np.int64)))
-                ranks = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rank[first].astype(np.int32)))
+                # Words that no other line has come first; those listed follow without a gap.
+                skipped = np.append(rank[first], 0)[ends[:-1]]
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c).take(pa.array(text)) for c in ("id", "copy")), pa.array(place), pa.array(set_id), pa.array(size.astype(np.int32)), *(pa.array(b.view(np.int64)) for b in bits), prefixes, ranks],
-                    ["id", "copy", "line", "set_id", "size", "bits0", "bits1", "prefix", "ranks"],
+                    [*(part.column(c).take(pa.array(text)) for c in ("id", "copy")), pa.array(place), pa.array(set_id), pa.array(size.astype(np.int32)), *(pa.array(b.view(np.int64)) for b in bits), pa.array(skipped.astype(np.int32)), prefixes],
+                    ["id", "copy", "line", "set_id", "size", "bits0", "bits1", "skipped", "prefix"],
                 )
 
     return outline
@@ -186,19 +187,20 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str =
     id_type = named.schema["id"].dataType.simpleString()
     lines = materialize(named.mapInArrow(
         _outline(commonness, threshold),
-        f"id {id_type}, copy long, line long, set_id long, size int, bits0 long, bits1 long, prefix array<long>, ranks array<int>",
-    ))
-    own = ("set_id", "size", "bits0", "bits1")
-    entries = (
-        lines.where(F.size("prefix") > 0).select(*own, F.explode(F.arrays_zip("prefix", "ranks")).alias("_p"))
-        .select(*own, F.col("_p.prefix").alias("word"), F.col("_p.ranks").alias("rank")).distinct()
-    )
+        f"id {id_type}, copy long, line long, set_id long, size int, bits0 long, bits1 long, skipped int, prefix array<long>",
+    ), "zstd")
+    # Equal lines are one set, so only one of them lists its words.
+    own = ("size", "bits0", "bits1", "skipped", "prefix")
+    sets = materialize(lines.groupBy("set_id").agg(
+        F.min(F.struct("id", "copy", "line")).alias("at"), F.count(F.lit(1)).alias("copies"), F.any_value(F.struct(*own)).alias("_own")
+    ).select("set_id", "at", "copies", "_own.*"), "zstd")
+    firsts = sets.select("set_id", "at", "copies")
+    entries = sets.select("set_id", *own[:4], F.posexplode("prefix").alias("_at", "word"))
+    entries = entries.select("set_id", *own[:3], "word", (F.col("skipped") + F.col("_at")).alias("rank"))
     dealt = deal_pairs(entries, "word", ENTRIES_AT_ONCE).drop("word", "_chunk")
     links = dealt.groupBy("_bundle").applyInArrow(_filter_pairs(threshold), "set_id long, other long")
     clusters = connected_components(links).toDF("set_id", "cluster")
 
-    firsts = lines.groupBy("set_id").agg(F.min(F.struct("id", "copy", "line")).alias("at"), F.count(F.lit(1)).alias("copies"))
-    firsts = materialize(firsts)
     turn = F.row_number().over(Window.partitionBy("cluster").orderBy("at", "set_id")).cast("long")
     members = materialize(clusters.join(firsts, "set_id").select("set_id", "cluster", "copies", "at", turn.alias("place")))
     texts = join_small(named.dropDuplicates(["id", "text"]), members, F.col("id").eqNullSafe(F.col("at.id")) & (F.col("copy") == F.col("at.copy")))

@@ -82,13 +82,15 @@ def deal_pairs(rows: DataFrame, key: str, bundle_rows: int) -> DataFrame:
 
     The rows of a frequent key are cut into chunks, and each pair of chunks ``_a, _b``
     meets apart; ``_chunk`` is a row's own.  Small keys share a bundle of about
-    ``bundle_rows`` rows.  Rows that are alone with their key are left out.
+    ``bundle_rows`` rows.
     """
-    sizes = materialize(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_sets")).where("_sets > 1"))
+    # Only frequent keys are looked up, so the rows themselves move once; null stands for the others.
+    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = materialize(sizes.groupBy(F.when(F.col("_n") > CHUNK_SETS, F.col(key)).alias(key)).agg(F.sum("_n").alias("_sets")))
     bundles = 1 + (sizes.agg(F.sum("_sets")).first()[0] or 0) // bundle_rows
-    own, other, chunks = F.col("_chunk"), F.col("_other"), F.ceil(F.col("_sets") / CHUNK_SETS)
+    own, other, chunks = F.col("_chunk"), F.col("_other"), F.coalesce(F.ceil(F.col("_sets") / CHUNK_SETS), F.lit(1))
     return (
-        join_small(rows, sizes, key)
+        join_small(rows, materialize(sizes.where(F.col(key).isNotNull())), key, "left")
         .withColumn("_chunk", F.pmod(F.xxhash64("set_id"), chunks))
         .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
         .withColumns({"_a": F.least(own, other), "_b": F.greatest(own, other), "_cluster": F.col(key)})

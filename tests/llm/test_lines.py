@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from ledgerlink.llm import sets
 from ledgerlink.llm.lines import SLOTS, distinct_ranked, remove_repeated_lines
 from ledgerlink.llm.queries import line_repeats_removed
 from ledgerlink.sources.tables import table_path
@@ -71,3 +73,21 @@ def test_texts_that_share_an_id_keep_their_own_lines(spark):
             (None, "p q r\np q r"), (None, "u v w\nno repeat"), (None, "brief")]
     left = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(r.text for r in left) == sorted([rows[0][1], "clean", rows[2][1], "short", "p q r", rows[5][1], "brief"])
+
+
+def test_only_frequent_words_are_looked_up(spark, monkeypatch):
+    looked_up, join = [], sets.join_small
+
+    def counted(left, right, *rest):
+        looked_up.append(right.count())
+        return join(left, right, *rest)
+
+    monkeypatch.setattr(sets, "join_small", counted)
+    rows = spark.range(700).selectExpr("id as set_id", "if(id < 500, -1, id div 2) as word")
+    places, met = {}, set()
+    for r in sets.deal_pairs(rows, "word", 100).collect():
+        places.setdefault((r._bundle, r._cluster, r._a, r._b), set()).add(r.set_id)
+    for ids in places.values():
+        met.update(combinations(sorted(ids), 2))
+    assert looked_up == [1]
+    assert met == {*combinations(range(500), 2), *((i, i + 1) for i in range(500, 700, 2))}
