@@ -11,6 +11,8 @@ they never see half a version.  Nothing is deleted or overwritten.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,10 +42,28 @@ def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     ``compression`` names a codec other than the session's, for large tables.
     """
     spark = df.sparkSession
-    path = write_table(df, new_run_dir(spark, "steps"), compression)
+    with shuffles_freed(spark):
+        path = write_table(df, new_run_dir(spark, "steps"), compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Jobs that start inside leave no shuffle files behind.
+
+    Once a step's table is written, nothing reads the shuffles that led to it.  Spark
+    would keep them until the driver collects garbage, which can be long after the job,
+    so the disks would hold the shuffles of all steps at once.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A directory no other run uses, for the outputs of one run of ``job``."""
     return f"{work_root(spark)}/ledgerlink/{job}/{uuid.uuid4().hex}"
