@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlink.llm.text import join_small, utf8
+from ledgerlink.llm.text import join_small, small_batches, utf8
 from ledgerlink.sources.store import materialize
 
 LETTERS = "a-zÀ-ÿ"
@@ -192,7 +192,9 @@ def spelling_variants(
     Words that are null or empty are left out; of a repeated word the counts add up.
     """
     given = words.where("word != ''").groupBy("word").agg(F.sum("n").cast("long").alias("n"))
-    given = materialize(given)
+    # The words are mostly counted in this step, from whole texts.
+    with small_batches(words.sparkSession):
+        given = materialize(given)
     near = _groups(given, group_words, segment_letters).repartition("key").sortWithinPartitions("key")
     found = near.mapInArrow(_compose, "word string, n long, n_near long, near_n long, near string")
     best = F.min(F.when(F.col("near").isNotNull(), F.struct((-F.col("near_n")).alias("less"), "near")))

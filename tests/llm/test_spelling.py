@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from ledgerlink.llm.spelling import near_pairs, spelling_variants, word_counts
@@ -66,3 +67,12 @@ def test_word_counts(spark):
     lowered = [re.sub("[A-Z]", lambda m: m[0].lower(), t or "") for t in texts]
     counts = Counter(w for t in lowered for w in re.findall("[a-zÀ-ÿ]+", t) if len(w) > 6)
     assert dict(map(tuple, word_counts(table).collect())) == {w: n for w, n in counts.items() if n > 1}
+
+
+def test_texts_are_counted_in_small_batches(spark):
+    def batch_sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"word": ["large" if batch.num_rows > 1_000 else "small"], "n": [1]})
+
+    words = spark.range(0, 3_000, 1, 1).mapInArrow(batch_sizes, "word string, n long")
+    assert [(r.word, r.n) for r in spelling_variants(words).collect()] == [("small", 3)]
