@@ -3,7 +3,8 @@
 Each window of 100 bytes has an anchor, the piece inside it with the least hash, so
 two equal windows have equal anchors at equal places.  Only anchors that occur more
 than once matter, with the bytes around them that a window with that anchor can
-cover, the snippet.  Equal snippets are one string.  Where an anchor has several, its
+cover, the snippet.  Snippets are compared by hash, and all but the first of equal ones
+go.  Only where an anchor has different snippets are these cut out of their texts.  Their
 windows are taken a few neighbours at a time: all of them contain the same core, so
 only stretches whose core occurs again can hold a repeated window.
 
@@ -22,13 +23,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlink.llm.text import hashes, join_small, mix, utf8
 from ledgerlink.sources.store import materialize
 
 WINDOW, PIECE = 100, 36
+# How far before its anchor a window can start.
+REACH = WINDOW - PIECE
 # Neighbouring windows that are handled as one stretch.
 STEP = 22
 SHARD_BYTES = 40_000
@@ -49,16 +52,18 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(np.append(np.uint64(1), np.full(n - 1, base, np.uint64)))
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the pieces that are the least of some window of ``text``."""
-    places, found = [], []
-    wide = WINDOW - PIECE + 1
+def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places and hashes of the pieces that are the least of some window of ``text``, and their snippets' hashes."""
+    places, found, snippets = [], [], []
     for first in range(0, max(0, len(text) - WINDOW + 1), _BLOCK):
-        part = np.frombuffer(text[first : first + _BLOCK + WINDOW - 1], np.uint8).astype(np.uint64) + np.uint64(1)
+        # The bytes of the block's windows, and around them those of their snippets.
+        lead, end = min(first, REACH), min(len(text), first + _BLOCK + WINDOW - 1)
+        part = np.frombuffer(text[first - lead : end + REACH], np.uint8).astype(np.uint64) + np.uint64(1)
         sums = np.append(np.uint64(0), np.cumsum(part * _powers(_BASE, len(part)), dtype=np.uint64))
-        pieces = mix((sums[PIECE:] - sums[:-PIECE]) * _powers(_INVERSE, len(part) - PIECE + 1))
+        back, last = _powers(_INVERSE, len(part)), end - first + lead - PIECE + 1
+        pieces = mix((sums[lead + PIECE : last + PIECE] - sums[lead:last]) * back[lead:last])
         # The least of each window by doubling, then where it first occurs.
-        least, width = pieces, 1
+        least, width, wide = pieces, 1, REACH + 1
         while width < wide:
             step = min(width, wide - width)
             least, width = np.minimum(least[:-step], least[step:]), width + step
@@ -69,30 +74,30 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         at = np.unique(new + np.argmax(near[new] == least[new, None], axis=1))
         places.append(at + first)
         found.append(pieces[at])
+        start, stop = np.maximum(at + lead - REACH, 0), np.minimum(at + lead + WINDOW, len(part))
+        snippets.append(mix((sums[stop] - sums[start]) * back[start]))
     if not places:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     at, first = np.unique(np.concatenate(places), return_index=True)
-    return at, np.concatenate(found)[first]
+    return at, np.concatenate(found)[first], np.concatenate(snippets)[first]
 
 
 def _anchor_column(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for column in texts:
         found = [anchors(t) for t in utf8(column)] or [anchors(b"")]
-        places, pieces = (np.concatenate(c) for c in zip(*found))
-        ends = np.cumsum([0, *(len(a) for a, _ in found)])[: len(column) + 1]
-        rows = pa.StructArray.from_arrays([pa.array(places.astype(np.int32)), pa.array(pieces.view(np.int64))], ["place", "anchor"])
-        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
+        places, *digests = (np.concatenate(c) for c in zip(*found))
+        ends = np.cumsum([0, *(len(a) for a, _, _ in found)])[: len(column) + 1]
+        columns = [pa.array(places.astype(np.int32)), *(pa.array(d.view(np.int64)) for d in digests)]
+        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["place", "anchor", "snippet"]))
 
 
 def _snippet_column(texts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    kind = pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int64()), ("at", pa.int64()), ("content", pa.binary())]))
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("at", pa.int64()), ("content", pa.binary())]))
     for column, hits in texts:
         rows = []
-        for text, found in zip(utf8(column), hits.to_pylist()):
-            places = found or []
-            pieces = hashes([text[p : p + PIECE] for p in places]).view(np.int64).tolist()
-            starts = [(a, max(0, p - WINDOW + PIECE), p) for a, p in zip(pieces, places)]
-            rows.append([{"anchor": a, "start": i, "at": j - i, "content": text[i : j + WINDOW]} for a, i, j in starts])
+        for text, places in zip(utf8(column), hits.to_pylist()):
+            starts = [(max(0, p - REACH), p) for p in places or ()]
+            rows.append([{"start": i, "at": p - i, "content": text[i : p + WINDOW]} for i, p in starts])
         yield pa.array(rows, kind)
 
 
@@ -105,8 +110,8 @@ def _stretches(step: int):
             rows = []
             for content, at in zip(contents.to_pylist(), places.to_pylist()):
                 found = []
-                for near in range(0, WINDOW - PIECE + 1, step):
-                    far = min(near + step - 1, WINDOW - PIECE)
+                for near in range(0, REACH + 1, step):
+                    far = min(near + step - 1, REACH)
                     first, part = max(0, at - far), content[max(0, at - far) : max(0, at - near + WINDOW)]
                     if len(part) >= WINDOW:
                         core = content[at - near : at - far + WINDOW]
@@ -275,37 +280,35 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     are cut alike.
     """
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    found = materialize(
-        named.where("id is not null").select("id", F.explode(F.arrow_udf(_anchor_column, "array<struct<place: int, anchor: long>>")("text")).alias("a"))
-        .select("id", "a.place", "a.anchor"),
-        "zstd",
+    found = named.where("id is not null").select(
+        "id", F.explode(F.arrow_udf(_anchor_column, "array<struct<place: int, anchor: long, snippet: long>>")("text")).alias("a")
     )
-    shared = materialize(found.groupBy("anchor").count().where("count > 1").select("anchor"))
-    # Only places: the pieces there are hashed again when their texts are read.
-    hits = materialize(join_small(found, shared, "anchor").groupBy(F.col("id").alias("_id")).agg(F.collect_set("place").alias("_hits")))
-    cut = F.arrow_udf(_snippet_column, "array<struct<anchor: long, start: long, at: long, content: binary>>")
-    near = join_small(named, hits, F.col("id") == F.col("_id")).select("id", F.explode(cut("text", "_hits")).alias("s"))
-    snippets = near.select(F.col("id").alias("doc"), "s.anchor", "s.start", "s.at", "s.content")
-    digest = {"_x": F.xxhash64("content"), "_c": F.crc32("content"), "size": F.octet_length("content")}
-    snippets = materialize(snippets.withColumns(digest), "zstd")
-
-    # Equal snippets: all windows of the later ones start earlier in the first.
-    same = ["anchor", "_x", "_c"]
-    firsts = materialize(snippets.groupBy(*same).agg(F.min(F.struct("doc", "start")).alias("_first"), F.count(F.lit(1)).alias("n")))
-    later = join_small(snippets.where(F.col("size") >= WINDOW).select("doc", "start", "size", *same), materialize(firsts.where("n > 1").drop("n")), same)
-    copies = later.where(F.struct("doc", "start") != F.col("_first")).select("doc", "start", (F.col("start") + F.col("size")).alias("end"))
-
-    several = materialize(firsts.groupBy("anchor").count().where("count > 1").select("anchor"))
-    several = materialize(join_small(firsts, several, "anchor").select("anchor", "_first.*"))
-    several = materialize(join_small(snippets, several, ["anchor", "doc", "start"]).select("doc", "start", "at", "content"), "zstd")
+    # All that is asked about an anchor's places is answered where they meet, so they move once.
+    same = Window.partitionBy("anchor")
+    before = F.lag(F.struct("snippet", "id", "start")).over(same.orderBy("snippet", "id", "place"))
+    places = found.select("id", "a.*").withColumn("start", F.greatest(F.col("place") - REACH, F.lit(0))).withColumn("_before", before)
+    places = places.withColumn("_differ", F.min("snippet").over(same) != F.max("snippet").over(same))
+    again = F.coalesce(F.col("_before.snippet") == F.col("snippet"), F.lit(False))
+    places = places.select("id", "place", "start", again.alias("again"), "_before", "_differ").where(F.when(
+        F.col("again"), F.struct("id", "start") != F.struct("_before.id", "_before.start")
+    ).otherwise(F.col("_differ")))
+    places = materialize(places.select("id", "place", "start", "again"), "zstd")
+
+    # Equal snippets: all windows of the later ones start earlier in the first.  The last may end with its text.
+    copies = places.where("again").select(F.col("id").alias("doc"), F.col("start").cast("long"), (F.col("place") + WINDOW).cast("long").alias("end"))
+
+    hits = materialize(places.where("not again").groupBy(F.col("id").alias("_id")).agg(F.collect_set("place").alias("_hits")))
+    cut = F.arrow_udf(_snippet_column, "array<struct<start: long, at: long, content: binary>>")
+    several = join_small(named, hits, F.col("id") == F.col("_id")).select(F.col("id").alias("doc"), F.explode(cut("text", "_hits")).alias("s"))
+    several = materialize(several.select("doc", "s.*"), "zstd")
     found, more = _shared_stretches(several, STEP)
     merged = found.where(F.col("differ") & (F.col("n") <= CORE_STRETCHES)).select("core", "doc", "start", "content")
     buckets = 1 + (merged.agg(F.sum(F.octet_length("content"))).first()[0] or 0) // BUCKET_BYTES
     repeats = merged.groupBy(F.pmod(F.xxhash64("core"), F.lit(buckets))).applyInArrow(_find_repeats, "doc long, start long, end long")
     crowded = found.where(F.col("differ") & (F.col("n") > CORE_STRETCHES))
-    _, windows = _shared_stretches(crowded.select("doc", "start", F.lit(WINDOW - PIECE).alias("at"), "content"), 1)
+    _, windows = _shared_stretches(crowded.select("doc", "start", F.lit(REACH).alias("at"), "content"), 1)
 
-    spans = copies.union(more).union(repeats).union(windows).distinct()
+    spans = copies.union(more).union(repeats).union(windows)
     spans = spans.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.col("start") * _END + F.col("end")).alias("_spans"))
     spans = materialize(spans.select("_doc", F.arrow_udf(_run_column, "array<long>")("_spans").alias("_spans")))
     cleaned = F.arrow_udf(_cut, "struct<kept: binary, n_bytes: long, n_removed: long, n_spans: long>")("text", "_spans")

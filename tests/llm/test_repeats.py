@@ -12,6 +12,7 @@ from ledgerlink.llm import repeats, text
 from ledgerlink.llm.queries import repeated_strings_removed
 from ledgerlink.llm.repeats import remove_repeats
 from ledgerlink.llm.text import is_small, join_small
+from ledgerlink.sources.store import materialize
 from ledgerlink.sources.tables import table_path
 
 
@@ -76,3 +77,35 @@ def test_places_of_many_repeats_are_not_copied_to_every_executor(spark, monkeypa
     docs = spark.createDataFrame([(i, passage[i:] + str(i)) for i in range(30)], "doc_id long, text string")
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in remove_repeats(docs).collect()}
     assert got == brute([tuple(r) for r in docs.collect()])
+
+
+def test_anchors_do_not_depend_on_blocks(monkeypatch):
+    rng = random.Random(7)
+    passage = bytes(rng.choices(b"abcd", k=700))
+    text = passage + b"x" * 300 + passage
+    whole = repeats.anchors(text)
+    monkeypatch.setattr(repeats, "_BLOCK", 130)
+    assert all(np.array_equal(a, b) for a, b in zip(repeats.anchors(text), whole, strict=True))
+    # Places far enough from the ends have the same surroundings in both copies of the passage.
+    place, anchor, snippet = (c.tolist() for c in whole)
+    first = {p: (a, s) for p, a, s in zip(place, anchor, snippet) if 64 <= p < 600}
+    second = {p - 1_000: (a, s) for p, a, s in zip(place, anchor, snippet) if 1_064 <= p < 1_600}
+    assert first and first == second
+
+
+def test_copies_are_found_without_storing_their_bytes(spark, monkeypatch):
+    stored = []
+
+    def counted(table, *args):
+        table = materialize(table, *args)
+        if "content" in table.columns:
+            stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(repeats, "materialize", counted)
+    rng = random.Random(8)
+    passage = "".join(rng.choices("abcdé ", k=500))
+    rows = [(i, passage) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in remove_repeats(docs).collect()}
+    assert got == brute(rows) and sum(stored) == 0
