@@ -10,6 +10,7 @@ on all words of both lines.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,14 @@ LINES_AT_ONCE = 1 << 22
 
 def line_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes of all lines, and each line's number of words, text and place in it."""
-    lines = [(i, j, line.split()) for i, t in enumerate(texts) for j, line in enumerate(t.split(b"\n"))]
-    lines = [x for x in lines if x[2]]
-    words = hashes([w for _, _, ws in lines for w in ws])
-    counts = np.fromiter((len(ws) for _, _, ws in lines), np.int64, len(lines))
-    return words, counts, *(np.fromiter((x[k] for x in lines), np.int64, len(lines)) for k in (0, 1))
+    lines = [t.split(b"\n") for t in texts]
+    n_lines = np.fromiter(map(len, lines), np.int64, len(lines))
+    lines = [line.split() for own in lines for line in own]
+    counts = np.fromiter(map(len, lines), np.int64, len(lines))
+    text = np.repeat(np.arange(len(texts)), n_lines)
+    place = np.arange(len(lines)) - (np.cumsum(n_lines) - n_lines)[text]
+    full = counts > 0
+    return hashes(list(chain.from_iterable(lines))), counts[full], text[full], place[full]
 
 
 def _slices(batch: pa.RecordBatch, rows: int = 1_000) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -48,7 +52,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(SLOTS, np.int32)
     for batch in batches:
         for _, texts in _slices(batch):
-            np.add.at(total, (line_words([t.lower() for t in texts])[0] % np.uint64(SLOTS)).astype(np.int64), 1)
+            words = hashes(list(chain.from_iterable(t.lower().split() for t in texts)))
+            slots, n = np.unique((words % np.uint64(SLOTS)).astype(np.int64), return_counts=True)
+            total[slots] += n.astype(np.int32)
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen].astype(np.int64))], ["slot", "n"])
 
@@ -91,7 +97,8 @@ def _outline(commonness, threshold: float):
                 prefix = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
                 # Sets of one to three words have no similar set of another size or content.
                 first = (rank < prefix[line]) & (size[line] * (1 - threshold) >= threshold - 1e-9) & (slots[(words % np.uint64(SLOTS)).astype(np.int64)] > 1)
-                bits = np.stack([np.bitwise_or.reduceat(np.where(words >> np.uint64(63) == k, np.uint64(1) << (words >> np.uint64(50) & np.uint64(63)), np.uint64(0)), starts) for k in (0, 1)])
+                # Each word turns one of 128 bits over, so that sets differ in at least as many words as bits.
+                bits = np.stack([np.bitwise_xor.reduceat(np.where(words >> np.uint64(63) == k, np.uint64(1) << (words >> np.uint64(50) & np.uint64(63)), np.uint64(0)), starts) for k in (0, 1)])
                 ends = np.append(0, np.cumsum(np.bincount(line[first], minlength=len(counts))))
                 prefixes = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[first].view(np.int64)))
                 # Words that no other line has come first; those listed follow without a gap.
@@ -203,9 +210,11 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str =
 
     turn = F.row_number().over(Window.partitionBy("cluster").orderBy("at", "set_id")).cast("long")
     members = materialize(clusters.join(firsts, "set_id").select("set_id", "cluster", "copies", "at", turn.alias("place")))
-    texts = join_small(named.dropDuplicates(["id", "text"]), members, F.col("id").eqNullSafe(F.col("at.id")) & (F.col("copy") == F.col("at.copy")))
+    texts = join_small(named, members, F.col("id").eqNullSafe(F.col("at.id")) & (F.col("copy") == F.col("at.copy")))
     elements = F.arrow_udf(_element_column, "binary")("text", "at.line")
+    # Rows that repeat id and text give the same set again.
     sets = texts.select("set_id", "cluster", "copies", "place", elements.alias("elements")).dropDuplicates(["set_id"])
+    sets = materialize(sets, "zstd")
     linked = linked_sets(sets, threshold).groupBy("set_id").agg(F.min("first").alias("place"))
 
     partner = members.select("cluster", "place", F.col("at").alias("_earliest"))

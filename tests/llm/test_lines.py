@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from ledgerlink.llm import sets
+from ledgerlink.llm import lines, sets
 from ledgerlink.llm.lines import SLOTS, distinct_ranked, remove_repeated_lines
 from ledgerlink.llm.queries import line_repeats_removed
+from ledgerlink.llm.sets import linked_sets
 from ledgerlink.sources.tables import table_path
 
 
@@ -91,3 +93,19 @@ def test_only_frequent_words_are_looked_up(spark, monkeypatch):
         met.update(combinations(sorted(ids), 2))
     assert looked_up == [1]
     assert met == {*combinations(range(500), 2), *((i, i + 1) for i in range(500, 700, 2))}
+
+
+def test_long_lines_with_half_their_words_in_common_are_not_compared(spark, monkeypatch):
+    compared = []
+
+    def counted(sets, threshold):
+        compared.append(sets.count())
+        return linked_sets(sets, threshold)
+
+    monkeypatch.setattr(lines, "linked_sets", counted)
+    rng = random.Random(9)
+    common = " ".join(f"often{i}" for i in range(100))
+    rows = [(i, " ".join(f"own{w}" for w in rng.sample(range(1_000), 100)) + f" {common}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_lines, r.n_removed, hashlib.sha256(r.text.encode()).hexdigest()) for r in remove_repeated_lines(docs).collect()}
+    assert got == brute(rows) and sum(compared) < 10
