@@ -10,7 +10,6 @@ on all words of both lines.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlink.functions.graph import connected_components
 from ledgerlink.llm.sets import deal_pairs, linked_sets
-from ledgerlink.llm.text import hashes, join_small, mix, utf8
+from ledgerlink.llm.text import hashes, join_small, mix, utf8, word_hashes
 from ledgerlink.sources.store import materialize
 
 # Words are counted by hash in so many slots.  Any order of words gives the same result, so
@@ -32,14 +31,20 @@ LINES_AT_ONCE = 1 << 22
 
 def line_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes of all lines, and each line's number of words, text and place in it."""
-    lines = [t.split(b"\n") for t in texts]
-    n_lines = np.fromiter(map(len, lines), np.int64, len(lines))
-    lines = [line.split() for own in lines for line in own]
-    counts = np.fromiter(map(len, lines), np.int64, len(lines))
-    text = np.repeat(np.arange(len(texts)), n_lines)
-    place = np.arange(len(lines)) - (np.cumsum(n_lines) - n_lines)[text]
+    joined = b"\n".join(texts)
+    words, starts = word_hashes(joined)
+    ends = np.append(np.flatnonzero(np.frombuffer(joined, np.uint8) == ord("\n")), len(joined))
+    counts = np.diff(np.searchsorted(starts, ends), prepend=0)
+    text_ends = np.cumsum([len(t) + 1 for t in texts]) - 1
+    text = np.searchsorted(text_ends, ends)
+    first_lines = np.searchsorted(ends, np.append(0, text_ends + 1))
+    place = np.arange(len(ends)) - first_lines[text]
     full = counts > 0
-    return hashes(list(chain.from_iterable(lines))), counts[full], text[full], place[full]
+    return words, counts[full], text[full], place[full]
+
+
+def _slots(words: np.ndarray) -> np.ndarray:
+    return (words & np.uint64(SLOTS - 1)).astype(np.uint32)
 
 
 def _slices(batch: pa.RecordBatch, rows: int = 1_000) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -52,8 +57,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(SLOTS, np.int32)
     for batch in batches:
         for _, texts in _slices(batch):
-            words = hashes(list(chain.from_iterable(t.lower().split() for t in texts)))
-            slots, n = np.unique((words % np.uint64(SLOTS)).astype(np.int64), return_counts=True)
+            slots, n = np.unique(_slots(word_hashes(b"\n".join(texts).lower())[0]), return_counts=True)
             total[slots] += n.astype(np.int32)
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen].astype(np.int64))], ["slot", "n"])
@@ -69,7 +73,7 @@ def distinct_ranked(words: np.ndarray, counts: np.ndarray, commonness: np.ndarra
             parts.append((line + i, found, rank))
         return tuple(np.concatenate(p) for p in zip(*parts))
     line = np.repeat(np.arange(len(counts)), counts)
-    common = commonness[(words % np.uint64(SLOTS)).astype(np.int64)].astype(np.uint64)
+    common = commonness[_slots(words)].astype(np.uint64)
     # One number sorts by line, commonness and word, as far as 34 bits tell words apart.
     order = np.argsort(line.astype(np.uint64) << np.uint64(42) | common << np.uint64(34) | words >> np.uint64(30))
     line, words = line[order], words[order]
@@ -96,9 +100,10 @@ def _outline(commonness, threshold: float):
                 set_id = mix(np.add.reduceat(mix(words), starts)).view(np.int64)
                 prefix = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
                 # Sets of one to three words have no similar set of another size or content.
-                first = (rank < prefix[line]) & (size[line] * (1 - threshold) >= threshold - 1e-9) & (slots[(words % np.uint64(SLOTS)).astype(np.int64)] > 1)
+                first = (rank < prefix[line]) & (size[line] * (1 - threshold) >= threshold - 1e-9) & (slots[_slots(words)] > 1)
                 # Each word turns one of 128 bits over, so that sets differ in at least as many words as bits.
-                bits = np.stack([np.bitwise_xor.reduceat(np.where(words >> np.uint64(63) == k, np.uint64(1) << (words >> np.uint64(50) & np.uint64(63)), np.uint64(0)), starts) for k in (0, 1)])
+                bit, half = np.uint64(1) << (words >> np.uint64(50) & np.uint64(63)), words >> np.uint64(63)
+                bits = [np.bitwise_xor.reduceat(bit * own, starts) for own in (half ^ np.uint64(1), half)]
                 ends = np.append(0, np.cumsum(np.bincount(line[first], minlength=len(counts))))
                 prefixes = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[first].view(np.int64)))
                 # Words that no other line has come first; those listed follow without a gap.
@@ -135,7 +140,7 @@ def _filter_pairs(threshold: float):
 
     def candidates(table: pa.Table) -> pa.Table:
         columns = {c: table.column(c).to_numpy() for c in table.column_names}
-        order = np.lexsort([columns[c] for c in ("_b", "_a", "_cluster")])
+        order = np.argsort(columns["_met"])
         c = {k: v[order] for k, v in columns.items()}
         found = [np.zeros((2, 0), np.int64)]
         at, distance = np.arange(len(order)), 0
@@ -143,7 +148,7 @@ def _filter_pairs(threshold: float):
             distance += 1
             at = at[at + distance < len(order)]
             i, j = at, at + distance
-            same = (c["_cluster"][i] == c["_cluster"][j]) & (c["_a"][i] == c["_a"][j]) & (c["_b"][i] == c["_b"][j])
+            same = c["_met"][i] == c["_met"][j]
             at, i, j = at[same], i[same], j[same]
             total = c["size"][i] + c["size"][j]
             needed = np.ceil(total * (threshold / (1 + threshold)) - 1e-9)
@@ -204,7 +209,9 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str =
     firsts = sets.select("set_id", "at", "copies")
     entries = sets.select("set_id", *own[:4], F.posexplode("prefix").alias("_at", "word"))
     entries = entries.select("set_id", *own[:3], "word", (F.col("skipped") + F.col("_at")).alias("rank"))
-    dealt = deal_pairs(entries, "word", ENTRIES_AT_ONCE).drop("word", "_chunk")
+    # One number says which entries meet, so that less is shuffled and sorted.
+    met = F.xxhash64("_cluster", "_a", "_b").alias("_met")
+    dealt = deal_pairs(entries, "word", ENTRIES_AT_ONCE).select("_bundle", met, "set_id", *own[:3], "rank")
     links = dealt.groupBy("_bundle").applyInArrow(_filter_pairs(threshold), "set_id long, other long")
     clusters = connected_components(links).toDF("set_id", "cluster")
 

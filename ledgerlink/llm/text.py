@@ -28,6 +28,8 @@ BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64_000_000
 
 _ODD = np.random.default_rng(11).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Masks for the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def ascii_lower(c: Column) -> Column:
@@ -51,6 +53,29 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of ``text``, and where the word begins.
+
+    Most words have 16 bytes at most and are hashed all at once, as two numbers of eight
+    bytes.  So these hashes differ from those of ``hashes``.
+    """
+    padded = np.frombuffer(text + bytes(16), np.uint8)
+    letters = padded[: len(text)]
+    gap = np.ones(len(text) + 2, bool)
+    gap[1:-1] = (letters == 0x20) | (letters - np.uint8(0x09) < 5)
+    edges = np.flatnonzero(gap[1:] != gap[:-1])
+    starts, size = edges[::2], edges[1::2] - edges[::2]
+    # The eight bytes from every place on, without a copy.
+    eight = np.ndarray(len(text) + 9, "<u8", padded, strides=(1,))
+    found = mix(mix((eight[starts] & _FIRST_BYTES[np.minimum(size, 8)]) + size.astype(np.uint64) * _ODD[0]))
+    longer = np.flatnonzero(size > 8)
+    rest = eight[starts[longer] + 8] & _FIRST_BYTES[np.minimum(size[longer] - 8, 8)]
+    found[longer] = mix(mix(found[longer] ^ rest))
+    longest = np.flatnonzero(size > 16)
+    found[longest] = hashes([text[i : i + n] for i, n in zip(starts[longest].tolist(), size[longest].tolist())])
+    return found, starts
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of every run of ``size`` words; a shorter text is one run, an empty one has none."""
     if len(words) == 0:

@@ -9,8 +9,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ledgerlink.llm import lines, sets
-from ledgerlink.llm.lines import SLOTS, distinct_ranked, remove_repeated_lines
+from ledgerlink.llm import lines, sets, text
+from ledgerlink.llm.lines import SLOTS, distinct_ranked, line_words, remove_repeated_lines
 from ledgerlink.llm.queries import line_repeats_removed
 from ledgerlink.llm.sets import linked_sets
 from ledgerlink.sources.tables import table_path
@@ -62,6 +62,19 @@ def test_similar_and_odd_lines(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_only_very_long_words_are_hashed_one_by_one(monkeypatch):
+    one_by_one = []
+    monkeypatch.setattr(text, "hashes", lambda words: one_by_one.extend(words) or np.arange(len(words), dtype=np.uint64))
+    long = b"seventeen-letters"
+    texts = [b"a b\x00 b\n\n \x0b\n sixteen-letters! a", b"", long + b"\rb\n", b"nineteen\tsixteen-letters?"]
+    words, counts, owner, place = line_words(texts)
+    split = [(i, k, line.split()) for i, t in enumerate(texts) for k, line in enumerate(t.split(b"\n")) if line.split()]
+    assert list(zip(owner, place, counts)) == [(i, k, len(line)) for i, k, line in split]
+    flat = [w for *_, line in split for w in line]
+    assert len(set(zip(flat, words.tolist()))) == len(set(flat)) == len(set(words.tolist()))
+    assert one_by_one == [long]
+
+
 def test_words_of_millions_of_lines_stay_apart():
     n = (1 << 22) + 3
     words = np.arange(n, dtype=np.uint64)[::-1] << np.uint64(35)
