@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlink.functions.graph import connected_components
 from ledgerlink.llm.sets import deal_pairs, linked_sets
-from ledgerlink.llm.text import hashes, join_small, mix, utf8, word_hashes
+from ledgerlink.llm.text import hashes, join_small, mix, small_batches, utf8, word_hashes
 from ledgerlink.sources.store import materialize
 
 # Words are counted by hash in so many slots.  Any order of words gives the same result, so
@@ -188,7 +188,8 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str =
     spark = docs.sparkSession
     named = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     counts = named.mapInArrow(_count_words, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1")
-    counts = counts.select(F.col("slot").cast("int"), F.least("n", F.lit(2**31 - 1)).cast("int").alias("n")).toArrow()
+    with small_batches(spark):
+        counts = counts.select(F.col("slot").cast("int"), F.least("n", F.lit(2**31 - 1)).cast("int").alias("n")).toArrow()
     total = np.ones(SLOTS, np.float32)
     total[counts["slot"].to_numpy()] = counts["n"].to_numpy()
     # One byte per slot: 1 for words that no other line can share, above that by the logarithm.
@@ -197,10 +198,11 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str =
     # Different texts can share an id or have none; the hash tells them apart.
     named = named.withColumn("copy", F.xxhash64("text"))
     id_type = named.schema["id"].dataType.simpleString()
-    lines = materialize(named.mapInArrow(
-        _outline(commonness, threshold),
-        f"id {id_type}, copy long, line long, set_id long, size int, bits0 long, bits1 long, skipped int, prefix array<long>",
-    ), "zstd")
+    with small_batches(spark):
+        lines = materialize(named.mapInArrow(
+            _outline(commonness, threshold),
+            f"id {id_type}, copy long, line long, set_id long, size int, bits0 long, bits1 long, skipped int, prefix array<long>",
+        ), "zstd")
     # Equal lines are one set, so only one of them lists its words.
     own = ("size", "bits0", "bits1", "skipped", "prefix")
     sets = materialize(lines.groupBy("set_id").agg(
@@ -221,7 +223,8 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str =
     elements = F.arrow_udf(_element_column, "binary")("text", "at.line")
     # Rows that repeat id and text give the same set again.
     sets = texts.select("set_id", "cluster", "copies", "place", elements.alias("elements")).dropDuplicates(["set_id"])
-    sets = materialize(sets, "zstd")
+    with small_batches(spark):
+        sets = materialize(sets, "zstd")
     linked = linked_sets(sets, threshold).groupBy("set_id").agg(F.min("first").alias("place"))
 
     partner = members.select("cluster", "place", F.col("at").alias("_earliest"))

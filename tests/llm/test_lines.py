@@ -82,6 +82,20 @@ def test_words_of_millions_of_lines_stay_apart():
     assert (line == np.arange(n)).all() and (found == words).all() and not rank.any()
 
 
+def test_texts_are_read_in_small_batches(spark):
+    batches, large = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def watch(rows):
+        for batch in rows:
+            batches.add(1)
+            large.add(int(batch.num_rows > 1_000))
+            yield batch
+
+    docs = spark.range(0, 3_000, 1, 1).selectExpr("id as doc_id", "'some words' as text")
+    remove_repeated_lines(docs.mapInArrow(watch, docs.schema))
+    assert batches.value >= 6 and large.value == 0
+
+
 def test_texts_that_share_an_id_keep_their_own_lines(spark):
     near = " ".join(f"w{i}" for i in range(10))
     rows = [(1, f"same line here\n{near}"), (5, f"clean\nsame line here\n{near} x"), (5, "other words\nkeep this line\nand this"), (5, "short"),
